@@ -15,6 +15,40 @@ def _task_work_orders(t: Tables) -> DataFrame:
                           "material_complete")
 
 
+def completed_material_variants(t: Tables) -> DataFrame:
+    """Placed material of the service's own material on completed tasks, per work
+    order (deleted or not), in every variant the reports use, from one pass.
+
+    Columns: work_order_id, and for each variant v in live_all, live_active,
+    deleted_all, deleted_active: act_<v> (rounded sum, null if every actual is
+    null) and n_<v> (number of counted rows).
+    """
+    live = F.col("deleted_at").isNull()
+    per_task = (t.task_material
+                .groupBy("task_id", "material_id")
+                .agg(F.sum(F.when(live, F.col("actual"))).alias("live_sum"),
+                     F.count(F.when(live, 1)).alias("live_n"),
+                     F.sum(F.when(~live, F.col("actual"))).alias("del_sum"),
+                     F.count(F.when(~live, 1)).alias("del_n")))
+    tasks = (_task_work_orders(t).where(F.col("material_complete").isNotNull())
+             .withColumn("active", is_active_task("task_status_id")))
+    wo = t.work_orders.select(F.col("id").alias("work_order_id"), "service_id")
+    svc = services(t).select("service_id", F.col("material_id").alias("service_material_id"))
+    rows = (per_task.join(tasks, "task_id", "inner")
+            .join(wo, "work_order_id", "inner")
+            .join(svc, "service_id", "inner")
+            .where(F.col("material_id") == F.col("service_material_id")))
+    act = F.col("active")
+    aggs = []
+    for v, s_col, n_col, cond in (("live_all", "live_sum", "live_n", F.lit(True)),
+                                  ("live_active", "live_sum", "live_n", act),
+                                  ("deleted_all", "del_sum", "del_n", F.lit(True)),
+                                  ("deleted_active", "del_sum", "del_n", act)):
+        aggs += [round_half_away(F.sum(F.when(cond, F.col(s_col))), 0).alias(f"act_{v}"),
+                 F.sum(F.when(cond, F.col(n_col))).alias(f"n_{v}")]
+    return rows.groupBy("work_order_id").agg(*aggs)
+
+
 def completed_material(t: Tables, rows: str = "live", active_only: bool = False) -> DataFrame:
     """Material placed on completed tasks that is the service's own material:
     work_order_id, act_material (sum of actual, rounded half away from zero).
@@ -24,22 +58,9 @@ def completed_material(t: Tables, rows: str = "live", active_only: bool = False)
     """
     if rows not in ("live", "deleted"):
         raise ValueError("rows must be 'live' or 'deleted'")
-    tm = t.task_material
-    tm = tm.where(F.col("deleted_at").isNull() if rows == "live"
-                  else F.col("deleted_at").isNotNull())
-    per_task = (tm.groupBy("task_id", "material_id")
-                .agg(F.sum("actual").alias("actual")))
-    tasks = _task_work_orders(t).where(F.col("material_complete").isNotNull())
-    if active_only:
-        tasks = tasks.where(is_active_task("task_status_id"))
-    wo = t.work_orders.select(F.col("id").alias("work_order_id"), "service_id")
-    svc = services(t).select("service_id", F.col("material_id").alias("service_material_id"))
-    return (per_task.join(tasks, "task_id", "inner")
-            .join(wo, "work_order_id", "inner")
-            .join(svc, "service_id", "inner")
-            .where(F.col("material_id") == F.col("service_material_id"))
-            .groupBy("work_order_id")
-            .agg(round_half_away(F.sum("actual"), 0).alias("act_material")))
+    v = f"{rows}_{'active' if active_only else 'all'}"
+    return (completed_material_variants(t).where(F.col(f"n_{v}") > 0)
+            .select("work_order_id", F.col(f"act_{v}").alias("act_material")))
 
 
 def material_per_work_order(t: Tables) -> DataFrame:
