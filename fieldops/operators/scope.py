@@ -42,18 +42,26 @@ def services(t: Tables) -> DataFrame:
 
 def scoped_work_orders(t: Tables, categories: Iterable[int] | None = None,
                        require_known_stage: bool = False,
-                       live_job_only: bool = True, stage_check: bool = True) -> DataFrame:
+                       live_job_only: bool = True, stage_check: bool = True,
+                       check_service: bool = True) -> DataFrame:
     """In-scope work orders with their service attributes.
 
     Columns: work_order_id, job_id, service_id, category, work_order_status_id,
-    abbreviation, material_id, order_by_category, order_by_service.
+    abbreviation, material_id, order_by_category, order_by_service.  With
+    ``check_service=False`` the service need not be catalogued (its attributes
+    are then null) and ``categories`` must be None.
     """
     wo = t.work_orders.where(F.col("deleted_at").isNull()).select(
         F.col("id").alias("work_order_id"), "job_id", "service_id", "work_order_status_id")
     svc = services(t)
     if categories is not None:
         svc = svc.where(in_set("category", categories))
-    wo = wo.join(svc, "service_id", "inner")
+    if check_service:
+        wo = wo.join(svc, "service_id", "inner")
+    elif categories is None:
+        wo = wo.join(svc, "service_id", "left")
+    else:
+        raise ValueError("categories need a catalogued service")
     if stage_check:
         wo = wo.join(staged_jobs(t, require_known_stage), "job_id", "left_semi")
     elif live_job_only:

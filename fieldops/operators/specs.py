@@ -51,7 +51,7 @@ def spec_areas(t: Tables) -> DataFrame:
     s = t.work_order_services_json.select(
         F.col("id").alias("spec_id"), "work_order_id", "service_id",
         F.posexplode(area_texts("fields")).alias("area_index", "area_text"))
-    names = {k: k.removeprefix("area_") for k in AREA_KEYS}
+    names = {k: k if k == "area_type" else k.removeprefix("area_") for k in AREA_KEYS}
     return s.select("spec_id", "work_order_id", "service_id",
                     F.col("area_index").cast("long").alias("area_index"),
                     *[area_value_text("area_text", k).alias(v) for k, v in names.items()])
@@ -124,8 +124,9 @@ def estimated_material_newest(t: Tables) -> DataFrame:
 
 
 def _scoped_specs(t: Tables, specs: DataFrame) -> DataFrame:
-    """Specs whose service exists and whose work order is in scope."""
-    wo = scoped_work_orders(t).select("work_order_id")
+    """Specs whose own service exists and whose work order is live on a live job
+    with a stage other than the lost one (the work order's service is not checked)."""
+    wo = scoped_work_orders(t, check_service=False).select("work_order_id")
     return (specs.join(services(t).select("service_id"), "service_id", "left_semi")
             .join(wo, "work_order_id", "left_semi"))
 
