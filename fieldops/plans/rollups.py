@@ -186,7 +186,7 @@ def job_repair_area(t: Tables) -> DataFrame:
     from fieldops.operators.scope import services
     cracks = cracks.join(services(t).where(in_set("category", config.REPAIR))
                          .select("service_id"), "service_id", "left_semi")
-    wo = scoped_work_orders(t).select("work_order_id", "job_id")
+    wo = scoped_work_orders(t, check_service=False).select("work_order_id", "job_id")
     per_job = (cracks.join(wo, "work_order_id", "inner").groupBy("job_id")
                .agg(F.sum("crack_ft").alias("crack_ft")))
     return (repair_svc.join(per_job, "job_id", "left")
