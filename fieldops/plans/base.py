@@ -93,9 +93,7 @@ def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
                         .select("job_id", F.lit(True).alias("stage_known")))
     statuses = t.small("work_order_statuses").select(
         F.col("id").alias("work_order_status_id"), F.col("name").alias("status_name"))
-    labor = labor_tenths_per_work_order(t).select(
-        "work_order_id", (F.col("tenths_all") / 10.0).alias("labor_all"),
-        (F.col("tenths_active") / 10.0).alias("labor_active"))
+    labor = labor_tenths_per_work_order(t).select("work_order_id", "tenths_all", "tenths_active")
     mat = material_per_work_order(t).select(
         "work_order_id", "total_all", "total_active", "total_active_set")
     act = completed_material_variants(t).select(
@@ -114,8 +112,12 @@ def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
            .join(tasks_per_work_order(t), "work_order_id", "left")
            .join(distinct_equipment(t), "work_order_id", "left"))
     known = F.coalesce(F.col("stage_known"), F.lit(False))
-    out = (out.withColumn("labor_all", F.when(known, F.col("labor_all")))
-           .withColumn("labor_active", F.when(known, F.col("labor_active")))
+    # Labor is carried in exact integer tenths of an hour (tenths_all, tenths_active) so
+    # that roll-up sums do not depend on row order; labor_all/labor_active are hours.
+    out = (out.withColumn("tenths_all", F.when(known, F.col("tenths_all")))
+           .withColumn("tenths_active", F.when(known, F.col("tenths_active")))
+           .withColumn("labor_all", F.col("tenths_all") / 10.0)
+           .withColumn("labor_active", F.col("tenths_active") / 10.0)
            .withColumn("n_specs_all", F.coalesce("n_specs_all", F.lit(0)))
            .withColumn("n_specs_live", F.coalesce("n_specs_live", F.lit(0))))
     if with_subcontractors:

@@ -42,9 +42,10 @@ def job_category_labor(t: Tables) -> DataFrame:
     svc = services(t).select("service_id", "category")
     wo = (t.work_orders.select(F.col("id").alias("work_order_id"), "service_id")
           .join(svc, "service_id", "inner"))
-    rows = _grouped(labor_hours(t).join(wo, "work_order_id", "inner"))
+    tenths = labor_hours(t).withColumn("tenths", F.round(F.col("labor_hours") * 10).cast("long"))
+    rows = _grouped(tenths.join(wo, "work_order_id", "inner"))
     return (rows.groupBy("job_id", "category_group")
-            .agg(F.sum("labor_hours").alias("labor_hours")))
+            .agg((F.sum("tenths") / 10.0).alias("labor_hours")))
 
 
 def job_task_counts(t: Tables) -> DataFrame:

@@ -104,7 +104,7 @@ def surface_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), id_style: str
         F.sum(F.col("total_all") * mult).alias("act_qty"),
         F.sum(F.col("act_live_all") * mult).alias("act_sum"),
         F.sum(est * mult).alias("est_sum"),
-        F.sum(F.col("labor_all") * mult).alias("labor_hours"),
+        (F.sum(F.col("tenths_all") * mult) / 10.0).alias("labor_hours"),
         F.sum("active_tasks").alias("tasks_once"))
     tasks = _job_service_tasks(m, mult, null_if_none=False)
     lead = _lead(m, F.col("tcd_newest_live") if fixed else F.col("tcd_newest_any"))
@@ -161,7 +161,7 @@ def support_rollup(t: Tables, cfg: ReportConfig = ReportConfig(),
     main = m.groupBy("job_id").agg(
         F.count(F.when(has_active, 1)).alias("n_active_wo"),
         _year(not fixed).alias("completion_year"),
-        F.sum("labor_all").alias("labor_hours"),
+        (F.sum("tenths_all") / 10.0).alias("labor_hours"),
         F.sum("active_tasks").alias("tasks_once"),
         last.alias("last_wo"), nxt.alias("next_wo"))
     tasks = _job_service_tasks(m, F.lit(1), null_if_none=True)
@@ -231,7 +231,7 @@ def repair_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), style: str = "r
         F.sum(total * mult).alias("act_qty"),
         F.sum(act * mult).alias("act_sum"),
         F.sum(est * mult).alias("est_sum"),
-        F.sum(F.col("labor_active") * mult).alias("labor_hours"),
+        (F.sum(F.col("tenths_active") * mult) / 10.0).alias("labor_hours"),
         F.sum("active_tasks").alias("tasks_once"))
     tasks = _job_service_tasks(m, mult, null_if_none=False)
     lead = _lead(m, tcd)
