@@ -34,17 +34,32 @@ def is_invalid_document(fields) -> Column:
     return f.isNotNull() & F.try_parse_json(f).isNull()
 
 
-def _kind(variant: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+def parse_document(fields) -> Column:
+    """The document parsed once into a VARIANT; null when it is missing or not one
+    well-formed JSON value.  Project it once and read every field from it."""
+    return F.try_parse_json(col(fields))
+
+
+def variant_text(doc, path: str) -> Column:
+    """Scalar at ``path`` of a parsed document as text: a string unquoted, a number or
+    boolean as its JSON text; null when missing, JSON null, an object or an array."""
+    d = col(doc)
+    nested = (F.try_variant_get(d, path, "map<string,variant>").isNotNull()
+              | F.try_variant_get(d, path, "array<variant>").isNotNull())
+    return F.when(~nested, F.try_variant_get(d, path, "string"))
+
 
+def area_variants(doc) -> Column:
+    """Areas of a parsed document: the elements of ``areaDetails`` if it is an array, or
+    its member values if it is an object (members in key order, which sums do not
+    depend on); null otherwise."""
+    d = col(doc)
+    return F.coalesce(F.try_variant_get(d, "$.areaDetails", "array<variant>"),
+                      F.map_values(F.try_variant_get(d, "$.areaDetails", "map<string,variant>")))
 
-def json_scalar(fields, path: str) -> Column:
-    """Scalar at ``path`` as text (a number as its digits); null when the document is
-    missing or invalid, or the value is missing, JSON null, an object or an array."""
-    v = F.try_parse_json(col(fields))
-    kind = _kind(v, path)
-    return F.when(~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID")),
-                  F.try_variant_get(v, path, "string"))
+
+def _kind(variant: Column, path: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
 
 
 def area_texts(fields) -> Column:
@@ -66,11 +81,6 @@ def parse_area(text) -> Column:
     return F.from_json(col(text), AREA_SCHEMA)
 
 
-def areas(fields) -> Column:
-    """Array of area structs (see ``parse_area``); null when there is no area list."""
-    return F.transform(area_texts(fields), parse_area)
-
-
 def area_value_text(area_text, key: str) -> Column:
     """Value of ``key`` in one area as text: a string unquoted, a number or boolean as
     its JSON text, null when missing, JSON null, an object or an array."""

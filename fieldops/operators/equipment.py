@@ -31,6 +31,14 @@ def task_trucks(t: Tables) -> DataFrame:
     return pairs.join(tasks, "task_id", "inner")
 
 
+def deployments_per_work_order(t: Tables) -> DataFrame:
+    """Per work order with qualifying rows: deployments (distinct trucks per active
+    task, summed over the work order's tasks).  Summed over a job's work orders this
+    gives the job's deployments."""
+    return (task_trucks(t).groupBy("work_order_id")
+            .agg(F.count("fleet_id").alias("deployments")))
+
+
 def _group_rows(t: Tables, categories: Iterable[int] | None) -> DataFrame:
     scope = scoped_work_orders(t, categories).select("work_order_id", "job_id", "category")
     return task_trucks(t).join(scope, "work_order_id", "inner")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fieldops import config
 from fieldops.functions.columns import parse_number, parse_number_or_zero, round_half_away
-from fieldops.functions.json_docs import (AREA_KEYS, area_texts, area_value_text, areas,
-                                          is_invalid_document, json_scalar)
+from fieldops.functions.json_docs import (AREA_KEYS, area_texts, area_value_text, area_variants,
+                                          is_invalid_document, parse_document, variant_text)
 from fieldops.operators.scope import scoped_work_orders, services
 from fieldops.sources.tables import Tables
 
@@ -57,49 +57,82 @@ def spec_areas(t: Tables) -> DataFrame:
                     *[area_value_text("area_text", k).alias(v) for k, v in names.items()])
 
 
-def _area_estimate(area: Column, service_id: Column) -> Column:
+def _area_values(area: Column) -> Column:
+    """One area (a VARIANT) to its values as text, each read once."""
+    return F.struct(
+        F.try_variant_get(area, "$.area_sq_ft_total", "string").alias("sq"),
+        F.try_variant_get(area, "$.area_app_rate", "string").alias("rate"),
+        variant_text(area, "$.area_new_app_rate").alias("new_rate"),
+        F.try_variant_get(area, "$.area_est_box_count", "string").alias("box"),
+        F.try_variant_get(area, "$.area_type", "string").alias("kind"),
+        F.try_variant_get(area, "$.area_length", "string").alias("length"))
+
+
+def _area_numbers(v: Column) -> Column:
+    """Area texts to the numbers the measures use (junk is null, blank is 0)."""
+    return F.struct(
+        parse_number(v["sq"]).alias("sq"),
+        parse_number(v["rate"]).alias("rate"),
+        parse_number(v["new_rate"]).alias("new_rate"),
+        (v["new_rate"].isNotNull() & (F.trim(v["new_rate"]) != "")).alias("new_given"),
+        parse_number_or_zero(v["box"]).alias("box"),
+        F.lower(F.rtrim(v["kind"])).alias("kind"),
+        parse_number_or_zero(v["length"]).alias("length"))
+
+
+def _area_estimate(n: Column, service_id: Column) -> Column:
     """Estimated material of one area for the spec's service (null if not estimable)."""
-    s = parse_number_or_zero(area["area_sq_ft_total"])
-    new_raw = area["area_new_app_rate"]
-    new, base = parse_number(new_raw), parse_number(area["area_app_rate"])
-    strict_div = F.when(new_raw.isNotNull() & (F.trim(new_raw) != ""), new).otherwise(base)
+    s = F.coalesce(n["sq"], F.lit(0.0))
+    new, base = n["new_rate"], n["rate"]
+    strict_div = F.when(n["new_given"], new).otherwise(base)
     fallback_div = F.when(new.isNotNull() & (new != 0), new).when(
         base.isNotNull() & (base != 0), base)
-    return (F.when(service_id.isin(*config.RATE_STRICT_SERVICES), F.try_divide(s, F.nullif(strict_div, F.lit(0.0))))
+    return (F.when(service_id.isin(*config.RATE_STRICT_SERVICES),
+                   F.try_divide(s, F.nullif(strict_div, F.lit(0.0))))
             .when(service_id.isin(*config.RATE_FALLBACK_SERVICES), F.try_divide(s, fallback_div))
-            .when(service_id.isin(*config.BOX_COUNT_SERVICES),
-                  parse_number_or_zero(area["area_est_box_count"])))
+            .when(service_id.isin(*config.BOX_COUNT_SERVICES), n["box"]))
+
+
+def _sum(arr: Column) -> Column:
+    return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
 
 
 def _spec_measures(specs: DataFrame) -> DataFrame:
-    """Per spec row: n_areas and per-document sums of the area measures.
+    """Per spec row: n_areas, tcd and per-document sums of the area measures.
 
     est_sum/est_n: sum and count of non-null area estimates; crack/ccj: sums of
     area_length over area types 'crack' and 'ccj' (type compared ignoring case
     and trailing spaces); sq_sum/sq_n: sum and count of parseable square feet.
+
+    The document is parsed once into a VARIANT, its areas read once into text
+    and then into numbers, each step its own projection, so no expression is
+    evaluated twice per row; everything stays inside the row (no shuffle).
     """
-    a = areas("fields")
+    cols = specs.columns
+    docs = specs.select(*cols, parse_document("fields").alias("_doc"))
+    texts = docs.select(
+        *cols,
+        tcd_from_document(F.col("_doc")).alias("tcd"),
+        F.transform(area_variants(F.col("_doc")), _area_values).alias("_texts"))
+    nums = texts.select(*cols, "tcd", F.transform("_texts", _area_numbers).alias("_n"))
+    a = F.col("_n")
     svc = F.col("service_id")
-    est = F.transform(a, lambda x: _area_estimate(x, svc))
-    est_kept = F.filter(est, lambda v: v.isNotNull())
+    est_kept = F.filter(F.transform(a, lambda x: _area_estimate(x, svc)),
+                        lambda v: v.isNotNull())
+    sq = F.filter(F.transform(a, lambda x: x["sq"]), lambda v: v.isNotNull())
 
     def typed_length(kind: str):
-        return F.aggregate(
-            F.transform(a, lambda x: F.when(F.lower(F.rtrim(x["area_type"])) == kind,
-                                            parse_number_or_zero(x["area_length"]))
-                        .otherwise(F.lit(0.0))),
-            F.lit(0.0), lambda acc, v: acc + v)
-
-    sq = F.filter(F.transform(a, lambda x: parse_number(x["area_sq_ft_total"])),
-                  lambda v: v.isNotNull())
-    return specs.select(
-        "*",
+        return _sum(F.transform(a, lambda x: F.when(x["kind"] == kind, x["length"])
+                                .otherwise(F.lit(0.0))))
+
+    return nums.select(
+        *cols, "tcd",
         F.coalesce(F.size(a), F.lit(-1)).alias("n_areas"),
-        F.aggregate(est_kept, F.lit(0.0), lambda acc, v: acc + v).alias("est_sum"),
+        _sum(est_kept).alias("est_sum"),
         F.size(est_kept).alias("est_n"),
         typed_length("crack").alias("crack"),
         typed_length("ccj").alias("ccj"),
-        F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v).alias("sq_sum"),
+        _sum(sq).alias("sq_sum"),
         F.size(sq).alias("sq_n"))
 
 
@@ -163,8 +196,7 @@ def spec_row_measures(t: Tables) -> DataFrame:
                     F.col("deleted_at").isNotNull().alias("deleted"), "updated_at",
                     "n_areas",
                     F.when(F.col("sq_n") > 0, F.col("sq_sum")).alias("sq_ft"),
-                    "crack", "ccj", "est_sum", "est_n",
-                    tcd_text("fields").alias("tcd"))
+                    "crack", "ccj", "est_sum", "est_n", "tcd")
 
 
 def specified_area(t: Tables) -> DataFrame:
@@ -173,14 +205,19 @@ def specified_area(t: Tables) -> DataFrame:
     return spec_row_measures(t).select("spec_id", "work_order_id", "sq_ft")
 
 
-def tcd_text(fields) -> Column:
-    """Target completion label 'season - year' with TBD for a missing part."""
-    season = json_scalar(fields, "$.serviceConditions.completion_season")
-    year = json_scalar(fields, "$.serviceConditions.completion_year")
+def tcd_from_document(doc) -> Column:
+    """Target completion label 'season - year' of a parsed document, TBD for a missing part."""
+    season = variant_text(doc, "$.serviceConditions.completion_season")
+    year = variant_text(doc, "$.serviceConditions.completion_year")
     return F.concat(F.coalesce(season, F.lit(config.TBD)), F.lit(" - "),
                     F.coalesce(year, F.lit(config.TBD)))
 
 
+def tcd_text(fields) -> Column:
+    """Target completion label 'season - year' of document text, TBD for a missing part."""
+    return tcd_from_document(parse_document(fields))
+
+
 def target_completion(t: Tables) -> DataFrame:
     """Target completion label of every spec row: spec_id, work_order_id, tcd."""
     return t.work_order_services_json.select(

@@ -23,13 +23,15 @@ from fieldops import config
 from fieldops.functions.columns import round_half_away
 from fieldops.operators.counts import tasks_per_work_order
 from fieldops.operators.dates import work_dates
-from fieldops.operators.equipment import distinct_equipment
+from fieldops.operators.equipment import deployments_per_work_order, distinct_equipment
 from fieldops.operators.labor import labor_tenths_per_work_order
 from fieldops.operators.material import completed_material_variants, material_per_work_order
-from fieldops.operators.scope import scoped_work_orders
+from fieldops.functions.columns import in_set
+from fieldops.operators.scope import scoped_work_orders, services
 from fieldops.operators.specs import spec_row_measures
 from fieldops.operators.subcontractors import (subcontractor_row_counts, subcontractor_tcd,
                                                subcontractor_totals)
+from fieldops.session import materialize
 from fieldops.sources.tables import Tables
 
 
@@ -44,13 +46,17 @@ def spec_stats(t: Tables) -> DataFrame:
     n_specs_all, n_specs_live; sq_all / sq_live (summed specified area);
     est_all, crack_all, ccj_all, has_area_all (live rows of the work order's own
     service with areas); newest live row: sq_newest, tcd_newest_live, est_newest,
-    crack_newest, ccj_newest, has_area_newest; tcd_newest_any (deleted included).
+    crack_newest, ccj_newest, has_area_newest; tcd_newest_any (deleted included);
+    crack_repair_specs (crack feet of live specs whose own service is a repair service,
+    whatever the work order's service).
     """
     rows = spec_row_measures(t)
     wo = t.work_orders.select(F.col("id").alias("work_order_id"),
                               F.col("service_id").alias("wo_service_id"))
-    rows = rows.join(wo, "work_order_id", "inner")
+    spec_cat = services(t).select("service_id", F.col("category").alias("spec_category"))
+    rows = rows.join(wo, "work_order_id", "inner").join(spec_cat, "service_id", "left")
     live = ~F.col("deleted")
+    repair_spec = live & in_set("spec_category", config.REPAIR) & (F.col("n_areas") > 0)
     own = F.col("service_id") == F.col("wo_service_id")
     has_area = F.col("n_areas") > 0
     own_area = live & own & has_area
@@ -70,10 +76,11 @@ def spec_stats(t: Tables) -> DataFrame:
                  F.sum(F.when(own_area, F.col("crack"))).alias("crack_all"),
                  F.sum(F.when(own_area, F.col("ccj"))).alias("ccj_all"),
                  F.coalesce(F.max(own_area), F.lit(False)).alias("has_area_all"),
+                 F.sum(F.when(repair_spec, F.col("crack"))).alias("crack_repair_specs"),
                  newest.alias("nw"),
                  _newest(F.col("tcd"), F.lit(True)).alias("tcd_newest_any"))
             .select("work_order_id", "n_specs_all", "n_specs_live", "sq_all", "sq_live",
-                    "est_all", "crack_all", "ccj_all", "has_area_all",
+                    "est_all", "crack_all", "ccj_all", "has_area_all", "crack_repair_specs",
                     F.col("nw.sq_ft").alias("sq_newest"),
                     F.col("nw.tcd").alias("tcd_newest_live"),
                     round_half_away(F.col("nw.est"), 0).alias("est_newest"),
@@ -84,9 +91,15 @@ def spec_stats(t: Tables) -> DataFrame:
 
 
 def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
-                        with_subcontractors: bool = False) -> DataFrame:
-    """Every in-scope work order with all its measures (nulls where none apply)."""
-    wo = scoped_work_orders(t)
+                        with_subcontractors: bool = False,
+                        any_service: bool = False) -> DataFrame:
+    """Every in-scope work order with all its measures (nulls where none apply).
+
+    With ``any_service`` live work orders of in-scope jobs whose service is not in
+    the catalogue are kept too, with a null category, so that job-level sums over
+    any live work order (the repair crack feet) can be read from the same table.
+    """
+    wo = scoped_work_orders(t, check_service=not any_service)
     stages = t.small("project_stages").select(F.col("id").alias("project_stage_id"))
     known_stage_jobs = (t.jobs.select(F.col("id").alias("job_id"), "project_stage_id")
                         .join(stages, "project_stage_id", "left_semi")
@@ -110,7 +123,8 @@ def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
            .join(spec_stats(t), "work_order_id", "left")
            .join(work_dates(t, as_of), "work_order_id", "left")
            .join(tasks_per_work_order(t), "work_order_id", "left")
-           .join(distinct_equipment(t), "work_order_id", "left"))
+           .join(distinct_equipment(t), "work_order_id", "left")
+           .join(deployments_per_work_order(t), "work_order_id", "left"))
     known = F.coalesce(F.col("stage_known"), F.lit(False))
     # Labor is carried in exact integer tenths of an hour (tenths_all, tenths_active) so
     # that roll-up sums do not depend on row order; labor_all/labor_active are hours.
@@ -129,6 +143,13 @@ def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
     return out
 
 
+def shared_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """``work_order_measures`` (with ``any_service``) computed once and checkpointed to the
+    session's shared checkpoint folder, so the several roll-ups of a report read a
+    written table instead of recomputing every measure from the source tables."""
+    return materialize(work_order_measures(t, as_of, any_service=True))
+
+
 def work_order_base(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
                     group: str = "surface", corrected: bool = False) -> DataFrame:
     """The base rows a one-line report rolls up for one category group.

@@ -21,7 +21,7 @@ from fieldops.operators.header import project_header
 from fieldops.operators.scope import eligible_jobs, jobs_with_field_work
 from fieldops.plans import layouts
 from fieldops.operators.specs import spec_row_measures
-from fieldops.plans.base import work_order_measures
+from fieldops.plans.base import shared_measures, work_order_measures
 from fieldops.plans.rollups import (TBD_LABEL, category_summary, repair_rollup,
                                     support_rollup, surface_rollup)
 from fieldops.sources.tables import Tables
@@ -40,13 +40,17 @@ def _select_layout(df: DataFrame, layout) -> DataFrame:
     return df.select(*layouts.columns(layout))
 
 
-def surface_report(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+def surface_report(t: Tables, cfg: ReportConfig = ReportConfig(),
+                   measures: DataFrame | None = None) -> DataFrame:
     """One line per eligible job with surface or repair work: surface roll-up,
-    support roll-up and the repair names and year beside it."""
-    m = work_order_measures(t, cfg.as_of)
+    support roll-up and the repair names and year beside it.
+
+    ``measures`` is the shared per-work-order table (``shared_measures``); it is
+    built and checkpointed here when not given."""
+    m = shared_measures(t, cfg.as_of) if measures is None else measures
     st = _prefixed(surface_rollup(t, cfg, measures=m), "st_")
     ss = _prefixed(support_rollup(t, cfg, measures=m), "ss_")
-    r = _prefixed(category_summary(t, config.REPAIR, cfg), "r_").withColumnRenamed(
+    r = _prefixed(category_summary(t, config.REPAIR, cfg, measures=m), "r_").withColumnRenamed(
         "r_names", "r_services")
     out = (project_header(t).join(st, "job_id", "left").join(ss, "job_id", "left")
            .join(r, "job_id", "left")
@@ -59,10 +63,12 @@ def surface_report(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     return _select_layout(out, layouts.SURFACE_REPORT).orderBy("job_id")
 
 
-def repair_report(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+def repair_report(t: Tables, cfg: ReportConfig = ReportConfig(),
+                  measures: DataFrame | None = None) -> DataFrame:
     """One line per eligible job with repair work, with the surface names and year."""
-    r = _prefixed(repair_rollup(t, cfg, style="repair"), "r_")
-    s = _prefixed(category_summary(t, config.SURFACE, cfg), "s_").withColumnRenamed(
+    m = shared_measures(t, cfg.as_of) if measures is None else measures
+    r = _prefixed(repair_rollup(t, cfg, style="repair", measures=m), "r_")
+    s = _prefixed(category_summary(t, config.SURFACE, cfg, measures=m), "s_").withColumnRenamed(
         "s_names", "s_services")
     out = project_header(t).join(r, "job_id", "inner").join(s, "job_id", "left")
     out = out.select("*", *_blank("ns_inv_yr2", "r_rev_1", "r_rev_2", "r_rev_3", "r_rev_4",
@@ -71,9 +77,10 @@ def repair_report(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     return _select_layout(out, layouts.REPAIR_REPORT).orderBy("job_id")
 
 
-def combined_report(t: Tables, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+def combined_report(t: Tables, cfg: ReportConfig = ReportConfig(),
+                    measures: DataFrame | None = None) -> DataFrame:
     """One line per eligible job with surface or repair work, all three categories."""
-    m = work_order_measures(t, cfg.as_of)
+    m = shared_measures(t, cfg.as_of) if measures is None else measures
     st = _prefixed(surface_rollup(t, cfg, id_style="list", measures=m), "st_")
     ss = _prefixed(support_rollup(t, cfg, measures=m), "ss_").drop("ss_labor_cost")
     r = _prefixed(repair_rollup(t, cfg, style="combined", measures=m), "r_")
@@ -210,9 +217,10 @@ def report_bundle(t: Tables, cfg: ReportConfig, out_dir: str) -> dict[str, DataF
     """Write the surface report, repair report, margin worksheet (without its
     leading blank column) and service list from one report time, each to its own
     folder under ``out_dir``; returns the four results read back."""
+    m = shared_measures(t, cfg.as_of)
     results = {
-        "surface_report": surface_report(t, cfg),
-        "repair_report": repair_report(t, cfg),
+        "surface_report": surface_report(t, cfg, measures=m),
+        "repair_report": repair_report(t, cfg, measures=m),
         "margin_worksheet": margin_worksheet(t, cfg),
         "service_list": service_list(t),
     }

@@ -28,7 +28,6 @@ from fieldops.config import ReportConfig
 from fieldops.functions.columns import date_text, in_set, percent_text
 from fieldops.operators.completion import completion_aggs
 from fieldops.operators.dates import work_dates
-from fieldops.operators.equipment import job_deployments_by_category
 from fieldops.operators.ranking import names_in_priority_order, priority_key, smallest_ids
 from fieldops.operators.scope import scoped_work_orders
 from fieldops.operators.specs import crack_joint_length
@@ -105,7 +104,8 @@ def surface_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), id_style: str
         F.sum(F.col("act_live_all") * mult).alias("act_sum"),
         F.sum(est * mult).alias("est_sum"),
         (F.sum(F.col("tenths_all") * mult) / 10.0).alias("labor_hours"),
-        F.sum("active_tasks").alias("tasks_once"))
+        F.sum("active_tasks").alias("tasks_once"),
+        F.sum("deployments").alias("equipment"))
     tasks = _job_service_tasks(m, mult, null_if_none=False)
     lead = _lead(m, F.col("tcd_newest_live") if fixed else F.col("tcd_newest_any"))
     names = names_in_priority_order(m).withColumnRenamed("names", "services")
@@ -115,11 +115,8 @@ def surface_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), id_style: str
         ids = smallest_ids(m, 3)
     else:
         ids = _fanned_slots(m, mult, 3)
-    equip = job_deployments_by_category(t).select(
-        "job_id", F.col("surface_deployments").alias("equipment"))
     out = (main.join(names, "job_id", "left").join(lead, "job_id", "left")
-           .join(ids, "job_id", "left").join(tasks, "job_id", "left")
-           .join(equip, "job_id", "left"))
+           .join(ids, "job_id", "left").join(tasks, "job_id", "left"))
     id_cols = ["id_list"] if id_style == "list" else ["id_1", "id_2", "id_3"]
     task_count = F.coalesce(F.col("tasks_once"), F.lit(0)) if fixed else F.col("task_count")
     return out.select(
@@ -193,6 +190,15 @@ def job_repair_area(t: Tables) -> DataFrame:
             .select("job_id", F.coalesce(F.col("crack_ft"), F.lit(0.0)).alias("crack_ft")))
 
 
+def repair_area_from_measures(m: DataFrame) -> DataFrame:
+    """``job_repair_area`` from per-work-order measures that include live work orders of
+    any service (``work_order_measures(..., any_service=True)``)."""
+    jobs = m.where(in_set("category", config.REPAIR)).select("job_id").distinct()
+    per_job = m.groupBy("job_id").agg(F.sum("crack_repair_specs").alias("crack_ft"))
+    return (jobs.join(per_job, "job_id", "left")
+            .select("job_id", F.coalesce(F.col("crack_ft"), F.lit(0.0)).alias("crack_ft")))
+
+
 def repair_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), style: str = "repair",
                   measures: DataFrame | None = None) -> DataFrame:
     """Per job, repair work (categories 2 and 3).
@@ -232,18 +238,19 @@ def repair_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), style: str = "r
         F.sum(act * mult).alias("act_sum"),
         F.sum(est * mult).alias("est_sum"),
         (F.sum(F.col("tenths_active") * mult) / 10.0).alias("labor_hours"),
-        F.sum("active_tasks").alias("tasks_once"))
+        F.sum("active_tasks").alias("tasks_once"),
+        F.sum("deployments").alias("equipment"))
     tasks = _job_service_tasks(m, mult, null_if_none=False)
     lead = _lead(m, tcd)
     names = names_in_priority_order(m).withColumnRenamed("names", "services")
     ids = _id_list(m) if style == "combined" else smallest_ids(m.select("job_id", "work_order_id"), 4)
-    equip = job_deployments_by_category(t).select(
-        "job_id", F.col("repair_deployments").alias("equipment"))
     out = (main.join(names, "job_id", "left").join(lead, "job_id", "left")
            .join(ids, "job_id", "left").join(tasks, "job_id", "left")
-           .join(equip, "job_id", "left").join(per_service, "job_id", "left"))
+           .join(per_service, "job_id", "left"))
     if combined:
-        out = out.join(job_repair_area(t), "job_id", "left")
+        all_wo = work_order_measures(t, cfg.as_of, any_service=True) if measures is None \
+            else measures
+        out = out.join(repair_area_from_measures(all_wo), "job_id", "left")
         rep_area = F.coalesce(F.col("crack_ft"), F.col("crack_sum"), F.lit(0.0))
     else:
         rep_area = F.col("crack_sum")
@@ -263,12 +270,15 @@ def repair_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), style: str = "r
 
 
 def category_summary(t: Tables, categories=config.REPAIR,
-                     cfg: ReportConfig = ReportConfig()) -> DataFrame:
+                     cfg: ReportConfig = ReportConfig(),
+                     measures: DataFrame | None = None) -> DataFrame:
     """Service names and completion year of a category group, shown beside another
     report: job_id, names, completion_year (dates compared as text unless corrected)."""
-    wo = scoped_work_orders(t, categories)
-    names = names_in_priority_order(wo)
-    rows = (wo.select("work_order_id", "job_id", "work_order_status_id")
-            .join(work_dates(t, cfg.as_of), "work_order_id", "left"))
+    if measures is None:
+        rows = scoped_work_orders(t, categories).join(
+            work_dates(t, cfg.as_of), "work_order_id", "left")
+    else:
+        rows = measures.where(in_set("category", categories))
+    names = names_in_priority_order(rows)
     year = rows.groupBy("job_id").agg(_year(not cfg.corrected).alias("completion_year"))
     return year.join(names, "job_id", "left").select("job_id", "names", "completion_year")

@@ -53,3 +53,14 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
         spark.sparkContext.setCheckpointDir(base)
         spark.conf.set("spark.checkpoint.dir", base)
     return os.path.join(base, *parts)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
+
+    This cuts the lineage: consumers read the written rows, a lost executor does not
+    force a recomputation from the source tables, and a result used by several
+    branches of one plan is computed once.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

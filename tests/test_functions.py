@@ -96,11 +96,12 @@ def test_areas_from_array_object_and_bad_documents(spark):
     assert _areas(spark, None) is None
 
 
-def test_json_scalar_kinds(spark):
+def test_variant_text_kinds(spark):
     doc = ('{"serviceConditions": {"completion_season": " fall ", "completion_year": 2024,'
            ' "x": {"y": 1}, "z": null, "w": [1]}}')
     df = spark.createDataFrame([(doc,), ("{bad",)], "f string")
-    got = df.select(*[J.json_scalar("f", f"$.serviceConditions.{k}").alias(k)
+    doc = J.parse_document("f")
+    got = df.select(*[J.variant_text(doc, f"$.serviceConditions.{k}").alias(k)
                       for k in ("completion_season", "completion_year", "x", "z", "w", "q")]).collect()
     assert tuple(got[0]) == (" fall ", "2024", None, None, None, None)
     assert tuple(got[1]) == (None,) * 6
