@@ -31,14 +31,6 @@ def task_trucks(t: Tables) -> DataFrame:
     return pairs.join(tasks, "task_id", "inner")
 
 
-def deployments_per_work_order(t: Tables) -> DataFrame:
-    """Per work order with qualifying rows: deployments (distinct trucks per active
-    task, summed over the work order's tasks).  Summed over a job's work orders this
-    gives the job's deployments."""
-    return (task_trucks(t).groupBy("work_order_id")
-            .agg(F.count("fleet_id").alias("deployments")))
-
-
 def _group_rows(t: Tables, categories: Iterable[int] | None) -> DataFrame:
     scope = scoped_work_orders(t, categories).select("work_order_id", "job_id", "category")
     return task_trucks(t).join(scope, "work_order_id", "inner")
@@ -71,16 +63,3 @@ def job_equipment(t: Tables) -> DataFrame:
     return (rows.groupBy("job_id", "category_group")
             .agg(F.count("fleet_id").alias("deployments"),
                  F.count_distinct("fleet_id").alias("distinct_trucks")))
-
-
-def job_deployments_by_category(t: Tables) -> DataFrame:
-    """Per job, deployments for surface (category 1) and repair (categories 2, 3) in
-    one pass: job_id, surface_deployments, repair_deployments (null when none)."""
-    rows = _group_rows(t, config.SURFACE | config.REPAIR)
-    surf = in_set("category", config.SURFACE)
-    rep = in_set("category", config.REPAIR)
-    return (rows.groupBy("job_id")
-            .agg(F.when(F.max(surf), F.count(F.when(surf, F.col("fleet_id"))))
-                 .alias("surface_deployments"),
-                 F.when(F.max(rep), F.count(F.when(rep, F.col("fleet_id"))))
-                 .alias("repair_deployments")))

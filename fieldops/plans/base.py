@@ -20,13 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops import config
-from fieldops.functions.columns import round_half_away
-from fieldops.operators.counts import tasks_per_work_order
-from fieldops.operators.dates import work_dates
-from fieldops.operators.equipment import deployments_per_work_order, distinct_equipment
-from fieldops.operators.labor import labor_tenths_per_work_order
-from fieldops.operators.material import completed_material_variants, material_per_work_order
-from fieldops.functions.columns import in_set
+from fieldops.functions.columns import date_text, in_set, is_active_task, round_half_away
+from fieldops.operators.labor import tenths_per_task
 from fieldops.operators.scope import scoped_work_orders, services
 from fieldops.operators.specs import spec_row_measures
 from fieldops.operators.subcontractors import (subcontractor_row_counts, subcontractor_tcd,
@@ -40,7 +35,7 @@ def _newest(value: Column, cond: Column) -> Column:
     return F.max_by(value, F.when(cond, key))
 
 
-def spec_stats(t: Tables) -> DataFrame:
+def spec_stats(t: Tables, work_orders: DataFrame | None = None) -> DataFrame:
     """Per work order, from its spec rows (one JSON parse per row).
 
     n_specs_all, n_specs_live; sq_all / sq_live (summed specified area);
@@ -51,8 +46,11 @@ def spec_stats(t: Tables) -> DataFrame:
     whatever the work order's service).
     """
     rows = spec_row_measures(t)
-    wo = t.work_orders.select(F.col("id").alias("work_order_id"),
-                              F.col("service_id").alias("wo_service_id"))
+    if work_orders is None:
+        wo = t.work_orders.select(F.col("id").alias("work_order_id"),
+                                  F.col("service_id").alias("wo_service_id"))
+    else:
+        wo = work_orders.select("work_order_id", F.col("service_id").alias("wo_service_id"))
     spec_cat = services(t).select("service_id", F.col("category").alias("spec_category"))
     rows = rows.join(wo, "work_order_id", "inner").join(spec_cat, "service_id", "left")
     live = ~F.col("deleted")
@@ -90,6 +88,90 @@ def spec_stats(t: Tables) -> DataFrame:
                     "tcd_newest_any"))
 
 
+def task_facts(t: Tables, work_orders: DataFrame) -> DataFrame:
+    """One row per task of ``work_orders`` with everything measured below the task.
+
+    Tasks are left-joined to their raw material rows once (one scan of each, one
+    shuffle by task_id) and aggregated per task in that same partitioning: totals
+    of live rows, the placed quantity of the service's own material on completed
+    tasks (live and deleted rows), and the set of trucks on live rows with a
+    quantity.  Punches are summed per task, in integer tenths of an hour, before
+    they are joined.
+
+    ``work_orders`` needs work_order_id and material_id (the service's material).
+    """
+    tasks = (t.tasks.select(F.col("id").alias("task_id"), "work_order_id", "task_status_id",
+                            "material_complete", "date")
+             .join(work_orders.select("work_order_id",
+                                      F.col("material_id").alias("service_material_id")),
+                   "work_order_id", "inner"))
+    rows = tasks.join(t.task_material.select("task_id", "material_id", "fleet_id", "actual",
+                                             "deleted_at", F.lit(True).alias("_row")),
+                      "task_id", "left")
+    live = F.col("_row").isNotNull() & F.col("deleted_at").isNull()
+    gone = F.col("_row").isNotNull() & F.col("deleted_at").isNotNull()
+    own = (F.col("material_id") == F.col("service_material_id")) & \
+        F.col("material_complete").isNotNull()
+    qualifies = live & F.col("actual").isNotNull()
+    per_task = (rows.groupBy("task_id", "work_order_id", "task_status_id", "date")
+                .agg(F.sum(F.when(live, F.coalesce(F.col("actual"), F.lit(0.0)))).alias("total"),
+                     F.sum(F.when(live, F.col("actual"))).alias("total_set"),
+                     F.sum(F.when(live & own, F.col("actual"))).alias("own_live"),
+                     F.count(F.when(live & own, 1)).alias("own_live_n"),
+                     F.sum(F.when(gone & own, F.col("actual"))).alias("own_deleted"),
+                     F.count(F.when(gone & own, 1)).alias("own_deleted_n"),
+                     F.collect_set(F.when(qualifies, F.col("fleet_id"))).alias("trucks"),
+                     F.coalesce(F.max(qualifies), F.lit(False)).alias("has_truck_row")))
+    return (per_task.join(tenths_per_task(t), "task_id", "left")
+            .withColumn("active", is_active_task("task_status_id")))
+
+
+def work_order_task_measures(facts: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Task facts rolled up to work orders in one aggregation.
+
+    tenths_all/tenths_active (labor), total_all/total_active/total_active_set
+    (material of any kind), act_live_all/act_live_active/act_deleted_active
+    (placed own material, rounded; null without a counted row), n_tasks,
+    active_tasks, last_date/next_date around ``as_of``, deployments (distinct
+    trucks per active task, summed) and equipment (distinct trucks per work order).
+
+    Each task row is expanded to one row per truck (at least one row), so the
+    distinct truck count shares the aggregation with the per-task sums, which
+    read only the first row of each task.
+    """
+    at = F.lit(as_of).cast("timestamp_ntz")
+    rows = facts.select("*", F.posexplode_outer("trucks").alias("truck_pos", "fleet_id"))
+    first = F.col("truck_pos").isNull() | (F.col("truck_pos") == 0)
+    a = first & F.col("active")
+    d = F.when(first, F.col("date"))
+    truck_task = F.col("active") & F.col("has_truck_row")
+
+    def total(value, cond=first):
+        return F.sum(F.when(cond, F.col(value)))
+
+    def placed(value, n, cond):
+        return F.when(total(n, cond) > 0, round_half_away(total(value, cond), 0))
+
+    return (rows.groupBy("work_order_id").agg(
+        total("tenths").alias("tenths_all"),
+        total("tenths", a).alias("tenths_active"),
+        total("total").alias("total_all"),
+        total("total", a).alias("total_active"),
+        total("total_set", a).alias("total_active_set"),
+        placed("own_live", "own_live_n", first).alias("act_live_all"),
+        placed("own_live", "own_live_n", a).alias("act_live_active"),
+        placed("own_deleted", "own_deleted_n", a).alias("act_deleted_active"),
+        F.count(F.when(first, 1)).alias("n_tasks"),
+        F.count(F.when(a, 1)).alias("active_tasks"),
+        F.max(F.when(d < at, d)).alias("last_date"),
+        F.min(F.when(d > at, d)).alias("next_date"),
+        F.sum(F.when(first & truck_task, F.size("trucks"))).alias("deployments"),
+        F.when(F.max(truck_task), F.count_distinct(F.when(truck_task, F.col("fleet_id"))))
+        .alias("equipment"))
+        .withColumn("last_date_text", date_text("last_date"))
+        .withColumn("next_date_text", date_text("next_date")))
+
+
 def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
                         with_subcontractors: bool = False,
                         any_service: bool = False) -> DataFrame:
@@ -106,25 +188,11 @@ def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
                         .select("job_id", F.lit(True).alias("stage_known")))
     statuses = t.small("work_order_statuses").select(
         F.col("id").alias("work_order_status_id"), F.col("name").alias("status_name"))
-    labor = labor_tenths_per_work_order(t).select("work_order_id", "tenths_all", "tenths_active")
-    mat = material_per_work_order(t).select(
-        "work_order_id", "total_all", "total_active", "total_active_set")
-    act = completed_material_variants(t).select(
-        "work_order_id",
-        F.when(F.col("n_live_all") > 0, F.col("act_live_all")).alias("act_live_all"),
-        F.when(F.col("n_live_active") > 0, F.col("act_live_active")).alias("act_live_active"),
-        F.when(F.col("n_deleted_active") > 0, F.col("act_deleted_active"))
-        .alias("act_deleted_active"))
+    measured = work_order_task_measures(task_facts(t, wo), as_of)
     out = (wo.join(known_stage_jobs, "job_id", "left")
            .join(statuses, "work_order_status_id", "left")
-           .join(labor, "work_order_id", "left")
-           .join(mat, "work_order_id", "left")
-           .join(act, "work_order_id", "left")
-           .join(spec_stats(t), "work_order_id", "left")
-           .join(work_dates(t, as_of), "work_order_id", "left")
-           .join(tasks_per_work_order(t), "work_order_id", "left")
-           .join(distinct_equipment(t), "work_order_id", "left")
-           .join(deployments_per_work_order(t), "work_order_id", "left"))
+           .join(measured, "work_order_id", "left")
+           .join(spec_stats(t, wo), "work_order_id", "left"))
     known = F.coalesce(F.col("stage_known"), F.lit(False))
     # Labor is carried in exact integer tenths of an hour (tenths_all, tenths_active) so
     # that roll-up sums do not depend on row order; labor_all/labor_active are hours.
