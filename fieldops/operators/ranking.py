@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops import config
@@ -21,6 +21,7 @@ from fieldops.functions.columns import nulls_first_key
 from fieldops.operators.dates import work_dates
 from fieldops.operators.scope import scoped_work_orders
 from fieldops.operators.specs import tcd_text
+from fieldops.session import materialize
 from fieldops.sources.tables import Tables
 
 
@@ -28,14 +29,50 @@ def priority_key():
     return nulls_first_key("order_by_category", "order_by_service", "work_order_id")
 
 
+_LOCAL_ROW_BITS = (1 << 33) - 1
+
+
+def positions_within(df: DataFrame, key: str, order: list[Column],
+                     name: str = "rank") -> DataFrame:
+    """``df`` with the position (1, 2, ...) of each row within its ``key`` group in
+    ``order``, like ``row_number()`` over a window partitioned by ``key``, but without
+    sorting a whole group in one task.
+
+    The rows are range-partitioned and sorted on (key, order), which spreads a key
+    holding a large share of all rows over many partitions, and written to the shared
+    checkpoint folder so that partition boundaries stay fixed.  A row's place inside its
+    partition comes from ``monotonically_increasing_id``; a small table with one row per
+    (key, partition) gives how many rows of the key lie in earlier partitions.
+    """
+    tagged = materialize(
+        df.orderBy(F.col(key).asc_nulls_first(), *order)
+        .select("*", F.spark_partition_id().alias("_part"),
+                F.monotonically_increasing_id().alias("_row")))
+    local = F.col("_row").bitwiseAND(F.lit(_LOCAL_ROW_BITS))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy(key, "_part")
+               .agg(F.min(local).alias("_first"), F.count(F.lit(1)).alias("_n"))
+               .select(key, "_part", "_first",
+                       F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    return (tagged.join(offsets, [key, "_part"])
+            .select(*df.columns,
+                    (F.col("_before") + local - F.col("_first") + 1).cast("long").alias(name)))
+
+
+def priority_order() -> list[Column]:
+    """The priority order of a job's work orders, nulls first."""
+    return [F.col("order_by_category").asc_nulls_first(),
+            F.col("order_by_service").asc_nulls_first(),
+            F.col("work_order_id").asc_nulls_first()]
+
+
 def work_order_priority(t: Tables, categories: Iterable[int] = config.SURFACE) -> DataFrame:
     """Position of each in-scope work order within its job (1 is the lead):
     job_id, work_order_id, rank."""
-    wo = scoped_work_orders(t, categories)
-    w = Window.partitionBy("job_id").orderBy(
-        F.col("order_by_category").asc_nulls_first(), F.col("order_by_service").asc_nulls_first(),
-        F.col("work_order_id").asc_nulls_first())
-    return wo.select("job_id", "work_order_id", F.row_number().over(w).cast("long").alias("rank"))
+    wo = scoped_work_orders(t, categories).select(
+        "job_id", "work_order_id", "order_by_category", "order_by_service")
+    return positions_within(wo, "job_id", priority_order()).select("job_id", "work_order_id",
+                                                                    "rank")
 
 
 def names_in_priority_order(wo: DataFrame) -> DataFrame:

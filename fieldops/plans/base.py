@@ -228,13 +228,11 @@ def work_order_base(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
     Each row carries the work order's measures and its priority rank within the
     job (1 is the lead).
     """
-    from fieldops.operators.ranking import priority_key
-    from pyspark.sql import Window
+    from fieldops.operators.ranking import positions_within, priority_order
 
     cats = config.CATEGORY_GROUPS[group]
     m = work_order_measures(t, as_of).where(F.col("category").isin(sorted(cats)))
-    w = Window.partitionBy("job_id").orderBy(priority_key())
-    m = m.withColumn("rank", F.row_number().over(w))
+    m = positions_within(m, "job_id", priority_order())
     if corrected or group == "support":
         return m.withColumn("spec_id", F.lit(None).cast("long"))
     specs = t.work_order_services_json.select(F.col("id").alias("spec_id"), "work_order_id")
