@@ -186,10 +186,15 @@ def crack_joint_length_newest(t: Tables) -> DataFrame:
     return _crack_joint(specs, ["work_order_id", "service_id"])
 
 
-def spec_row_measures(t: Tables) -> DataFrame:
+def spec_row_measures(t: Tables, work_orders: DataFrame | None = None) -> DataFrame:
     """Per spec row (deleted included): spec_id, work_order_id, service_id, deleted,
-    updated_at, n_areas, sq_ft (specified area), crack, ccj, est_sum, est_n, tcd."""
+    updated_at, n_areas, sq_ft (specified area), crack, ccj, est_sum, est_n, tcd.
+
+    With ``work_orders`` (a frame with work_order_id) only their specs are read, and
+    the others are dropped before any document is parsed."""
     s = t.work_order_services_json
+    if work_orders is not None:
+        s = s.join(work_orders.select("work_order_id"), "work_order_id", "left_semi")
     m = _spec_measures(s.select(F.col("id").alias("spec_id"), "work_order_id", "service_id",
                                 "fields", "updated_at", "deleted_at"))
     return m.select("spec_id", "work_order_id", "service_id",

@@ -48,3 +48,21 @@ def subcontractor_row_counts(t: Tables) -> DataFrame:
     """Subcontractor rows per work order, deleted included: work_order_id, n_sub."""
     return (t.work_order_subcontractors.groupBy("work_order_id")
             .agg(F.count(F.lit(1)).alias("n_sub")))
+
+
+def subcontractor_stats(t: Tables) -> DataFrame:
+    """Everything the detail report reads from subcontractor rows, in one aggregation:
+    work_order_id, sub_cost, sub_revenue (live rows, junk as 0), sub_tcd (newest live
+    row's label, null without a live row) and n_sub (rows, deleted included)."""
+    s = t.work_order_subcontractors
+    live = F.col("deleted_at").isNull()
+    key = F.struct(F.col("tcd_year").isNotNull(), F.col("tcd_year"),
+                   F.col("tcd_qtr").isNotNull(), F.col("tcd_qtr"), F.col("id"))
+    return (s.groupBy("work_order_id")
+            .agg(F.sum(F.when(live, parse_number_or_zero("bid"))).alias("sub_cost"),
+                 F.sum(F.when(live, parse_number_or_zero("revenue"))).alias("sub_revenue"),
+                 F.max_by(F.struct("tcd_qtr", "tcd_year"), F.when(live, key)).alias("p"),
+                 F.count(F.lit(1)).alias("n_sub"))
+            .select("work_order_id", "sub_cost", "sub_revenue",
+                    F.when(F.col("p").isNotNull(), tcd_label("p.tcd_qtr", "p.tcd_year"))
+                    .alias("sub_tcd"), "n_sub"))

@@ -24,8 +24,7 @@ from fieldops.functions.columns import date_text, in_set, is_active_task, round_
 from fieldops.operators.labor import tenths_per_task
 from fieldops.operators.scope import scoped_work_orders, services
 from fieldops.operators.specs import spec_row_measures
-from fieldops.operators.subcontractors import (subcontractor_row_counts, subcontractor_tcd,
-                                               subcontractor_totals)
+from fieldops.operators.subcontractors import subcontractor_stats
 from fieldops.session import materialize
 from fieldops.sources.tables import Tables
 
@@ -45,7 +44,7 @@ def spec_stats(t: Tables, work_orders: DataFrame | None = None) -> DataFrame:
     crack_repair_specs (crack feet of live specs whose own service is a repair service,
     whatever the work order's service).
     """
-    rows = spec_row_measures(t)
+    rows = spec_row_measures(t, work_orders)
     if work_orders is None:
         wo = t.work_orders.select(F.col("id").alias("work_order_id"),
                                   F.col("service_id").alias("wo_service_id"))
@@ -174,7 +173,8 @@ def work_order_task_measures(facts: DataFrame, as_of: _dt.datetime) -> DataFrame
 
 def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
                         with_subcontractors: bool = False,
-                        any_service: bool = False) -> DataFrame:
+                        any_service: bool = False,
+                        jobs: DataFrame | None = None) -> DataFrame:
     """Every in-scope work order with all its measures (nulls where none apply).
 
     With ``any_service`` live work orders of in-scope jobs whose service is not in
@@ -182,6 +182,10 @@ def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
     any live work order (the repair crack feet) can be read from the same table.
     """
     wo = scoped_work_orders(t, check_service=not any_service)
+    if jobs is not None:
+        # Restrict to the report's jobs first, so that tasks, punches, material rows and
+        # documents of other jobs are dropped before they are aggregated or parsed.
+        wo = wo.join(jobs.select("job_id"), "job_id", "left_semi")
     stages = t.small("project_stages").select(F.col("id").alias("project_stage_id"))
     known_stage_jobs = (t.jobs.select(F.col("id").alias("job_id"), "project_stage_id")
                         .join(stages, "project_stage_id", "left_semi")
@@ -203,10 +207,7 @@ def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
            .withColumn("n_specs_all", F.coalesce("n_specs_all", F.lit(0)))
            .withColumn("n_specs_live", F.coalesce("n_specs_live", F.lit(0))))
     if with_subcontractors:
-        out = (out.join(subcontractor_totals(t), "work_order_id", "left")
-               .join(subcontractor_tcd(t).withColumnRenamed("tcd", "sub_tcd"),
-                     "work_order_id", "left")
-               .join(subcontractor_row_counts(t), "work_order_id", "left")
+        out = (out.join(subcontractor_stats(t), "work_order_id", "left")
                .withColumn("n_sub", F.coalesce("n_sub", F.lit(0))))
     return out
 

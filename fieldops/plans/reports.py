@@ -18,7 +18,7 @@ from fieldops.config import ReportConfig
 from fieldops.functions.columns import in_set, percent_text
 from fieldops.operators.completion import category_completion_year
 from fieldops.operators.header import project_header
-from fieldops.operators.scope import eligible_jobs, jobs_with_field_work
+from fieldops.operators.scope import eligible_jobs, jobs_with_field_work, scoped_work_orders
 from fieldops.plans import layouts
 from fieldops.operators.specs import spec_row_measures
 from fieldops.plans.base import shared_measures, work_order_measures
@@ -157,8 +157,7 @@ def work_order_report(t: Tables, cfg: ReportConfig = ReportConfig(),
     header = project_header(t, jobs)
     if est == "all":
         header = header.join(jobs.select("job_id", "estimator_id"), "job_id")
-    m = (work_order_measures(t, cfg.as_of, with_subcontractors=True)
-         .join(jobs.select("job_id"), "job_id", "left_semi"))
+    m = work_order_measures(t, cfg.as_of, with_subcontractors=True, jobs=jobs)
     if cfg.corrected:
         rows = m.select("*", F.col("sq_newest").alias("rep_area"),
                         F.when(F.col("category") == 4,
@@ -166,7 +165,8 @@ def work_order_report(t: Tables, cfg: ReportConfig = ReportConfig(),
                         .otherwise(F.coalesce("tcd_newest_live", F.lit(TBD_LABEL)))
                         .alias("tcd"))
     else:
-        spec_rows = (spec_row_measures(t).where(~F.col("deleted"))
+        shown = scoped_work_orders(t).join(jobs.select("job_id"), "job_id", "left_semi")
+        spec_rows = (spec_row_measures(t, shown).where(~F.col("deleted"))
                      .select("spec_id", "work_order_id", F.col("sq_ft").alias("rep_area"),
                              F.col("tcd").alias("spec_tcd")))
         subs = t.work_order_subcontractors.select(
