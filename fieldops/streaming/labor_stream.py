@@ -2,7 +2,9 @@
 
 Punch rows are read with Structured Streaming from a folder that receives
 Parquet files, joined per micro-batch with the static task and work-order
-scope, and summed per work order in Spark's checkpointed state store.  There
+scope (a snapshot written when the stream starts; restart the stream to take
+in new work orders), and summed per work order in Spark's checkpointed state
+store.  There
 is no watermark: a punch recorded weeks late is still added, and state is
 bounded by the number of work orders, not by time.
 
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from fieldops.functions.columns import minutes_to_tenths, punch_minutes
 from fieldops.operators.scope import scoped_work_orders
+from fieldops.session import materialize
 from fieldops.sources.schemas import SCHEMAS
 from fieldops.sources.tables import Tables
 
@@ -35,12 +38,16 @@ def labor_scope(t: Tables) -> DataFrame:
 
 
 def streaming_labor_totals(spark: SparkSession, punches_dir: str, t: Tables) -> DataFrame:
-    """The streaming aggregate: work_order_id, job_id, tenths (running sum)."""
+    """The streaming aggregate: work_order_id, job_id, tenths (running sum).
+
+    The static side (tasks of in-scope work orders) is written once to the shared
+    checkpoint folder when the stream starts, so micro-batches join against that
+    snapshot instead of recomputing it from the source tables every time."""
     punches = (spark.readStream.schema(SCHEMAS["timeclock"]).parquet(punches_dir)
                .where(F.col("deleted_at").isNull())
                .select("task_id", minutes_to_tenths(punch_minutes(F.col("in"), F.col("out")))
                        .alias("tenths")))
-    return (punches.join(labor_scope(t), "task_id", "inner")
+    return (punches.join(materialize(labor_scope(t)), "task_id", "inner")
             .groupBy("work_order_id", "job_id")
             .agg(F.sum("tenths").alias("tenths")))
 
