@@ -50,6 +50,11 @@ def next_work_date(spark, path): return dates.next_work_date(_t(spark, path), AS
 def last_work_date(spark, path): return dates.last_work_date(_t(spark, path), AS_OF)
 def punch_minutes(spark, path): return labor.punch_minutes(_t(spark, path))
 def labor_hours(spark, path): return labor.labor_hours(_t(spark, path))
+
+
+def labor_hours_excluding_test_users(spark, path):
+    """Labor hours per work order with punches by crew test accounts removed."""
+    return labor.labor_hours(_t(spark, path), exclude_test_users=True)
 def completed_material(spark, path): return material.completed_material(_t(spark, path))
 def total_material(spark, path): return material.total_material(_t(spark, path))
 def adjusted_location_totals(spark, path): return material.adjusted_location_totals(_t(spark, path))
