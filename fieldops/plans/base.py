@@ -213,10 +213,10 @@ def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
 
 
 def shared_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
-    """``work_order_measures`` (with ``any_service``) computed once and checkpointed to the
+    """``work_order_measures`` (with ``any_service``) computed once and written to the
     session's shared checkpoint folder, so the several roll-ups of a report read a
     written table instead of recomputing every measure from the source tables."""
-    return materialize(work_order_measures(t, as_of, any_service=True))
+    return materialize(work_order_measures(t, as_of, any_service=True), "work_order_measures")
 
 
 def work_order_base(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,

@@ -46,7 +46,7 @@ def surface_report(t: Tables, cfg: ReportConfig = ReportConfig(),
     support roll-up and the repair names and year beside it.
 
     ``measures`` is the shared per-work-order table (``shared_measures``); it is
-    built and checkpointed here when not given."""
+    built and written here when not given."""
     m = shared_measures(t, cfg.as_of) if measures is None else measures
     st = _prefixed(surface_rollup(t, cfg, measures=m), "st_")
     ss = _prefixed(support_rollup(t, cfg, measures=m), "ss_")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,30 +38,31 @@ def build_session(master: str | None = None, app_name: str = "fieldops",
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint directory.
 
-    Written tables and stream checkpoints live under ``spark.checkpoint.dir``
-    so that every executor, and a restarted job, sees them.  When the setting
-    is absent and Spark runs in local mode, a fresh local folder is created and
-    registered as the checkpoint directory; on a cluster an absent setting is an
-    error rather than a silent machine-local path.
+    Written tables and stream checkpoints live under ``spark.checkpoint.dir`` (or the
+    context's checkpoint directory) so that every executor, and a restarted job, sees
+    them.  When neither is set and Spark runs in local mode, a fresh local folder is
+    created and registered as the context's checkpoint directory; on a cluster an
+    absent setting is an error rather than a silent machine-local path.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="fieldops-")
         spark.sparkContext.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
     return os.path.join(base, *parts)
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
+def materialize(df, name: str = "table"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and return a DataFrame
+    reading it.
 
-    This cuts the lineage: consumers read the written rows, a lost executor does not
-    force a recomputation from the source tables, and a result used by several
-    branches of one plan is computed once.
+    This cuts the lineage: consumers read the written rows, so a lost executor does not
+    force a recomputation from the source tables, a result used by several branches of
+    one plan is computed once, and each consumer reads only the columns it needs.
+    Every call writes a new folder; nothing is overwritten.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = shared_dir(spark, "fieldops", "materialized", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
