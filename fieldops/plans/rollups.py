@@ -40,6 +40,8 @@ TBD_LABEL = f"{config.TBD} - {config.TBD}"
 def _measures(t: Tables, cfg: ReportConfig, cats, measures: DataFrame | None) -> DataFrame:
     m = work_order_measures(t, cfg.as_of) if measures is None else measures
     m = m.where(in_set("category", cats))
+    if cfg.categories is not None:
+        m = m.where(in_set("category", cfg.categories))
     if cfg.services is not None:
         m = m.where(in_set("service_id", cfg.services))
     return m
