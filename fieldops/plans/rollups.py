@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from fieldops import config
 from fieldops.config import ReportConfig
 from fieldops.functions.columns import date_text, in_set, percent_text
-from fieldops.operators.completion import completion_aggs
+from fieldops.operators.completion import completion_aggs, completion_year_expr
 from fieldops.operators.dates import work_dates
 from fieldops.operators.ranking import names_in_priority_order, priority_key, smallest_ids
 from fieldops.operators.scope import scoped_work_orders
@@ -47,20 +47,6 @@ def _measures(t: Tables, cfg: ReportConfig, cats, measures: DataFrame | None) ->
     return m
 
 
-def _lead(m: DataFrame, tcd: Column) -> DataFrame:
-    """The lead work order's status, TCD and date texts per job."""
-    lead = F.min_by(F.struct(F.col("status_name"), tcd.alias("tcd"),
-                             F.col("last_date_text"), F.col("next_date_text"),
-                             F.col("work_order_id")), priority_key())
-    return (m.groupBy("job_id").agg(lead.alias("lead"))
-            .select("job_id", F.col("lead.status_name").alias("lead_status"),
-                    F.coalesce(F.col("lead.tcd"), F.lit(TBD_LABEL)).alias("lead_tcd"),
-                    F.coalesce(F.col("lead.last_date_text"), F.lit(config.NO_LAST_DATE))
-                    .alias("lead_last"),
-                    F.coalesce(F.col("lead.next_date_text"), F.lit(config.NO_NEXT_DATE))
-                    .alias("lead_next")))
-
-
 def _fanned_slots(m: DataFrame, mult: Column, n: int) -> DataFrame:
     """First n ids of the job's base rows when each work order repeats ``mult`` times."""
     rows = m.select("job_id", "work_order_id",
@@ -70,20 +56,63 @@ def _fanned_slots(m: DataFrame, mult: Column, n: int) -> DataFrame:
     return smallest_ids(rows.select("job_id", F.col("slot_id").alias("work_order_id")), n)
 
 
-def _job_service_tasks(m: DataFrame, mult: Column, null_if_none: bool) -> DataFrame:
-    """Printed task count: the job-and-service count attached to every base row of
-    that service, summed per job (two-level aggregation, no join)."""
-    per = (m.groupBy("job_id", "service_id")
-           .agg(F.sum(F.coalesce("active_tasks", F.lit(0))).alias("tc"),
-                F.sum(mult).alias("rows")))
-    tc = F.when(F.col("tc") > 0, F.col("tc")) if null_if_none else F.col("tc")
-    return per.groupBy("job_id").agg(F.sum(tc * F.col("rows")).alias("task_count"))
-
-
 def _year(compare_text: bool) -> Column:
     return completion_aggs("text" if compare_text else "date")
 
 
+def _service_partials(m: DataFrame, mult: Column, tcd: Column | None,
+                      extra: dict[str, Column]) -> DataFrame:
+    """First level of a roll-up: one row per (job, service) holding partial aggregates
+    that combine exactly into per-job values (sums, counts, extremes, the first work
+    order in priority order).  Its size is bounded by the service catalogue per job,
+    so every per-job value of a roll-up needs one pass over the measures.
+    """
+    unfinished = ~in_set("work_order_status_id", config.FINISHED_STATUSES)
+    aggs = [
+        F.count(F.lit(1)).alias("n"),
+        F.sum(mult).alias("rows"),
+        F.sum(F.coalesce(F.col("active_tasks"), F.lit(0))).alias("tc"),
+        F.sum("active_tasks").alias("tasks_once"),
+        F.sum("deployments").alias("equipment"),
+        F.count("next_date").alias("n_next"),
+        F.count(F.when(unfinished, 1)).alias("n_unfinished"),
+        F.count("last_date").alias("n_last"),
+        F.max("last_date_text").alias("max_last_text"),
+        F.max("last_date").alias("max_last"),
+        F.min("next_date").alias("min_next"),
+        F.max("next_date_text").alias("max_next_text"),
+        F.min(priority_key()).alias("first_key"),
+        F.max("abbreviation").alias("abbreviation"),
+    ]
+    if tcd is not None:
+        aggs.append(F.min_by(F.struct(F.col("status_name"), tcd.alias("tcd"),
+                                      F.col("last_date_text"), F.col("next_date_text")),
+                             priority_key()).alias("lead"))
+    aggs += [e.alias(k) for k, e in extra.items()]
+    return m.groupBy("job_id", "service_id").agg(*aggs)
+
+
+def _year_from_partials(compare_text: bool) -> Column:
+    return completion_year_expr(F.sum("n_next"), F.sum("n_unfinished"), F.sum("n_last"),
+                                F.max("max_last_text"), F.max("max_last"),
+                                "text" if compare_text else "date")
+
+
+def _names_from_partials() -> Column:
+    """Distinct abbreviations in order of first appearance, joined by ', '; null if none."""
+    entries = F.sort_array(F.collect_list(
+        F.when(F.col("abbreviation").isNotNull(), F.struct("first_key", "abbreviation"))))
+    names = F.array_distinct(F.transform(entries, lambda e: e["abbreviation"]))
+    return F.when(F.size(names) > 0, F.array_join(names, ", "))
+
+
+def _lead_columns(lead: Column) -> list[Column]:
+    return [lead["status_name"].alias("lead_status"),
+            F.coalesce(lead["tcd"], F.lit(TBD_LABEL)).alias("lead_tcd"),
+            F.coalesce(lead["last_date_text"], F.lit(config.NO_LAST_DATE)).alias("lead_last"),
+            F.coalesce(lead["next_date_text"], F.lit(config.NO_NEXT_DATE)).alias("lead_next")]
+
+
 def surface_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), id_style: str = "slots",
                    measures: DataFrame | None = None) -> DataFrame:
     """Per job, surface-treatment work (category 1).
@@ -98,35 +127,38 @@ def surface_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), id_style: str
     mult = F.lit(1) if fixed else F.greatest(F.col("n_specs_all"), F.lit(1))
     est = F.col("est_newest") if fixed else F.col("est_all")
     rep = F.col("sq_newest") if fixed else F.col("sq_all")
-    main = m.groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("wo_count"),
-        _year(not fixed).alias("completion_year"),
-        F.sum(rep).alias("rep_area"),
-        F.sum(F.col("total_all") * mult).alias("act_qty"),
-        F.sum(F.col("act_live_all") * mult).alias("act_sum"),
-        F.sum(est * mult).alias("est_sum"),
-        (F.sum(F.col("tenths_all") * mult) / 10.0).alias("labor_hours"),
-        F.sum("active_tasks").alias("tasks_once"),
-        F.sum("deployments").alias("equipment"))
-    tasks = _job_service_tasks(m, mult, null_if_none=False)
-    lead = _lead(m, F.col("tcd_newest_live") if fixed else F.col("tcd_newest_any"))
-    names = names_in_priority_order(m).withColumnRenamed("names", "services")
+    parts = _service_partials(
+        m, mult, F.col("tcd_newest_live") if fixed else F.col("tcd_newest_any"),
+        {"rep_area": F.sum(rep),
+         "act_qty": F.sum(F.col("total_all") * mult),
+         "act_sum": F.sum(F.col("act_live_all") * mult),
+         "est_sum": F.sum(est * mult),
+         "tenths": F.sum(F.col("tenths_all") * mult)})
+    lead = F.min_by(F.col("lead"), F.col("first_key"))
+    task_count = (F.coalesce(F.sum("tasks_once"), F.lit(0)) if fixed
+                  else F.sum(F.col("tc") * F.col("rows")))
+    main = parts.groupBy("job_id").agg(
+        F.sum("n").alias("wo_count"), _names_from_partials().alias("services"),
+        lead.alias("lead"), _year_from_partials(not fixed).alias("completion_year"),
+        F.sum("rep_area").alias("rep_area"), F.sum("act_qty").alias("act_qty"),
+        F.sum("act_sum").alias("act_sum"), F.sum("est_sum").alias("est_sum"),
+        task_count.cast("long").alias("task_count"),
+        (F.sum("tenths") / 10.0).alias("labor_hours"),
+        F.sum("equipment").alias("equipment"))
     if id_style == "list":
         ids = _id_list(m)
     elif fixed:
         ids = smallest_ids(m, 3)
     else:
         ids = _fanned_slots(m, mult, 3)
-    out = (main.join(names, "job_id", "left").join(lead, "job_id", "left")
-           .join(ids, "job_id", "left").join(tasks, "job_id", "left"))
     id_cols = ["id_list"] if id_style == "list" else ["id_1", "id_2", "id_3"]
-    task_count = F.coalesce(F.col("tasks_once"), F.lit(0)) if fixed else F.col("task_count")
+    out = main.select("*", *_lead_columns(F.col("lead"))).join(ids, "job_id", "left")
     return out.select(
         "job_id", "wo_count", "services", F.col("lead_status").alias("status"),
         F.col("lead_tcd").alias("tcd"), "completion_year", *id_cols,
         F.lit("").alias("ns_revenue"), "rep_area", "act_qty",
         percent_text("act_sum", "est_sum").alias("pct_complete"),
-        F.lit("").alias("total_mat_cost"), task_count.cast("long").alias("task_count"),
+        F.lit("").alias("total_mat_cost"), "task_count",
         "labor_hours", F.lit("").alias("labor_cost"), "equipment",
         F.lit("").alias("equip_cost"), F.col("lead_last").alias("last_wo"),
         F.col("lead_next").alias("next_wo"))
@@ -151,27 +183,25 @@ def support_rollup(t: Tables, cfg: ReportConfig = ReportConfig(),
     m = _measures(t, cfg, config.SUPPORT, measures)
     fixed = cfg.corrected
     has_active = F.coalesce(F.col("active_tasks"), F.lit(0)) > 0
+    parts = _service_partials(m, F.lit(1), None,
+                              {"n_active_wo": F.count(F.when(has_active, 1)),
+                               "tenths": F.sum("tenths_all")})
     if fixed:
-        last = F.coalesce(date_text(F.max("last_date")), F.lit(config.NO_LAST_DATE))
-        nxt = F.coalesce(date_text(F.min("next_date")), F.lit(config.NO_NEXT_DATE))
+        last = F.coalesce(date_text(F.max("max_last")), F.lit(config.NO_LAST_DATE))
+        nxt = F.coalesce(date_text(F.min("min_next")), F.lit(config.NO_NEXT_DATE))
+        tc = F.when(F.sum("tasks_once") > 0, F.sum("tasks_once"))
     else:
-        last = F.coalesce(F.max("last_date_text"), F.lit(config.NO_LAST_DATE))
-        nxt = F.coalesce(F.max("next_date_text"), F.lit(config.NO_NEXT_DATE))
-    main = m.groupBy("job_id").agg(
-        F.count(F.when(has_active, 1)).alias("n_active_wo"),
-        _year(not fixed).alias("completion_year"),
-        (F.sum("tenths_all") / 10.0).alias("labor_hours"),
-        F.sum("active_tasks").alias("tasks_once"),
-        last.alias("last_wo"), nxt.alias("next_wo"))
-    tasks = _job_service_tasks(m, F.lit(1), null_if_none=True)
-    names = names_in_priority_order(m).withColumnRenamed("names", "services")
-    tc = (F.when(F.col("tasks_once") > 0, F.col("tasks_once")) if fixed
-          else F.col("task_count"))
-    return (main.join(names, "job_id", "left").join(tasks, "job_id", "left")
-            .select("job_id",
-                    F.when(F.col("n_active_wo") > 0, F.col("n_active_wo")).alias("wo_count"),
-                    "services", "completion_year", tc.cast("long").alias("task_count"),
-                    "labor_hours", F.lit("").alias("labor_cost"), "last_wo", "next_wo"))
+        last = F.coalesce(F.max("max_last_text"), F.lit(config.NO_LAST_DATE))
+        nxt = F.coalesce(F.max("max_next_text"), F.lit(config.NO_NEXT_DATE))
+        tc = F.sum(F.when(F.col("tc") > 0, F.col("tc")) * F.col("rows"))
+    n_active = F.sum("n_active_wo")
+    return parts.groupBy("job_id").agg(
+        F.when(n_active > 0, n_active).alias("wo_count"),
+        _names_from_partials().alias("services"),
+        _year_from_partials(not fixed).alias("completion_year"),
+        tc.cast("long").alias("task_count"),
+        (F.sum("tenths") / 10.0).alias("labor_hours"),
+        F.lit("").alias("labor_cost"), last.alias("last_wo"), nxt.alias("next_wo"))
 
 
 def job_repair_area(t: Tables) -> DataFrame:
@@ -228,27 +258,28 @@ def repair_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), style: str = "r
         act = F.col("act_live_active") if fixed else F.col("act_deleted_active")
         est, total = F.col("est_newest"), F.col("total_active")
         tcd = F.col("tcd_newest_live")
-    per_service = (m.groupBy("job_id", "service_id")
-                   .agg(F.count(F.lit(1)).alias("n")).groupBy("job_id")
-                   .agg(F.max("n").alias("largest_per_service")))
-    main = m.groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("n_wo"),
-        _year(not fixed).alias("completion_year"),
-        F.sum(crack * mult).alias("crack_sum"),
-        F.sum(F.when(is_ccj_service, F.coalesce(ccj, F.lit(0.0)) * mult)).alias("ccj"),
-        F.sum(total * mult).alias("act_qty"),
-        F.sum(act * mult).alias("act_sum"),
-        F.sum(est * mult).alias("est_sum"),
-        (F.sum(F.col("tenths_active") * mult) / 10.0).alias("labor_hours"),
-        F.sum("active_tasks").alias("tasks_once"),
-        F.sum("deployments").alias("equipment"))
-    tasks = _job_service_tasks(m, mult, null_if_none=False)
-    lead = _lead(m, tcd)
-    names = names_in_priority_order(m).withColumnRenamed("names", "services")
+    parts = _service_partials(
+        m, mult, tcd,
+        {"crack_sum": F.sum(crack * mult),
+         "ccj": F.sum(F.when(is_ccj_service, F.coalesce(ccj, F.lit(0.0)) * mult)),
+         "act_qty": F.sum(total * mult),
+         "act_sum": F.sum(act * mult),
+         "est_sum": F.sum(est * mult),
+         "tenths": F.sum(F.col("tenths_active") * mult)})
+    wo_count = (F.max("n") if style == "repair" and not fixed else F.sum("n"))
+    task_count = (F.coalesce(F.sum("tasks_once"), F.lit(0)) if fixed
+                  else F.sum(F.col("tc") * F.col("rows")))
+    main = parts.groupBy("job_id").agg(
+        wo_count.alias("wo_count"), _names_from_partials().alias("services"),
+        F.min_by(F.col("lead"), F.col("first_key")).alias("lead"),
+        _year_from_partials(not fixed).alias("completion_year"),
+        F.sum("crack_sum").alias("crack_sum"), F.sum("ccj").alias("ccj"),
+        F.sum("act_qty").alias("act_qty"), F.sum("act_sum").alias("act_sum"),
+        F.sum("est_sum").alias("est_sum"), task_count.cast("long").alias("task_count"),
+        (F.sum("tenths") / 10.0).alias("labor_hours"),
+        F.sum("equipment").alias("equipment"))
     ids = _id_list(m) if style == "combined" else smallest_ids(m.select("job_id", "work_order_id"), 4)
-    out = (main.join(names, "job_id", "left").join(lead, "job_id", "left")
-           .join(ids, "job_id", "left").join(tasks, "job_id", "left")
-           .join(per_service, "job_id", "left"))
+    out = main.select("*", *_lead_columns(F.col("lead"))).join(ids, "job_id", "left")
     if combined:
         all_wo = work_order_measures(t, cfg.as_of, any_service=True) if measures is None \
             else measures
@@ -256,16 +287,13 @@ def repair_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), style: str = "r
         rep_area = F.coalesce(F.col("crack_ft"), F.col("crack_sum"), F.lit(0.0))
     else:
         rep_area = F.col("crack_sum")
-    wo_count = (F.col("largest_per_service") if style == "repair" and not fixed
-                else F.col("n_wo"))
-    task_count = F.coalesce(F.col("tasks_once"), F.lit(0)) if fixed else F.col("task_count")
     id_cols = ["id_list"] if style == "combined" else ["id_1", "id_2", "id_3", "id_4"]
     return out.select(
-        "job_id", wo_count.alias("wo_count"), "services", F.col("lead_tcd").alias("tcd"),
+        "job_id", "wo_count", "services", F.col("lead_tcd").alias("tcd"),
         "completion_year", *id_cols, F.lit("").alias("ns_revenue"),
         rep_area.alias("rep_area"), "ccj", "act_qty",
         percent_text("act_sum", "est_sum").alias("pct_complete"),
-        F.lit("").alias("total_mat_cost"), task_count.cast("long").alias("task_count"),
+        F.lit("").alias("total_mat_cost"), "task_count",
         "labor_hours", F.lit("").alias("labor_cost"), "equipment",
         F.lit("").alias("equip_cost"), F.col("lead_last").alias("last_wo"),
         F.col("lead_next").alias("next_wo"))
@@ -279,8 +307,17 @@ def category_summary(t: Tables, categories=config.REPAIR,
     if measures is None:
         rows = scoped_work_orders(t, categories).join(
             work_dates(t, cfg.as_of), "work_order_id", "left")
-    else:
-        rows = measures.where(in_set("category", categories))
-    names = names_in_priority_order(rows)
-    year = rows.groupBy("job_id").agg(_year(not cfg.corrected).alias("completion_year"))
-    return year.join(names, "job_id", "left").select("job_id", "names", "completion_year")
+        names = names_in_priority_order(rows)
+        year = rows.groupBy("job_id").agg(_year(not cfg.corrected).alias("completion_year"))
+        return year.join(names, "job_id", "left").select("job_id", "names", "completion_year")
+    m = measures.where(in_set("category", categories))
+    parts = m.groupBy("job_id", "service_id").agg(
+        F.count("next_date").alias("n_next"),
+        F.count(F.when(~in_set("work_order_status_id", config.FINISHED_STATUSES), 1))
+        .alias("n_unfinished"),
+        F.count("last_date").alias("n_last"),
+        F.max("last_date_text").alias("max_last_text"), F.max("last_date").alias("max_last"),
+        F.min(priority_key()).alias("first_key"), F.max("abbreviation").alias("abbreviation"))
+    return parts.groupBy("job_id").agg(
+        _names_from_partials().alias("names"),
+        _year_from_partials(not cfg.corrected).alias("completion_year"))
