@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from fieldops import config
 
 # Plain decimal number: optional sign, digits with an optional point and
-# digits (or a point and digits), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# digits (or a point and digits), optional exponent.  \z anchors at the very end
+# (Java's $ would also accept a trailing line break).
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Minute boundaries are counted from this fixed origin.
 _MINUTE_ORIGIN = _dt.datetime(1900, 1, 1)
