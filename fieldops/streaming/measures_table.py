@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +38,16 @@ def current_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> D
 
 
 def _last_version(spark: SparkSession, path: str) -> int | None:
+    """The last committed version, or None when the table has no commit yet.  Only a
+    missing commit folder means "new table"; any other read error is raised, so a
+    transient failure never starts the table over."""
     commits = os.path.join(path, "commits")
     try:
         row = spark.read.parquet(commits).agg(F.max("version")).first()
-    except Exception:
-        return None
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
     return None if row is None else row[0]
 
 
