@@ -154,19 +154,19 @@ def test_corrected_detail_report_has_one_row_per_work_order(sf):
 
 
 def test_corrected_surface_year_equals_worksheet_year(sf):
-    r2 = reports.surface_report(sf, ReportConfig(corrected=True)).where(
+    surface = reports.surface_report(sf, ReportConfig(corrected=True)).where(
         F.col("st_wo_count").isNotNull()).select("job_id", "st_completion_year")
-    r5 = reports.margin_worksheet(sf, ReportConfig()).select("job_id", "completion_year")
-    joined = r2.join(r5, "job_id")
+    worksheet = reports.margin_worksheet(sf, ReportConfig()).select("job_id", "completion_year")
+    joined = surface.join(worksheet, "job_id")
     assert joined.count() > 0
     assert joined.where(F.col("st_completion_year") != F.col("completion_year")).count() == 0
 
 
 def test_corrected_repair_labor_agrees_between_reports(sf):
     cfg = ReportConfig(corrected=True)
-    r3 = reports.repair_report(sf, cfg).select("job_id", F.col("r_labor_hours").alias("a"))
-    r4 = reports.combined_report(sf, cfg).select("job_id", F.col("r_labor_hours").alias("b"))
-    j = r3.join(r4, "job_id")
+    repair = reports.repair_report(sf, cfg).select("job_id", F.col("r_labor_hours").alias("a"))
+    combined = reports.combined_report(sf, cfg).select("job_id", F.col("r_labor_hours").alias("b"))
+    j = repair.join(combined, "job_id")
     assert j.count() > 0
     assert j.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
 
