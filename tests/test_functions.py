@@ -85,6 +85,7 @@ def _areas(spark, doc):
 
 
 def test_areas_from_array_object_and_bad_documents(spark):
+    # Documents made up for the test, including a deliberately truncated one.
     arr = json.dumps({"areaDetails": [{"area_type": "crack"}, {"area_type": "ccj"}]})
     obj = '{"areaDetails": {"b": {"area_type": "seal"}, "a": {"area_type": "patch"}}}'
     assert [json.loads(x)["area_type"] for x in _areas(spark, arr)] == ["crack", "ccj"]
@@ -108,6 +109,7 @@ def test_variant_text_kinds(spark):
 
 
 def test_invalid_document_flag(spark):
+    # Made-up texts: valid JSON of several shapes, one broken array, and a null.
     df = spark.createDataFrame([("{}",), ('{"a": [1, 2}',), (None,), ("[]",), ("12",)], "f string")
     got = [r[0] for r in df.select(J.is_invalid_document("f")).collect()]
     assert got == [False, True, False, False, False]

@@ -57,6 +57,7 @@ def test_minutes_to_tenths_matches_rounding(spark, values):
 
 
 # ---- specification documents ---------------------------------------------------------
+# Documents, values and area shapes below are generated for the test, not real records.
 
 import json
 
@@ -145,7 +146,7 @@ def documents(draw):
     text = json.dumps(doc)
     cut = draw(st.integers(0, 12))
     if cut == 1:
-        text = text[: max(1, len(text) // 2)]  # a truncated, unreadable document
+        text = text[: max(1, len(text) // 2)]  # made up for the test: a truncated document
     return text if cut != 2 else None
 
 

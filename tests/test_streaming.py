@@ -29,6 +29,7 @@ def write_punches(spark, rows, path):
 
 
 def test_stream_restarts_without_loss_or_double_count(spark, tmp_path):
+    # Punches made up for the test.
     first = [punch(1, 101, "2023-05-01 08:00", "2023-05-01 12:00", "2023-05-01 12:00"),
              punch(2, 102, "2023-05-02 08:00", "2023-05-02 09:00", "2023-05-02 09:00")]
     # Recorded weeks after the work, plus an exact repeat and a deleted punch.
