@@ -199,11 +199,12 @@ def report_export(spark, path):
     the header line read back from the file and the number of data rows."""
     t = _t(spark, path)
     out = _run_dir(spark, "export")
+    m = base.shared_measures(t, CFG.as_of)
     made = {
         "work_order_report": reports.work_order_report(t, CFG),
-        "surface_report": reports.surface_report(t, CFG),
-        "repair_report": reports.repair_report(t, CFG),
-        "combined_report": reports.combined_report(t, CFG),
+        "surface_report": reports.surface_report(t, CFG, measures=m),
+        "repair_report": reports.repair_report(t, CFG, measures=m),
+        "combined_report": reports.combined_report(t, CFG, measures=m),
         "margin_worksheet": reports.margin_worksheet(t, CFG, leading_blank=True),
         "service_list": reports.service_list(t),
     }
