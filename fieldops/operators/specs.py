@@ -143,11 +143,15 @@ def _estimates(specs: DataFrame, keys: list[str]) -> DataFrame:
                  .alias("est_material")))
 
 
-def estimated_material(t: Tables) -> DataFrame:
+def estimated_material(t: Tables, work_orders: DataFrame | None = None) -> DataFrame:
     """Estimated material per (work order, spec service) over all live versions:
-    work_order_id, service_id, est_material."""
-    return _estimates(live_specs(t).select("work_order_id", "service_id", "fields"),
-                      ["work_order_id", "service_id"])
+    work_order_id, service_id, est_material.
+
+    With ``work_orders`` (a frame with work_order_id) only their specs are parsed."""
+    specs = live_specs(t).select("work_order_id", "service_id", "fields")
+    if work_orders is not None:
+        specs = specs.join(work_orders.select("work_order_id"), "work_order_id", "left_semi")
+    return _estimates(specs, ["work_order_id", "service_id"])
 
 
 def estimated_material_newest(t: Tables) -> DataFrame:

@@ -69,7 +69,7 @@ def job_material_progress(t: Tables) -> DataFrame:
     repair, each work order once: job_id, category_group, est_material,
     act_material, pct_complete.  Repair counts only active tasks' placements."""
     wo = _grouped(scoped_work_orders(t), ("surface", "repair"))
-    est = estimated_material(t)
+    est = estimated_material(t, wo)
     act = completed_material_variants(t).select(
         "work_order_id",
         F.when(F.col("n_live_all") > 0, F.col("act_live_all")).alias("act_all"),
@@ -108,7 +108,7 @@ def percent_complete(t: Tables) -> DataFrame:
     act = completed_material_variants(t).select(
         "work_order_id", F.when(F.col("n_live_all") > 0, F.col("act_live_all"))
         .alias("act_material"))
-    return (wo.join(estimated_material(t), ["work_order_id", "service_id"], "left")
+    return (wo.join(estimated_material(t, wo), ["work_order_id", "service_id"], "left")
             .join(act, "work_order_id", "left")
             .select("work_order_id", "est_material", "act_material",
                     percent_text("act_material", "est_material").alias("pct_complete")))
