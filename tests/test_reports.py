@@ -13,7 +13,7 @@ from compare import compare_frames
 from fieldops import config
 from fieldops.config import ReportConfig
 from fieldops.operators import completion, counts, labor
-from fieldops.plans import job_groups, layouts, reports, rollups
+from fieldops.plans import base, job_groups, layouts, reports, rollups
 from fieldops.sources.tables import load_tables
 
 AS_OF = config.DEFAULT_AS_OF
@@ -196,3 +196,37 @@ def test_csv_export_keeps_printed_headers(spark, sf, tmp_path):
     assert header.count("Blank") == 4
     back = spark.read.option("header", True).csv(out)
     assert back.count() == df.count()
+
+
+def test_repair_area_paths_agree(sf):
+    direct = rollups.job_repair_area(sf)
+    shared = rollups.repair_area_from_measures(
+        base.work_order_measures(sf, AS_OF, any_service=True))
+    assert direct.count() > 0
+    assert direct.exceptAll(shared).count() == 0 and shared.exceptAll(direct).count() == 0
+
+
+def test_deployments_paths_agree(sf):
+    from fieldops.operators import equipment
+    standalone = {(r["job_id"], r["category_group"]): r["deployments"]
+                  for r in equipment.job_equipment(sf).collect()}
+    surface = {r["job_id"]: r["equipment"]
+               for r in rollups.surface_rollup(sf, ReportConfig()).collect()}
+    repair = {r["job_id"]: r["equipment"]
+              for r in rollups.repair_rollup(sf, ReportConfig(), style="repair").collect()}
+    for (job_id, group), n in standalone.items():
+        assert (surface if group == "surface" else repair)[job_id] == n
+    assert all(v is None for k, v in surface.items() if (k, "surface") not in standalone)
+
+
+def test_fanned_base_rows_and_ranks(sf):
+    rows = base.work_order_base(sf, AS_OF, group="surface")
+    per_wo = base.work_order_measures(sf, AS_OF).where(F.col("category") == 1)
+    expected = per_wo.select(F.sum(F.greatest("n_specs_all", F.lit(1)))).first()[0]
+    assert rows.count() == expected
+    ranks = rows.select("job_id", "work_order_id", "rank").distinct()
+    check = ranks.groupBy("job_id").agg(F.count(F.lit(1)).alias("n"), F.min("rank").alias("lo"),
+                                        F.max("rank").alias("hi"),
+                                        F.count_distinct("rank").alias("d"))
+    assert check.where((F.col("lo") != 1) | (F.col("hi") != F.col("n"))
+                       | (F.col("d") != F.col("n"))).count() == 0
