@@ -36,3 +36,15 @@ def test_scans_prune_columns(spark, data_root):
     assert schema, plan
     cols = {c.split(":")[0] for c in schema.group(1).split(",")}
     assert cols == {"task_id", "in", "out", "deleted_at"}
+
+
+def test_measures_scan_each_child_table_once(spark, data_root):
+    from collections import Counter
+
+    from fieldops.plans.base import work_order_measures
+    from fieldops.sources.tables import load_tables
+    t = load_tables(spark, os.path.join(data_root, "sf0.001"))
+    plan = plan_text(work_order_measures(t, any_service=True))
+    scans = Counter(re.findall(r"FileScan parquet .*?/(\w+)\.parquet\]", plan))
+    for table in ("tasks", "task_material", "timeclock", "work_order_services_json"):
+        assert scans[table] == 1, (table, scans)
