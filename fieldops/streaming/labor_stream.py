@@ -12,13 +12,15 @@ Each micro-batch writes the new totals of the work orders it touched into
 ``<out>/updates/batch_id=<n>``, overwriting that partition if the batch is
 replayed after a failure, so a restart neither loses nor double-counts rows.
 ``current_labor_hours`` reads the table keyed by work order: for each work
-order the total from its latest batch.
+order the total from its latest batch.  ``compact_labor_hours`` writes a
+snapshot of that table, so later reads skip every batch before it.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,10 +80,53 @@ def run_labor_hours_stream(spark: SparkSession, punches_dir: str, t: Tables, out
     return writer.start()
 
 
-def current_labor_hours(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The maintained table keyed by work order: job_id, work_order_id, labor_hours."""
+def _last_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    """The batch id of the newest committed snapshot, or None without one."""
+    try:
+        row = (spark.read.parquet(os.path.join(out_dir, "snapshot_commits"))
+               .agg(F.max("upto")).first())
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return None if row is None else row[0]
+
+
+def _latest_tenths(spark: SparkSession, out_dir: str) -> DataFrame:
+    """work_order_id, job_id, tenths, batch_id: each work order's newest total.
+
+    Reads the newest committed snapshot and only the update batches after it
+    (partition pruning on batch_id), so the cost does not grow with the stream's age.
+    """
     upd = spark.read.parquet(os.path.join(out_dir, "updates"))
+    snap = _last_snapshot(spark, out_dir)
+    if snap is not None:
+        base = (spark.read.parquet(os.path.join(out_dir, "snapshots", f"upto={snap}"))
+                .withColumn("batch_id", F.lit(snap)))
+        upd = upd.where(F.col("batch_id") > snap).unionByName(base)
     latest = (upd.groupBy("work_order_id")
-              .agg(F.max_by(F.struct("job_id", "tenths"), F.col("batch_id")).alias("v")))
-    return latest.select(F.col("v.job_id").alias("job_id"), "work_order_id",
-                         (F.col("v.tenths") / 10.0).alias("labor_hours"))
+              .agg(F.max_by(F.struct("job_id", "tenths", "batch_id"), F.col("batch_id"))
+                   .alias("v")))
+    return latest.select("work_order_id", F.col("v.job_id").alias("job_id"),
+                         F.col("v.tenths").alias("tenths"), F.col("v.batch_id").alias("batch_id"))
+
+
+def current_labor_hours(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The maintained table keyed by work order: job_id, work_order_id, labor_hours."""
+    return _latest_tenths(spark, out_dir).select(
+        "job_id", "work_order_id", (F.col("tenths") / 10.0).alias("labor_hours"))
+
+
+def compact_labor_hours(spark: SparkSession, out_dir: str) -> int | None:
+    """Write the current table as a snapshot up to the newest batch and commit it;
+    returns that batch id (None before the first batch).  Safe to rerun: a snapshot
+    folder is rewritten whole before its commit row is appended."""
+    latest = _latest_tenths(spark, out_dir)
+    upto = latest.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    (latest.select("work_order_id", "job_id", "tenths").write.mode("overwrite")
+     .parquet(os.path.join(out_dir, "snapshots", f"upto={upto}")))
+    (spark.createDataFrame([(int(upto),)], "upto long")
+     .write.mode("append").parquet(os.path.join(out_dir, "snapshot_commits")))
+    return upto

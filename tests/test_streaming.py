@@ -9,7 +9,8 @@ from builders import job, tables, ts
 from fieldops.operators import labor
 from fieldops.sources.schemas import SCHEMAS
 from fieldops.streaming import measures_table
-from fieldops.streaming.labor_stream import current_labor_hours, run_labor_hours_stream
+from fieldops.streaming.labor_stream import (compact_labor_hours, current_labor_hours,
+                                             run_labor_hours_stream)
 
 WOS = [dict(id=11, job_id=1, service_id=9, work_order_status_id=2),
        dict(id=12, job_id=1, service_id=7, work_order_status_id=2)]
@@ -41,6 +42,10 @@ def test_stream_restarts_without_loss_or_double_count(spark, tmp_path):
     incoming, out, ckpt = (str(tmp_path / n) for n in ("incoming", "out", "ckpt"))
     write_punches(spark, first, os.path.join(incoming, "a"))
     run_labor_hours_stream(spark, os.path.join(incoming, "*"), t, out, ckpt).awaitTermination()
+    assert {r["work_order_id"]: r["labor_hours"]
+            for r in current_labor_hours(spark, out).collect()} == {11: 4.0, 12: 1.0}
+    # Compaction between runs changes nothing that readers see.
+    assert compact_labor_hours(spark, out) is not None
     assert {r["work_order_id"]: r["labor_hours"]
             for r in current_labor_hours(spark, out).collect()} == {11: 4.0, 12: 1.0}
     # Restart: the late file arrives; the first file must not be counted again.
