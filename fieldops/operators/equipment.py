@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldops import config
-from fieldops.functions.columns import category_group, in_set, is_active_task
+from fieldops.functions.columns import category_group, is_active_task
 from fieldops.operators.scope import scoped_work_orders, services
 from fieldops.sources.tables import Tables
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldops.sources.schemas import SCHEMAS, TABLE_NAMES
-from fieldops.sources.tables import SchemaMismatch, Tables, conform, load_tables, source_load
+from fieldops.sources.tables import SchemaMismatch, conform, load_tables, source_load
 
 
 def test_every_table_loads_with_declared_types(spark, data_root):

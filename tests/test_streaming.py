@@ -2,9 +2,6 @@
 
 import os
 
-import pytest
-from pyspark.sql import functions as F
-
 from builders import job, tables, ts
 from fieldops.operators import labor
 from fieldops.sources.schemas import SCHEMAS
