@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fieldops import config
 from fieldops.config import ReportConfig
 from fieldops.functions.columns import in_set, percent_text
-from fieldops.operators.completion import category_completion_year
+from fieldops.operators.completion import category_completion_year, completion_aggs
 from fieldops.operators.header import project_header
 from fieldops.operators.scope import eligible_jobs, jobs_with_field_work, scoped_work_orders
 from fieldops.plans import layouts
@@ -94,10 +94,16 @@ def combined_report(t: Tables, cfg: ReportConfig = ReportConfig(),
 
 
 def margin_worksheet(t: Tables, cfg: ReportConfig = ReportConfig(),
-                     leading_blank: bool = False) -> DataFrame:
+                     leading_blank: bool = False,
+                     measures: DataFrame | None = None) -> DataFrame:
     """Header and surface completion year (dates compared as dates) of eligible jobs
-    with live surface or repair work; the money columns are left blank for entry."""
-    year = category_completion_year(t, config.SURFACE, cfg.as_of, compare="date")
+    with live surface or repair work; the money columns are left blank for entry.
+    With ``measures`` (the shared per-work-order table) the year is read from it."""
+    if measures is None:
+        year = category_completion_year(t, config.SURFACE, cfg.as_of, compare="date")
+    else:
+        year = (measures.where(in_set("category", config.SURFACE)).groupBy("job_id")
+                .agg(completion_aggs("date").alias("completion_year")))
     jobs = eligible_jobs(t).join(jobs_with_field_work(t), "job_id", "left_semi")
     out = (project_header(t, jobs).join(year, "job_id", "left")
            .withColumn("completion_year", F.coalesce("completion_year", F.lit(""))))
@@ -221,7 +227,7 @@ def report_bundle(t: Tables, cfg: ReportConfig, out_dir: str) -> dict[str, DataF
     results = {
         "surface_report": surface_report(t, cfg, measures=m),
         "repair_report": repair_report(t, cfg, measures=m),
-        "margin_worksheet": margin_worksheet(t, cfg),
+        "margin_worksheet": margin_worksheet(t, cfg, measures=m),
         "service_list": service_list(t),
     }
     spark = t.spark
