@@ -164,3 +164,46 @@ def test_spec_measures_match_rules(spark, rows):
         for h, w in zip(have[1:], want[1:]):
             assert (h is None and w is None) or math.isclose(h, w, rel_tol=1e-12, abs_tol=1e-9), \
                 (doc, svc, have, want)
+
+
+def label_by_hand(doc):
+    try:
+        d = json.loads(doc)
+    except (TypeError, ValueError):
+        d = None
+    sc = d.get("serviceConditions") if isinstance(d, dict) else None
+
+    def part(key):
+        v = sc.get(key) if isinstance(sc, dict) else None
+        if v is None or isinstance(v, (dict, list)):
+            return "TBD"
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        return v if isinstance(v, str) else json.dumps(v)
+    return f"{part('completion_season')} - {part('completion_year')}"
+
+
+season = st.one_of(st.sampled_from(["Spring", " fall ", "SUMMER", "", "Winter  "]),
+                   st.integers(0, 3000), st.none(), st.booleans(), st.just({"x": 1}),
+                   st.just([2024]))
+conditions = st.one_of(
+    st.fixed_dictionaries({}, optional={"completion_season": season, "completion_year": season}),
+    st.none(), st.just("soon"), st.just([]))
+
+
+@st.composite
+def condition_documents(draw):
+    doc = {"serviceConditions": draw(conditions)} if draw(st.integers(0, 5)) else {"areaDetails": []}
+    text = json.dumps(doc)
+    cut = draw(st.integers(0, 10))
+    if cut == 1:
+        text = text[: max(1, len(text) - 3)]  # made up for the test: a truncated document
+    return None if cut == 2 else text
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(condition_documents(), min_size=30, max_size=120))
+def test_completion_labels_match_rules(spark, docs):
+    df = spark.createDataFrame([(d,) for d in docs], "fields string")
+    got = [r[0] for r in df.select(specs.tcd_text("fields")).collect()]
+    assert got == [label_by_hand(d) for d in docs]
