@@ -207,3 +207,37 @@ def test_completion_labels_match_rules(spark, docs):
     df = spark.createDataFrame([(d,) for d in docs], "fields string")
     got = [r[0] for r in df.select(specs.tcd_text("fields")).collect()]
     assert got == [label_by_hand(d) for d in docs]
+
+
+def area_rows_by_hand(spec_id, doc):
+    try:
+        d = json.loads(doc)
+    except (TypeError, ValueError):
+        return []
+    ad = d.get("areaDetails") if isinstance(d, dict) else None
+    areas = ad if isinstance(ad, list) else list(ad.values()) if isinstance(ad, dict) else []
+    return [(spec_id, i, *[text_of(a, k) for k in KEYS]) for i, a in enumerate(areas)]
+
+
+int_value = st.one_of(
+    st.sampled_from(["", " 12 ", "1,200", "n/a", "Crack ", "ccj"]), st.integers(-50, 5000),
+    st.none(), st.booleans(), st.just({"x": 1}), st.just([1]))
+int_area = st.one_of(st.fixed_dictionaries({}, optional={k: int_value for k in KEYS}),
+                     st.integers(0, 9), st.just("text"))
+int_details = st.one_of(st.lists(int_area, max_size=4),
+                        st.dictionaries(st.sampled_from(["z", "b", "a", "m2"]), int_area,
+                                        max_size=4))
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(int_details, min_size=20, max_size=60))
+def test_spec_areas_follow_document_order(spark, detail_list):
+    from builders import tables
+    docs = [json.dumps({"areaDetails": d}) for d in detail_list]
+    t = tables(spark, work_order_services_json=[
+        dict(id=i, work_order_id=100 + i, service_id=9, fields=doc) for i, doc in enumerate(docs)])
+    got = sorted(tuple(r) for r in specs.spec_areas(t).select(
+        "spec_id", "area_index", "sq_ft_total", "app_rate", "new_app_rate", "est_box_count",
+        "area_type", "length").collect())
+    want = sorted(row for i, doc in enumerate(docs) for row in area_rows_by_hand(i, doc))
+    assert got == want
