@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -20,51 +21,64 @@ END_ID = 1  # closes every document
 CLASSES = 32
 # A piece is cut when its class would pad more than this share of it.
 MAX_PADDING = 1 / 32
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+
+
+def _byte_letters() -> dict[int, int]:
+    """The letter by which a byte-level vocabulary writes each byte: itself if it is visible."""
+    seen = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in seen]
+    return {b: b for b in seen} | {b: 256 + i for i, b in enumerate(hidden)}
+
+
+_LETTERS = _byte_letters()
+_known_words: dict[str, dict[bytes, bytes]] = {}  # by tokenizer file; outlives a task
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that never joins text across white space.
+    """Ids of whole texts from a lower-casing tokenizer that never joins text across white space.
 
-    Each distinct word is tokenized once and kept, up to a bound on the number of words.
+    Each distinct word is tokenized once and kept, up to a bound on the number of words.  Plain
+    lower-case words go to the tokenizer's model at once; all others through its whole chain.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._encode = Tokenizer.from_file(path).encode_batch_fast
-        self._known: dict[bytes, bytes] = {}
+        tokenizer = Tokenizer.from_file(path)
+        self._whole, self._merge = tokenizer.encode, tokenizer.model.tokenize
+        self._known = _known_words.setdefault(path, {})
+
+    def _ids(self, word: bytes) -> bytes:
+        text = word.decode()
+        if text.isalpha() and text.islower() and is_normalized("NFC", text) and text.lower() == text:
+            ids = [t.id for t in self._merge(text if word.isascii() else word.decode("latin-1").translate(_LETTERS))]
+        else:
+            ids = self._whole(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
-        known = self._known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-            words = self._all
-        new = [w for w in words if w not in known]
-        # A comma or stop after a letter is a token of its own, and ASCII case is folded.
-        core = {w: _core(w) for w in new}
-        missing = list({c for c, _ in core.values()}.union(*({m} for _, m in core.values() if m)) - known.keys())
-        for w, e in zip(missing, self._encode([w.decode() for w in missing], add_special_tokens=False)):
-            known[w] = np.array(e.ids, "<u4").tobytes()
-        for w, (c, mark) in core.items():
-            known[w] = known[c] + (known[mark] if mark else b"")
+        known, ids = self._known, self._ids
+        for word in words:
+            core = word.lower() if word.isascii() else word
+            # A comma or stop after a letter is a token of its own.
+            mark = core[-1:] if core[-1:] in (b",", b".") and core[-2:-1].isalpha() else b""
+            if mark:
+                core = core[:-1]
+                if mark not in known:
+                    known[mark] = ids(mark)
+            if core not in known:
+                known[core] = ids(core)
+            if mark or core != word:
+                known[word] = known[core] + known[mark] if mark else known[core]
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
+        if len(self._known) > CACHED_WORDS:
+            self._known.clear()
         split = [(t or "").encode().split() for t in texts]
-        self._all = set().union(*split)
-        if new := self._all - self._known.keys():
-            self._learn(new)
-        known = self._known
+        self._learn(set().union(*split) - self._known.keys())
+        known = self._known.__getitem__
         end = np.array([END_ID], "<u4").tobytes()
-        return [np.frombuffer(b"".join([known[w] for w in words]) + end, "<u4") for words in split]
-
-
-def _core(word: bytes) -> tuple[bytes, bytes]:
-    if word.isascii():
-        word = word.lower()
-        if word[-1:] in b",." and word[-2:-1].isalpha():
-            return word[:-1], word[-1:]
-    return word, b""
+        return [np.frombuffer(b"".join(map(known, words)) + end, "<u4") for words in split]
 
 
 def cut(length: int) -> list[int]:
