@@ -13,7 +13,7 @@ from fieldops.session import materialize
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the compression classifier accepts."""
-    labels = read_table(spark, sf_dir, "labels")
+    labels = read_table(spark, sf_dir, "labels").filter(~held_out())
     model = quality.fit_quality(docs.filter(~held_out()), labels)
     scored = quality.score_quality(boxed(docs), model, keep=("row", "text"))
     return unboxed(scored.filter(F.col("score") >= GOOD), docs)

@@ -57,7 +57,7 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; the labels of a quarter are held out from learning."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    model = quality.fit_quality(docs.filter(~held_out()), read_table(spark, folder, "labels"))
+    model = quality.fit_quality(docs.filter(~held_out()), read_table(spark, folder, "labels").filter(~held_out()))
     return quality.score_quality(docs.withColumn("held_out", held_out()), model, keep=("doc_id", "held_out")).withColumn(
         "predicted", (F.col("score") >= GOOD).cast("int"))
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fieldops.llm.texts import map_texts
 
-# Bounds of the labelled sample that is brought to Spark's driver for fitting: documents of each
-# label, and characters of each document.  Scoring reads every text whole.
+# Bounds of the labelled sample that is brought to Spark's driver for fitting: labels of each
+# kind, and characters of each document.  Scoring reads every text whole.
 SAMPLE_DOCS = 3000
 SAMPLE_CHARS = 8192
 
@@ -21,6 +21,8 @@ DICTIONARY_BYTES = 65536
 # own beginning, explain each piece.
 PIECE_BYTES = 2048
 LEVEL = 3
+# A short text says little, so its difference is averaged with this many bytes of a usual text.
+USUAL_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,7 @@ class QualityModel:
     """Dictionaries of texts labelled 0 and 1, and the logistic curve over the difference."""
 
     dictionaries: tuple[bytes, bytes] | None
+    usual: float = 0.0
     slope: float = 0.0
     offset: float = 0.0
 
@@ -35,7 +38,7 @@ class QualityModel:
         """A function from a text to its score, the probability of label 1."""
         if self.dictionaries is None:
             return lambda text: _logistic(self.offset)
-        difference = _measure(self.dictionaries)
+        difference = _measure(self.dictionaries, self.usual)
         return lambda text: _logistic(self.slope * difference(text) + self.offset)
 
 
@@ -47,7 +50,7 @@ def _pieces(data: bytes) -> list[bytes]:
     return [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
 
 
-def _measure(dictionaries: tuple[bytes, bytes]):
+def _measure(dictionaries: tuple[bytes, bytes], usual: float):
     """(size with the dictionary of label 0 - size with that of label 1) / bytes of the text."""
     low, high = (zstandard.ZstdCompressor(
         level=LEVEL, dict_data=zstandard.ZstdCompressionDict(d), write_content_size=False,
@@ -55,7 +58,8 @@ def _measure(dictionaries: tuple[bytes, bytes]):
 
     def difference(text: str | None) -> float:
         data = (text or "").encode()
-        return sum(len(low(p)) - len(high(p)) for p in _pieces(data)) / max(1, len(data))
+        saved = sum(len(low(p)) - len(high(p)) for p in _pieces(data))
+        return (saved + usual * USUAL_BYTES) / (len(data) + USUAL_BYTES)
     return difference
 
 
@@ -69,54 +73,61 @@ def _dictionary(texts: list[str]) -> bytes | None:
         return None
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the most likely logistic curve, with a slight pull to zero slope."""
+def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the most likely logistic curve, with a slight pull to zero."""
     scale = max(float(np.std(x)), 1e-9)
     a = np.column_stack([x / scale, np.ones_like(x)])
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        step = np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + 1e-3 * np.eye(2),
-                               a.T @ (y - p) - 1e-3 * w)
+        step = np.linalg.solve((a * (weight * p * (1 - p))[:, None]).T @ a + 1e-3 * np.eye(2),
+                               a.T @ (weight * (y - p)) - 1e-3 * w)
         w += np.clip(step, -2, 2)
     return float(w[0] / scale), float(w[1])
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[str, int]]:
-    """At most SAMPLE_DOCS texts of each label, picked by a hash of the text, in a fixed order."""
-    known = docs.filter("text <> ''").join(
-        labels.filter("quality in (0, 1)").select("doc_id", "quality").distinct(), "doc_id")
-    out = []
-    for label in (0, 1):
-        rows = known.filter(F.col("quality") == label).select(
-            F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("text").alias("h"))
-        out += [(r.text, label) for r in rows.orderBy("h", "text").limit(SAMPLE_DOCS).collect()]
-    return out
+    """At most SAMPLE_DOCS texts of each label, picked by a hash of their id, in a fixed order.
+
+    The labels are sampled before they meet the texts, so only chosen texts are moved.
+    """
+    order = F.xxhash64("doc_id")
+    known = labels.filter("doc_id is not null").select("doc_id", "quality").distinct()
+    picked = [known.filter(F.col("quality") == label).orderBy(order, "doc_id").limit(SAMPLE_DOCS)
+              for label in (0, 1)]
+    rows = docs.filter("text <> ''").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(
+        F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "quality", order.alias("h")).collect()
+    return [(r.text, r.quality) for r in sorted(rows, key=lambda r: (r.h, r.text))]
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on a bounded sample of the labelled documents.
 
-    Three texts of four build the two dictionaries; the rest calibrate the score.  Without
-    enough text of both labels, every score is the share of label 1 (one half if no labels).
+    Three texts of four build the two dictionaries; the rest calibrate the score, weighted as
+    common as each label is.  Without enough text of both labels, every score is the share of
+    label 1 (one half if there are no labels).
     """
+    counts = {r.quality: r["count"] for r in labels.filter("quality in (0, 1)").groupBy("quality").count().collect()}
+    n = [counts.get(y, 0) + 1 for y in (0, 1)]
     sample = labelled_sample(docs, labels)
-    share = (sum(y for _, y in sample) + 1) / (len(sample) + 2)
-    flat = QualityModel(None, 0.0, float(np.log(share / (1 - share))))
-    parts = {y: [t for t, label in sample if label == y] for y in (0, 1)}
-    built = [_dictionary([t for i, t in enumerate(parts[y]) if i % 4]) for y in (0, 1)]
+    parts = [[t for t, label in sample if label == y] for y in (0, 1)]
+    built = [_dictionary([t for i, t in enumerate(part) if i % 4]) for part in parts]
     if None in built:
-        return flat
-    difference = _measure(tuple(built))
-    rest = [(difference(t), y) for y in (0, 1) for t in parts[y][::4]]
-    slope, offset = _fit_logistic(np.array([d for d, _ in rest]), np.array([y for _, y in rest]))
-    return QualityModel(tuple(built), slope, offset)
+        return QualityModel(None, offset=float(np.log(n[1] / n[0])))
+    rest = [part[::4] for part in parts]
+    plain = _measure(tuple(built), 0.0)
+    usual = float(np.average([np.median([plain(t) for t in part]) for part in rest], weights=n))
+    difference = _measure(tuple(built), usual)
+    slope, offset = _fit_logistic(
+        np.array([difference(t) for part in rest for t in part]), np.repeat([0, 1], [len(part) for part in rest]),
+        np.repeat([n[y] / len(rest[y]) / sum(n) * len(rest[0] + rest[1]) for y in (0, 1)], [len(r) for r in rest]))
+    return QualityModel(tuple(built), usual, slope, offset)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns and ``score`` (0 to 1, higher for better text) of every row.
 
-    Whole texts are scored; null and empty texts get the score of a difference of zero.
+    Whole texts are scored; null and empty texts get the score of a usual text.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
