@@ -40,21 +40,29 @@ class WaveletMatrix:
 
 
 def suffix_array(seq: np.ndarray) -> np.ndarray:
-    """Suffixes in order; zeros are separators, each smaller than the next and than all words."""
+    """Suffixes in order; zeros are separators, each smaller than the next and than all words.
+
+    Every round doubles the length by which suffixes are sorted; only ties are sorted again.  A
+    suffix's rank is the first place of its group of ties.
+    """
     n = len(seq)
     cuts = seq == 0
-    rank = np.where(cuts, np.cumsum(cuts), seq.astype(np.int64) + int(cuts.sum()))
-    step = 1
-    while True:
-        after = np.zeros(n, np.int64)
-        after[:-step or None] = rank[step:]
-        key = rank * (int(rank.max()) + 1) + after
-        order = np.argsort(key, kind="stable")
-        new = np.cumsum(np.concatenate([[1], key[order][1:] != key[order][:-1]]))
-        rank[order] = new
+    key = np.where(cuts, np.cumsum(cuts), seq.astype(np.int64) + int(cuts.sum()))
+    live = np.arange(n)
+    order, rank, slot, step = np.empty(n, np.int64), np.empty(n, np.int64), live, 1
+    while len(live):
+        by_key = np.argsort(key, kind="stable")
+        live, key = live[by_key], key[by_key]
+        order[slot] = live
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        sizes = np.diff(first, append=len(live))
+        rank[live] = np.repeat(slot[first], sizes)
+        tied = np.repeat(sizes > 1, sizes)
+        live, slot = live[tied], slot[tied]
+        after = live + step
+        key = rank[live] * (n + 1) + np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
         step *= 2
-        if new[-1] == n or step >= n:
-            return order
+    return order
 
 
 class FMIndex:

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.llm import (decontaminate, language, packing, perplexity, personal_data, quality, simhash, warc,
-                          wordpiece)
+from fieldops.llm import (decontaminate, language, packing, perplexity, personal_data, quality, repeated_text, simhash,
+                          warc, wordpiece)
 from fieldops.llm.texts import held_out, read_table
 
 # A document of at least this score counts as good text.
@@ -73,6 +73,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that repeat 200 bytes from elsewhere, and a digest of the rest."""
+    found = repeated_text.remove_repeated_text(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Greedy word-piece counts of every document."""
     return wordpiece.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
