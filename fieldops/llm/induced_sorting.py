@@ -110,7 +110,7 @@ def sort_suffixes(text: np.ndarray, limit: int = QUEUED_IN_MEMORY) -> np.ndarray
     is_seed[text == 0] = False
     order = order[is_seed[order]]
     random = np.random.default_rng(0)
-    offset = np.arange(n) - np.repeat(np.append(0, seeds), np.diff(seeds, prepend=0, append=n))
+    offset = np.arange(n, dtype=np.int32) - np.repeat(np.append(np.int32(0), seeds), np.diff(seeds, prepend=0, append=n))
     codes = random.integers(0, 1 << 63, (int(offset.max()) + 2, 256), np.uint64)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(codes[offset, text])])
     following = np.append(seeds[1:], n - 1)
@@ -130,14 +130,15 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np
     the other places are compared, eight symbols at a time.
     """
     n = len(text)
+    places = np.arange(n, dtype=np.int32)
     previous = np.full(n, n - 1, np.int32)
     previous[order[1:]] = order[:-1]
-    left = np.where(text == 0, np.arange(n), n)
-    left = np.minimum.accumulate(left[::-1])[::-1] - np.arange(n)  # symbols up to the next zero
+    left = np.where(text == 0, places, np.int32(n))
+    left = np.minimum.accumulate(left[::-1])[::-1] - places  # symbols up to the next zero
     before, other = np.roll(text, 1), text[previous - 1]
-    fresh = np.flatnonzero((before != other) | (before == 0) | (np.arange(n) == 0) | (previous == 0))
+    fresh = np.flatnonzero((before != other) | (before == 0) | (places == 0) | (previous == 0)).astype(np.int32)
     eights = np.lib.stride_tricks.sliding_window_view(np.concatenate([text, np.zeros(8, np.uint8)]), 8)
-    length = np.zeros(len(fresh), np.int64)
+    length = np.zeros(len(fresh), np.int32)
     most = np.minimum(left[fresh], left[previous[fresh]])
     live = np.arange(len(fresh))
     while len(live := live[length[live] < most[live]]):
@@ -148,4 +149,4 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np
         length[live] += same
         live = live[same == 8]
     length = np.minimum(length, most)
-    return previous, np.repeat(length + fresh, np.diff(fresh, append=n)) - np.arange(n)
+    return previous, np.repeat(length + fresh, np.diff(fresh, append=n)) - places
