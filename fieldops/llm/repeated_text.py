@@ -54,7 +54,8 @@ def _candidates(docs: DataFrame) -> DataFrame:
     one, which tells that it is repeated; the rest add nothing and have null.
     """
     each = _anchors(docs)
-    shared = each.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Written, so that Spark can split the join below at an anchor that very many documents have.
+    shared = materialize(each.groupBy("anchor").count().filter("count > 1").select("anchor"), "shared")
     lists = each.join(shared, "anchor").groupBy("k1").agg(F.collect_list(F.struct("place", "anchor")).alias("own"))
     rows = _keyed(docs).drop("doc_id").join(lists, "k1").select(
         "k1", "k2", "text", F.col("own.place").alias("places"), F.col("own.anchor").alias("anchors"))
