@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Service categories (services.service_categories_id).
 SURFACE = frozenset({1})
@@ -61,8 +61,9 @@ class ReportConfig:
     that all reports of a bundle agree.  ``corrected`` switches the one-line
     reports from the printed (as-written) arithmetic to the corrected one:
     each work order counted once, each task counted once, dates compared as
-    dates.  ``categories`` and ``services`` optionally restrict the work orders
-    a report reads (``None`` means all).
+    dates, and no hours punched by crew test accounts (``exclude_test_users`` drops those
+    from a printed report too).  ``categories`` and ``services`` optionally restrict the work
+    orders a report reads (``None`` means all).
     """
 
     as_of: _dt.datetime = DEFAULT_AS_OF
@@ -71,4 +72,3 @@ class ReportConfig:
     categories: frozenset[int] | None = None
     services: frozenset[int] | None = None
     exclude_test_users: bool = False
-    name_words: tuple[str, ...] = field(default=EXCLUDED_NAME_WORDS)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -208,20 +209,21 @@ def report_export(spark, path):
         "margin_worksheet": reports.margin_worksheet(t, CFG, leading_blank=True),
         "service_list": reports.service_list(t),
     }
-    parts = []
+    headers, counts = [], []
     for name, df in made.items():
         target = os.path.join(out, name)
         reports.export_csv(df, layouts.LAYOUTS[name], target)
-        lines = spark.read.text(target)
         header_line = ",".join(h if "," not in h else f'"{h}"' for _, h in layouts.LAYOUTS[name])
-        parts.append(lines.groupBy().agg(
-            F.count(F.when(F.col("value") != header_line, 1)).alias("rows"),
+        headers.append(spark.read.text(target).groupBy().agg(
             F.count(F.when(F.col("value") == header_line, 1)).alias("header_lines"))
             .select(F.lit(name).alias("report"), F.lit(header_line).alias("header"),
-                    F.lit(len(layouts.LAYOUTS[name])).alias("columns"), "header_lines", "rows"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
+                    F.lit(len(layouts.LAYOUTS[name])).alias("columns"), "header_lines"))
+        # Rows as a CSV reader sees them: a name may hold a line break.
+        counts.append(spark.read.csv(target, header=True, multiLine=True, escape='"')
+                      .groupBy().agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(name).alias("report"), "rows"))
+    result, rows = reduce(DataFrame.unionByName, headers), reduce(DataFrame.unionByName, counts)
+    result = result.join(rows, "report")
     return result
 
 

@@ -23,30 +23,46 @@ _TOP_SCHEMA = T.StructType([T.StructField("areaDetails", T.StringType(), True)])
 
 
 def valid_document(fields) -> Column:
-    """The document text if it parses as JSON, else null."""
+    """The document text if it is one well-formed JSON value, else null."""
     f = col(fields)
-    return F.when(F.try_parse_json(f).isNotNull(), f)
+    return F.when(parse_document(f).isNotNull(), f)
 
 
 def is_invalid_document(fields) -> Column:
     """True for non-null text that is not one well-formed JSON value."""
     f = col(fields)
-    return f.isNotNull() & F.try_parse_json(f).isNull()
+    return f.isNotNull() & parse_document(f).isNull()
 
 
 def parse_document(fields) -> Column:
     """The document parsed once into a VARIANT; null when it is missing or not one
-    well-formed JSON value.  Project it once and read every field from it."""
-    return F.try_parse_json(col(fields))
+    well-formed JSON value.  Project it once and read every field from it.
+
+    Spark's parser stops after the first value and ignores what follows.  So the text is
+    parsed as the first element of an array that ends in a hash of the text: only if the
+    hash is found in second place did the text hold one value and nothing else."""
+    f = col(fields)
+    mark = F.xxhash64(f)
+    both = F.try_parse_json(F.concat(F.lit("["), f, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "long") == mark,
+                  F.try_variant_get(both, "$[0]", "variant"))
 
 
-def variant_text(doc, path: str) -> Column:
+def variant_text(doc, path: str, fields=None) -> Column:
     """Scalar at ``path`` of a parsed document as text: a string unquoted, a number or
-    boolean as its JSON text; null when missing, JSON null, an object or an array."""
+    boolean as its JSON text; null when missing, JSON null, an object or an array.
+
+    A VARIANT drops a number's trailing zeros (2024.0).  With ``fields``, the document's
+    text, a number with a fraction is read from there instead."""
     d = col(doc)
     nested = (F.try_variant_get(d, path, "map<string,variant>").isNotNull()
               | F.try_variant_get(d, path, "array<variant>").isNotNull())
-    return F.when(~nested, F.try_variant_get(d, path, "string"))
+    text = F.try_variant_get(d, path, "string")
+    if fields is not None:
+        kind = F.schema_of_variant(F.try_variant_get(d, path, "variant"))
+        text = F.when(kind.startswith("DECIMAL") | kind.startswith("DOUBLE"),
+                      F.get_json_object(col(fields), path)).otherwise(text)
+    return F.when(~nested, text)
 
 
 def area_variants(doc) -> Column:
@@ -66,8 +82,7 @@ def area_texts(fields) -> Column:
     """The raw JSON text of each area: array elements, or object member values in
     document order; null when the document is invalid or has neither shape."""
     doc = valid_document(fields)
-    v = F.try_parse_json(doc)
-    kind = _kind(v, "$.areaDetails")
+    kind = _kind(parse_document(fields), "$.areaDetails")
     details = F.from_json(doc, _TOP_SCHEMA)["areaDetails"]
     as_array = F.from_json(details, T.ArrayType(T.StringType()))
     as_object = F.map_values(F.from_json(details, T.MapType(T.StringType(), T.StringType())))

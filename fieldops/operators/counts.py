@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldops import config
 from fieldops.functions.columns import is_active_task
-from fieldops.operators.scope import scoped_work_orders
+from fieldops.operators.scope import catalogued_work_orders, of_staged_jobs, scoped_work_orders
 from fieldops.sources.tables import Tables
 
 
@@ -31,16 +31,16 @@ def work_order_count(t: Tables, categories: Iterable[int] = config.SURFACE,
     ``rule``: 'all' counts every one; 'with_active_task' only those with an
     active task; 'largest_per_service' counts per service and keeps the largest.
     """
-    wo = scoped_work_orders(t, categories).select("work_order_id", "job_id", "service_id")
+    wo = catalogued_work_orders(t, categories).select("work_order_id", "job_id", "service_id")
     if rule == "all":
-        return wo.groupBy("job_id").agg(F.count(F.lit(1)).alias("wo_count"))
+        return of_staged_jobs(t, wo.groupBy("job_id").agg(F.count(F.lit(1)).alias("wo_count")))
     if rule == "with_active_task":
         active = t.tasks.where(is_active_task("task_status_id")).select("work_order_id")
-        return (wo.join(active, "work_order_id", "left_semi")
-                .groupBy("job_id").agg(F.count(F.lit(1)).alias("wo_count")))
+        return of_staged_jobs(t, wo.join(active, "work_order_id", "left_semi")
+                              .groupBy("job_id").agg(F.count(F.lit(1)).alias("wo_count")))
     if rule == "largest_per_service":
-        return (wo.groupBy("job_id", "service_id").agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("job_id").agg(F.max("n").alias("wo_count")))
+        return of_staged_jobs(t, wo.groupBy("job_id", "service_id").agg(F.count(F.lit(1)).alias("n"))
+                              .groupBy("job_id").agg(F.max("n").alias("wo_count")))
     raise ValueError(f"unknown rule {rule!r}")
 
 

@@ -24,13 +24,17 @@ def punch_minutes(t: Tables) -> DataFrame:
             .withColumn("hours", minutes_to_tenths("minutes") / 10.0))
 
 
-def tenths_per_task(t: Tables, exclude_test_users: bool = False) -> DataFrame:
+def tenths_per_task(t: Tables, exclude_test_users: bool = False,
+                    tasks: DataFrame | None = None) -> DataFrame:
     """Live punches summed per task in tenths of an hour: task_id, tenths.
 
     Pre-aggregating by task before any join keeps the shuffle at task grain,
-    however many punches a single user or kiosk account records.
+    however many punches a single user or kiosk account records.  With ``tasks`` (a frame
+    with task_id) only their punches are summed.
     """
     p = t.timeclock.where(F.col("deleted_at").isNull())
+    if tasks is not None:
+        p = p.join(tasks.select("task_id"), "task_id", "left_semi")
     if exclude_test_users:
         test_users = (t.users.where(is_test_user("first_name"))
                       .select(F.col("id").alias("user_id")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fieldops import config
 from fieldops.functions.columns import nulls_first_key
 from fieldops.operators.dates import work_dates
-from fieldops.operators.scope import scoped_work_orders
+from fieldops.operators.scope import catalogued_work_orders, of_staged_jobs, scoped_work_orders
 from fieldops.operators.specs import tcd_text
 from fieldops.session import materialize
 from fieldops.sources.tables import Tables
@@ -94,7 +94,7 @@ def names_in_priority_order(wo: DataFrame) -> DataFrame:
 def service_names(t: Tables, categories: Iterable[int] = config.SURFACE) -> DataFrame:
     """Comma-separated service abbreviations of a job's in-scope work orders in
     ``categories``, in priority order: job_id, names."""
-    return names_in_priority_order(scoped_work_orders(t, categories))
+    return of_staged_jobs(t, names_in_priority_order(catalogued_work_orders(t, categories)))
 
 
 def smallest_ids(rows: DataFrame, n: int, key: str = "job_id",
@@ -112,20 +112,31 @@ def smallest_ids(rows: DataFrame, n: int, key: str = "job_id",
                              for i in range(n)])
 
 
+# Ids are joined into text by blocks of this many consecutive ids before a job's blocks meet.
+_ID_BLOCK = 10_000
+
+
+def id_lists(rows: DataFrame) -> DataFrame:
+    """All work order ids of each job, ascending, joined by ', ': job_id, id_list."""
+    block = F.floor(F.col("work_order_id") / _ID_BLOCK)
+    blocks = rows.groupBy("job_id", block.alias("block")).agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list("work_order_id")),
+                                 lambda x: x.cast("string")), ", ").alias("ids"))
+    return blocks.groupBy("job_id").agg(F.array_join(F.transform(
+        F.sort_array(F.collect_list(F.struct("block", "ids"))), lambda b: b["ids"]), ", ").alias("id_list"))
+
+
 def work_order_ids(t: Tables, categories: Iterable[int] = config.SURFACE,
                    slots: int = 3) -> DataFrame:
     """In-scope work order ids of each job as text: id_1..id_4 (the ``slots``
     smallest, later slots null) and id_list (all, ascending, joined by ', ')."""
     if slots not in (3, 4):
         raise ValueError("slots must be 3 or 4")
-    wo = scoped_work_orders(t, categories).select("job_id", "work_order_id").distinct()
-    slot_cols = smallest_ids(wo, slots)
+    wo = catalogued_work_orders(t, categories).select("job_id", "work_order_id")
+    slot_cols = of_staged_jobs(t, smallest_ids(wo, slots))
     for i in range(slots + 1, 5):
         slot_cols = slot_cols.withColumn(f"id_{i}", F.lit(None).cast("string"))
-    lists = (wo.groupBy("job_id")
-             .agg(F.array_join(F.transform(F.sort_array(F.collect_list("work_order_id")),
-                                           lambda x: x.cast("string")), ", ").alias("id_list")))
-    return slot_cols.join(lists, "job_id").select(
+    return slot_cols.join(id_lists(wo), "job_id").select(
         "job_id", "id_1", "id_2", "id_3", "id_4", "id_list")
 
 
@@ -148,8 +159,8 @@ def lead_work_order(t: Tables, categories: Iterable[int] = config.SURFACE,
                     as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Status, target completion and work dates of each job's lead work order:
     job_id, lead_work_order_id, status_name, tcd, last_text, next_text."""
-    wo = scoped_work_orders(t, categories)
-    lead = lead_per_job(wo)
+    wo = catalogued_work_orders(t, categories)
+    lead = of_staged_jobs(t, lead_per_job(wo))
     attrs = wo.select(F.col("work_order_id").alias("lead_work_order_id"), "work_order_status_id")
     statuses = t.small("work_order_statuses").select(
         F.col("id").alias("work_order_status_id"), F.col("name").alias("status_name"))

@@ -72,6 +72,19 @@ def scoped_work_orders(t: Tables, categories: Iterable[int] | None = None,
                      "order_by_category", "order_by_service")
 
 
+def catalogued_work_orders(t: Tables, categories: Iterable[int] | None = None) -> DataFrame:
+    """Live work orders with a catalogued service, whatever their job.
+
+    Per-job results reduce these first and then keep the jobs in scope (``of_staged_jobs``), so
+    that the work orders of one very large job are never all sent to one task."""
+    return scoped_work_orders(t, categories, stage_check=False, live_job_only=False)
+
+
+def of_staged_jobs(t: Tables, per_job: DataFrame) -> DataFrame:
+    """The rows of ``per_job`` whose job is live and has a stage other than the lost one."""
+    return per_job.join(staged_jobs(t), "job_id", "left_semi")
+
+
 def in_scope_work_orders(t: Tables) -> DataFrame:
     """Work orders that count in the reports: work_order_id, job_id, service_id, category."""
     return scoped_work_orders(t).select("work_order_id", "job_id", "service_id", "category")

@@ -112,7 +112,7 @@ def _spec_measures(specs: DataFrame) -> DataFrame:
     docs = specs.select(*cols, parse_document("fields").alias("_doc"))
     texts = docs.select(
         *cols,
-        tcd_from_document(F.col("_doc")).alias("tcd"),
+        tcd_from_document("_doc", "fields").alias("tcd"),
         F.transform(area_variants(F.col("_doc")), _area_values).alias("_texts"))
     nums = texts.select(*cols, "tcd", F.transform("_texts", _area_numbers).alias("_n"))
     a = F.col("_n")
@@ -214,17 +214,17 @@ def specified_area(t: Tables) -> DataFrame:
     return spec_row_measures(t).select("spec_id", "work_order_id", "sq_ft")
 
 
-def tcd_from_document(doc) -> Column:
+def tcd_from_document(doc, fields) -> Column:
     """Target completion label 'season - year' of a parsed document, TBD for a missing part."""
-    season = variant_text(doc, "$.serviceConditions.completion_season")
-    year = variant_text(doc, "$.serviceConditions.completion_year")
+    season = variant_text(doc, "$.serviceConditions.completion_season", fields)
+    year = variant_text(doc, "$.serviceConditions.completion_year", fields)
     return F.concat(F.coalesce(season, F.lit(config.TBD)), F.lit(" - "),
                     F.coalesce(year, F.lit(config.TBD)))
 
 
 def tcd_text(fields) -> Column:
     """Target completion label 'season - year' of document text, TBD for a missing part."""
-    return tcd_from_document(parse_document(fields))
+    return tcd_from_document(parse_document(fields), fields)
 
 
 def target_completion(t: Tables) -> DataFrame:

@@ -50,11 +50,14 @@ def subcontractor_row_counts(t: Tables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_sub")))
 
 
-def subcontractor_stats(t: Tables) -> DataFrame:
+def subcontractor_stats(t: Tables, work_orders: DataFrame | None = None) -> DataFrame:
     """Everything the detail report reads from subcontractor rows, in one aggregation:
     work_order_id, sub_cost, sub_revenue (live rows, junk as 0), sub_tcd (newest live
-    row's label, null without a live row) and n_sub (rows, deleted included)."""
+    row's label, null without a live row) and n_sub (rows, deleted included).
+    With ``work_orders`` (a frame with work_order_id) only their rows are read."""
     s = t.work_order_subcontractors
+    if work_orders is not None:
+        s = s.join(work_orders.select("work_order_id"), "work_order_id", "left_semi")
     live = F.col("deleted_at").isNull()
     key = F.struct(F.col("tcd_year").isNotNull(), F.col("tcd_year"),
                    F.col("tcd_qtr").isNotNull(), F.col("tcd_qtr"), F.col("id"))

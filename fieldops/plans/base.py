@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops import config
+from fieldops.config import ReportConfig
 from fieldops.functions.columns import date_text, in_set, is_active_task, round_half_away
 from fieldops.operators.labor import tenths_per_task
 from fieldops.operators.scope import scoped_work_orders, services
@@ -87,7 +88,8 @@ def spec_stats(t: Tables, work_orders: DataFrame | None = None) -> DataFrame:
                     "tcd_newest_any"))
 
 
-def task_facts(t: Tables, work_orders: DataFrame) -> DataFrame:
+def task_facts(t: Tables, work_orders: DataFrame, exclude_test_users: bool = False,
+               few: bool = False) -> DataFrame:
     """One row per task of ``work_orders`` with everything measured below the task.
 
     Tasks are left-joined to their raw material rows once (one scan of each, one
@@ -97,7 +99,8 @@ def task_facts(t: Tables, work_orders: DataFrame) -> DataFrame:
     quantity.  Punches are summed per task, in integer tenths of an hour, before
     they are joined.
 
-    ``work_orders`` needs work_order_id and material_id (the service's material).
+    ``work_orders`` needs work_order_id and material_id (the service's material).  With ``few``
+    (they are a small part of all), other work orders' punches are dropped before they are summed.
     """
     tasks = (t.tasks.select(F.col("id").alias("task_id"), "work_order_id", "task_status_id",
                             "material_complete", "date")
@@ -121,7 +124,7 @@ def task_facts(t: Tables, work_orders: DataFrame) -> DataFrame:
                      F.count(F.when(gone & own, 1)).alias("own_deleted_n"),
                      F.collect_set(F.when(qualifies, F.col("fleet_id"))).alias("trucks"),
                      F.coalesce(F.max(qualifies), F.lit(False)).alias("has_truck_row")))
-    return (per_task.join(tenths_per_task(t), "task_id", "left")
+    return (per_task.join(tenths_per_task(t, exclude_test_users, tasks if few else None), "task_id", "left")
             .withColumn("active", is_active_task("task_status_id")))
 
 
@@ -174,7 +177,8 @@ def work_order_task_measures(facts: DataFrame, as_of: _dt.datetime) -> DataFrame
 def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
                         with_subcontractors: bool = False,
                         any_service: bool = False,
-                        jobs: DataFrame | None = None) -> DataFrame:
+                        jobs: DataFrame | None = None,
+                        exclude_test_users: bool = False) -> DataFrame:
     """Every in-scope work order with all its measures (nulls where none apply).
 
     With ``any_service`` live work orders of in-scope jobs whose service is not in
@@ -192,7 +196,8 @@ def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
                         .select("job_id", F.lit(True).alias("stage_known")))
     statuses = t.small("work_order_statuses").select(
         F.col("id").alias("work_order_status_id"), F.col("name").alias("status_name"))
-    measured = work_order_task_measures(task_facts(t, wo), as_of)
+    measured = work_order_task_measures(task_facts(
+        t, wo, exclude_test_users, few=jobs is not None), as_of)
     out = (wo.join(known_stage_jobs, "job_id", "left")
            .join(statuses, "work_order_status_id", "left")
            .join(measured, "work_order_id", "left")
@@ -207,16 +212,32 @@ def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
            .withColumn("n_specs_all", F.coalesce("n_specs_all", F.lit(0)))
            .withColumn("n_specs_live", F.coalesce("n_specs_live", F.lit(0))))
     if with_subcontractors:
-        out = (out.join(subcontractor_stats(t), "work_order_id", "left")
+        chosen = None if jobs is None else wo
+        out = (out.join(subcontractor_stats(t, chosen), "work_order_id", "left")
                .withColumn("n_sub", F.coalesce("n_sub", F.lit(0))))
     return out
 
 
-def shared_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+def chosen_work_orders(t: Tables, cfg: ReportConfig) -> Tables:
+    """The tables with only the work orders whose service and category the report asks for."""
+    if cfg.services is None and cfg.categories is None:
+        return t
+    svc = services(t)
+    if cfg.services is not None:
+        svc = svc.where(in_set("service_id", cfg.services))
+    if cfg.categories is not None:
+        svc = svc.where(in_set("category", cfg.categories))
+    kept = t.work_orders.join(svc.select("service_id"), "service_id", "left_semi")
+    return Tables(t.spark, lambda name: kept if name == "work_orders" else t[name])
+
+
+def shared_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
+                    exclude_test_users: bool = False) -> DataFrame:
     """``work_order_measures`` (with ``any_service``) computed once and written to the
     session's shared checkpoint folder, so the several roll-ups of a report read a
     written table instead of recomputing every measure from the source tables."""
-    return materialize(work_order_measures(t, as_of, any_service=True), "work_order_measures")
+    return materialize(work_order_measures(t, as_of, any_service=True, exclude_test_users=exclude_test_users),
+                       "work_order_measures")
 
 
 def work_order_base(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,

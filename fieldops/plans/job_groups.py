@@ -17,7 +17,7 @@ from fieldops.operators.counts import tasks_per_work_order
 from fieldops.operators.dates import work_dates
 from fieldops.operators.labor import labor_hours
 from fieldops.operators.material import completed_material_variants
-from fieldops.operators.scope import scoped_work_orders, services
+from fieldops.operators.scope import catalogued_work_orders, of_staged_jobs, scoped_work_orders, services
 from fieldops.operators.specs import estimated_material
 from fieldops.sources.tables import Tables
 
@@ -31,9 +31,9 @@ def _grouped(wo: DataFrame, groups=FIELD_GROUPS) -> DataFrame:
 
 def job_work_order_counts(t: Tables) -> DataFrame:
     """In-scope work orders per job and group: job_id, category_group, wo_count."""
-    wo = _grouped(scoped_work_orders(t), FIELD_GROUPS + ("subcontracted",))
-    return (wo.groupBy("job_id", "category_group")
-            .agg(F.count(F.lit(1)).alias("wo_count")))
+    wo = _grouped(catalogued_work_orders(t), FIELD_GROUPS + ("subcontracted",))
+    return of_staged_jobs(t, wo.groupBy("job_id", "category_group")
+                          .agg(F.count(F.lit(1)).alias("wo_count")))
 
 
 def job_category_labor(t: Tables) -> DataFrame:

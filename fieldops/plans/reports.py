@@ -21,9 +21,10 @@ from fieldops.operators.header import project_header
 from fieldops.operators.scope import eligible_jobs, jobs_with_field_work, scoped_work_orders
 from fieldops.plans import layouts
 from fieldops.operators.specs import spec_row_measures
-from fieldops.plans.base import shared_measures, work_order_measures
+from fieldops.plans.base import chosen_work_orders, shared_measures, work_order_measures
 from fieldops.plans.rollups import (TBD_LABEL, category_summary, repair_rollup,
                                     support_rollup, surface_rollup)
+from fieldops.session import materialize
 from fieldops.sources.tables import Tables
 
 
@@ -32,6 +33,14 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
                                  if c != "job_id"])
 
 
+def _without_test_users(cfg: ReportConfig) -> bool:
+    return cfg.corrected or cfg.exclude_test_users
+
+
+def _shared(t: Tables, cfg: ReportConfig) -> DataFrame:
+    return shared_measures(t, cfg.as_of, _without_test_users(cfg))
+
+
 def _blank(*names: str):
     return [F.lit("").alias(n) for n in names]
 
@@ -47,7 +56,8 @@ def surface_report(t: Tables, cfg: ReportConfig = ReportConfig(),
 
     ``measures`` is the shared per-work-order table (``shared_measures``); it is
     built and written here when not given."""
-    m = shared_measures(t, cfg.as_of) if measures is None else measures
+    t = chosen_work_orders(t, cfg)
+    m = _shared(t, cfg) if measures is None else measures
     st = _prefixed(surface_rollup(t, cfg, measures=m), "st_")
     ss = _prefixed(support_rollup(t, cfg, measures=m), "ss_")
     r = _prefixed(category_summary(t, config.REPAIR, cfg, measures=m), "r_").withColumnRenamed(
@@ -66,7 +76,8 @@ def surface_report(t: Tables, cfg: ReportConfig = ReportConfig(),
 def repair_report(t: Tables, cfg: ReportConfig = ReportConfig(),
                   measures: DataFrame | None = None) -> DataFrame:
     """One line per eligible job with repair work, with the surface names and year."""
-    m = shared_measures(t, cfg.as_of) if measures is None else measures
+    t = chosen_work_orders(t, cfg)
+    m = _shared(t, cfg) if measures is None else measures
     r = _prefixed(repair_rollup(t, cfg, style="repair", measures=m), "r_")
     s = _prefixed(category_summary(t, config.SURFACE, cfg, measures=m), "s_").withColumnRenamed(
         "s_names", "s_services")
@@ -80,7 +91,8 @@ def repair_report(t: Tables, cfg: ReportConfig = ReportConfig(),
 def combined_report(t: Tables, cfg: ReportConfig = ReportConfig(),
                     measures: DataFrame | None = None) -> DataFrame:
     """One line per eligible job with surface or repair work, all three categories."""
-    m = shared_measures(t, cfg.as_of) if measures is None else measures
+    t = chosen_work_orders(t, cfg)
+    m = _shared(t, cfg) if measures is None else measures
     st = _prefixed(surface_rollup(t, cfg, id_style="list", measures=m), "st_")
     ss = _prefixed(support_rollup(t, cfg, measures=m), "ss_").drop("ss_labor_cost")
     r = _prefixed(repair_rollup(t, cfg, style="combined", measures=m), "r_")
@@ -99,6 +111,7 @@ def margin_worksheet(t: Tables, cfg: ReportConfig = ReportConfig(),
     """Header and surface completion year (dates compared as dates) of eligible jobs
     with live surface or repair work; the money columns are left blank for entry.
     With ``measures`` (the shared per-work-order table) the year is read from it."""
+    t = chosen_work_orders(t, cfg)
     if measures is None:
         year = category_completion_year(t, config.SURFACE, cfg.as_of, compare="date")
     else:
@@ -158,12 +171,18 @@ def work_order_report(t: Tables, cfg: ReportConfig = ReportConfig(),
     label.  ``estimator_id=None`` picks the estimator with the most eligible
     jobs; 'all' reports every estimator (with an estimator_id column).
     """
+    t = chosen_work_orders(t, cfg)
     est = estimator_id if estimator_id is not None else cfg.estimator_id
     jobs = _estimator_jobs(t, est)
+    if est is None:
+        # Chosen once and written: every part of the report reads the same few jobs.
+        jobs = materialize(jobs, "report_jobs")
     header = project_header(t, jobs)
     if est == "all":
         header = header.join(jobs.select("job_id", "estimator_id"), "job_id")
-    m = work_order_measures(t, cfg.as_of, with_subcontractors=True, jobs=jobs)
+    m = work_order_measures(t, cfg.as_of, with_subcontractors=True,
+                            jobs=None if est == "all" else jobs,
+                            exclude_test_users=_without_test_users(cfg))
     if cfg.corrected:
         rows = m.select("*", F.col("sq_newest").alias("rep_area"),
                         F.when(F.col("category") == 4,
@@ -183,18 +202,20 @@ def work_order_report(t: Tables, cfg: ReportConfig = ReportConfig(),
                     F.concat(F.coalesce("tcd_qtr", F.lit(config.TBD)), F.lit(" - "),
                              F.coalesce("tcd_year", F.lit(config.TBD))))
                     .otherwise(F.coalesce("spec_tcd", F.lit(TBD_LABEL)))))
+    # Corrected, every specified value comes from the newest live specification.
+    which = "newest" if cfg.corrected else "all"
     finished = in_set("work_order_status_id", config.FINISHED_STATUSES)
     year = F.when(F.col("next_date").isNull() & finished & F.col("last_date").isNotNull(),
                   F.substring("last_date_text", -4, 4)).otherwise(F.lit(""))
     out = rows.select(
         "job_id", "work_order_id", "category", F.col("abbreviation").alias("service_name"),
         "status_name", "tcd", year.alias("completion_year"), "rep_area",
-        F.col("crack_all").alias("crack_ft"),
+        F.col(f"crack_{which}").alias("crack_ft"),
         F.when(F.col("service_id") == config.CCJ_SERVICE,
-               F.coalesce("ccj_all", F.lit(0.0))).alias("ccj_ft"),
-        F.col("total_all").alias("act_qty"), F.col("est_all").alias("est_material"),
+               F.coalesce(f"ccj_{which}", F.lit(0.0))).alias("ccj_ft"),
+        F.col("total_all").alias("act_qty"), F.col(f"est_{which}").alias("est_material"),
         F.col("act_live_all").alias("act_material"),
-        percent_text("act_live_all", "est_all").alias("pct_complete"),
+        percent_text("act_live_all", f"est_{which}").alias("pct_complete"),
         F.col("active_tasks").alias("task_count"), F.col("labor_all").alias("labor_hours"),
         "equipment", "sub_revenue", "sub_cost",
         F.coalesce("last_date_text", F.lit(config.NO_LAST_DATE)).alias("last_wo"),
@@ -208,12 +229,14 @@ def work_order_report(t: Tables, cfg: ReportConfig = ReportConfig(),
 
 def export_csv(df: DataFrame, layout, path: str) -> None:
     """Write a report as CSV under its printed headers (repeated and one-space
-    names kept, whitespace preserved)."""
+    names kept, whitespace preserved).  A quote inside a value is doubled, as CSV readers
+    expect."""
     headers = [h for _, h in layout]
     cols = [c for c, _ in layout]
     (df.select(*[F.col(c) for c in cols]).toDF(*headers)
      .write.mode("overwrite")
      .option("header", True)
+     .option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
@@ -223,7 +246,8 @@ def report_bundle(t: Tables, cfg: ReportConfig, out_dir: str) -> dict[str, DataF
     """Write the surface report, repair report, margin worksheet (without its
     leading blank column) and service list from one report time, each to its own
     folder under ``out_dir``; returns the four results read back."""
-    m = shared_measures(t, cfg.as_of)
+    t = chosen_work_orders(t, cfg)
+    m = _shared(t, cfg)
     results = {
         "surface_report": surface_report(t, cfg, measures=m),
         "repair_report": repair_report(t, cfg, measures=m),

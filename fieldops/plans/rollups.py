@@ -28,7 +28,7 @@ from fieldops.config import ReportConfig
 from fieldops.functions.columns import date_text, in_set, percent_text
 from fieldops.operators.completion import completion_aggs, completion_year_expr
 from fieldops.operators.dates import work_dates
-from fieldops.operators.ranking import names_in_priority_order, priority_key, smallest_ids
+from fieldops.operators.ranking import id_lists, names_in_priority_order, priority_key, smallest_ids
 from fieldops.operators.scope import scoped_work_orders
 from fieldops.operators.specs import crack_joint_length
 from fieldops.plans.base import work_order_measures
@@ -146,7 +146,7 @@ def surface_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), id_style: str
         (F.sum("tenths") / 10.0).alias("labor_hours"),
         F.sum("equipment").alias("equipment"))
     if id_style == "list":
-        ids = _id_list(m)
+        ids = id_lists(m)
     elif fixed:
         ids = smallest_ids(m, 3)
     else:
@@ -164,13 +164,6 @@ def surface_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), id_style: str
         F.col("lead_next").alias("next_wo"))
 
 
-def _id_list(m: DataFrame) -> DataFrame:
-    ids = m.select("job_id", "work_order_id").distinct()
-    return (ids.groupBy("job_id")
-            .agg(F.array_join(F.transform(F.sort_array(F.collect_list("work_order_id")),
-                                          lambda x: x.cast("string")), ", ").alias("id_list")))
-
-
 def support_rollup(t: Tables, cfg: ReportConfig = ReportConfig(),
                    measures: DataFrame | None = None) -> DataFrame:
     """Per job, support work (category 5): job_id, wo_count (work orders with an
@@ -278,7 +271,7 @@ def repair_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), style: str = "r
         F.sum("est_sum").alias("est_sum"), task_count.cast("long").alias("task_count"),
         (F.sum("tenths") / 10.0).alias("labor_hours"),
         F.sum("equipment").alias("equipment"))
-    ids = _id_list(m) if style == "combined" else smallest_ids(m.select("job_id", "work_order_id"), 4)
+    ids = id_lists(m) if style == "combined" else smallest_ids(m.select("job_id", "work_order_id"), 4)
     out = main.select("*", *_lead_columns(F.col("lead"))).join(ids, "job_id", "left")
     if combined:
         all_wo = work_order_measures(t, cfg.as_of, any_service=True) if measures is None \

@@ -71,6 +71,8 @@ class Tables(Mapping):
 
     def __init__(self, spark: SparkSession, reader):
         self.spark = spark
+        # A document that repeats a key is valid; by default Spark's parser refuses it.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         self._reader = reader
         self._cache: dict[str, DataFrame] = {}
 

@@ -1,19 +1,18 @@
 """Labor hours kept current while time punches arrive as a stream.
 
 Punch rows are read with Structured Streaming from a folder that receives
-Parquet files, joined per micro-batch with the static task and work-order
-scope (a snapshot written when the stream starts; restart the stream to take
-in new work orders), and summed per work order in Spark's checkpointed state
-store.  There
-is no watermark: a punch recorded weeks late is still added, and state is
-bounded by the number of work orders, not by time.
-
-Each micro-batch writes the new totals of the work orders it touched into
+Parquet files and summed per task in Spark's checkpointed state store.  Tasks
+and work orders are joined when the table is read, so a punch may arrive before
+its task, and hours follow a work order to another job.  There is no watermark:
+a punch recorded weeks late is still added, and state is bounded by the number
+of tasks, not by time.
+
+Each micro-batch writes the new totals of the tasks it touched into
 ``<out>/updates/batch_id=<n>``, overwriting that partition if the batch is
 replayed after a failure, so a restart neither loses nor double-counts rows.
-``current_labor_hours`` reads the table keyed by work order: for each work
-order the total from its latest batch.  ``compact_labor_hours`` writes a
-snapshot of that table, so later reads skip every batch before it.
+``current_labor_hours`` takes each task's total from its latest batch and adds
+them up by work order.  ``compact_labor_hours`` writes a snapshot of the task
+totals, so later reads skip every batch before it.
 """
 
 from __future__ import annotations
@@ -26,35 +25,28 @@ from pyspark.sql import functions as F
 
 from fieldops.functions.columns import minutes_to_tenths, punch_minutes
 from fieldops.operators.scope import scoped_work_orders
-from fieldops.session import materialize
 from fieldops.sources.schemas import SCHEMAS
 from fieldops.sources.tables import Tables
 
 
 def labor_scope(t: Tables) -> DataFrame:
-    """Static side of the stream: task_id, work_order_id, job_id of in-scope work
+    """Where a task's hours belong: task_id, work_order_id, job_id of in-scope work
     orders whose job has a listed stage."""
     scope = scoped_work_orders(t, require_known_stage=True).select("work_order_id", "job_id")
     return (t.tasks.select(F.col("id").alias("task_id"), "work_order_id")
             .join(scope, "work_order_id", "inner"))
 
 
-def streaming_labor_totals(spark: SparkSession, punches_dir: str, t: Tables) -> DataFrame:
-    """The streaming aggregate: work_order_id, job_id, tenths (running sum).
-
-    The static side (tasks of in-scope work orders) is written once to the shared
-    checkpoint folder when the stream starts, so micro-batches join against that
-    snapshot instead of recomputing it from the source tables every time."""
+def streaming_labor_totals(spark: SparkSession, punches_dir: str) -> DataFrame:
+    """The streaming aggregate: task_id, tenths (running sum)."""
     punches = (spark.readStream.schema(SCHEMAS["timeclock"]).parquet(punches_dir)
                .where(F.col("deleted_at").isNull())
                .select("task_id", minutes_to_tenths(punch_minutes(F.col("in"), F.col("out")))
                        .alias("tenths")))
-    return (punches.join(materialize(labor_scope(t)), "task_id", "inner")
-            .groupBy("work_order_id", "job_id")
-            .agg(F.sum("tenths").alias("tenths")))
+    return punches.groupBy("task_id").agg(F.sum("tenths").alias("tenths"))
 
 
-def run_labor_hours_stream(spark: SparkSession, punches_dir: str, t: Tables, out_dir: str,
+def run_labor_hours_stream(spark: SparkSession, punches_dir: str, out_dir: str,
                            checkpoint_dir: str, available_now: bool = True,
                            processing_time: str | None = None):
     """Start (or resume from ``checkpoint_dir``) the labor-hours stream.
@@ -65,11 +57,11 @@ def run_labor_hours_stream(spark: SparkSession, punches_dir: str, t: Tables, out
     updates = os.path.join(out_dir, "updates")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("work_order_id", "job_id", "tenths", F.lit(batch_id).alias("batch_id"))
+        (batch.select("task_id", "tenths", F.lit(batch_id).alias("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(updates))
 
-    writer = (streaming_labor_totals(spark, punches_dir, t).writeStream
+    writer = (streaming_labor_totals(spark, punches_dir).writeStream
               .outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(write_batch))
@@ -93,7 +85,7 @@ def _last_snapshot(spark: SparkSession, out_dir: str) -> int | None:
 
 
 def _latest_tenths(spark: SparkSession, out_dir: str) -> DataFrame:
-    """work_order_id, job_id, tenths, batch_id: each work order's newest total.
+    """task_id, tenths, batch_id: each task's newest total.
 
     Reads the newest committed snapshot and only the update batches after it
     (partition pruning on batch_id), so the cost does not grow with the stream's age.
@@ -104,17 +96,16 @@ def _latest_tenths(spark: SparkSession, out_dir: str) -> DataFrame:
         base = (spark.read.parquet(os.path.join(out_dir, "snapshots", f"upto={snap}"))
                 .withColumn("batch_id", F.lit(snap)))
         upd = upd.where(F.col("batch_id") > snap).unionByName(base)
-    latest = (upd.groupBy("work_order_id")
-              .agg(F.max_by(F.struct("job_id", "tenths", "batch_id"), F.col("batch_id"))
-                   .alias("v")))
-    return latest.select("work_order_id", F.col("v.job_id").alias("job_id"),
-                         F.col("v.tenths").alias("tenths"), F.col("v.batch_id").alias("batch_id"))
+    latest = upd.groupBy("task_id").agg(
+        F.max_by(F.struct("tenths", "batch_id"), F.col("batch_id")).alias("v"))
+    return latest.select("task_id", "v.tenths", "v.batch_id")
 
 
-def current_labor_hours(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The maintained table keyed by work order: job_id, work_order_id, labor_hours."""
-    return _latest_tenths(spark, out_dir).select(
-        "job_id", "work_order_id", (F.col("tenths") / 10.0).alias("labor_hours"))
+def current_labor_hours(t: Tables, out_dir: str) -> DataFrame:
+    """Hours per work order, as its tasks and job stand now: job_id, work_order_id, labor_hours."""
+    return (_latest_tenths(t.spark, out_dir).join(labor_scope(t), "task_id")
+            .groupBy("job_id", "work_order_id")
+            .agg((F.sum("tenths") / 10.0).alias("labor_hours")))
 
 
 def compact_labor_hours(spark: SparkSession, out_dir: str) -> int | None:
@@ -125,7 +116,7 @@ def compact_labor_hours(spark: SparkSession, out_dir: str) -> int | None:
     upto = latest.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
-    (latest.select("work_order_id", "job_id", "tenths").write.mode("overwrite")
+    (latest.select("task_id", "tenths").write.mode("overwrite")
      .parquet(os.path.join(out_dir, "snapshots", f"upto={upto}")))
     (spark.createDataFrame([(int(upto),)], "upto long")
      .write.mode("append").parquet(os.path.join(out_dir, "snapshot_commits")))

@@ -113,3 +113,30 @@ def test_invalid_document_flag(spark):
     df = spark.createDataFrame([("{}",), ('{"a": [1, 2}',), (None,), ("[]",), ("12",)], "f string")
     got = [r[0] for r in df.select(J.is_invalid_document("f")).collect()]
     assert got == [False, True, False, False, False]
+
+
+def test_document_is_one_whole_value(spark):
+    # Made-up texts, deliberately broken or odd.
+    cases = {'{"a":1} garbage': True, '{"a":1}{"b":2}': True, '{"a":1}}': True, '{"a":1},"x"]': True,
+             "1 2": True, "1,2": True, "": True, " ": True, '{"a":1,"a":2}': False, ' {"a":1} ': False,
+             '"x"': False, "null": False}
+    df = spark.createDataFrame(list(enumerate(cases)), "i int, f string")
+    _load_tables(spark)
+    got = [r[0] for r in df.orderBy("i").select(J.is_invalid_document("f")).collect()]
+    assert dict(zip(cases, got)) == cases
+
+
+def _load_tables(spark):
+    """Loading tables lets the parser accept repeated keys."""
+    from builders import tables
+    return tables(spark)
+
+
+def test_completion_year_keeps_its_digits(spark):
+    from fieldops.operators.specs import tcd_text
+    _load_tables(spark)
+    docs = ['{"serviceConditions": {"completion_season": "Fall", "completion_year": %s}}' % y
+            for y in ("2024", "2024.0", '"2024"', "null")]
+    df = spark.createDataFrame(list(enumerate(docs)), "i int, f string")
+    got = [r[0] for r in df.orderBy("i").select(tcd_text("f")).collect()]
+    assert got == ["Fall - 2024", "Fall - 2024.0", "Fall - 2024", "Fall - TBD"]

@@ -117,12 +117,80 @@ def test_detail_report_rows_multiply(small):
     assert len(rows) == 1 and rows[0]["sub_cost"] == 100.0
 
 
-def test_work_order_count_rules(small):
-    def run(rule):
-        return _by_job(counts.work_order_count(small, config.SUPPORT, rule), "wo_count")
-    assert run("all")[4] == 2
-    assert run("largest_per_service")[4] == 2
-    assert run("with_active_task")[4] == 2
+def test_work_order_count_rules(spark):
+    """Three surface work orders, two of one service; only one has a task that is not cancelled."""
+    t = tables(spark, jobs=[job(1)], work_orders=[
+        dict(id=11, job_id=1, service_id=9), dict(id=12, job_id=1, service_id=9),
+        dict(id=13, job_id=1, service_id=10)], tasks=[
+        dict(id=1, work_order_id=11, task_status_id=1), dict(id=2, work_order_id=12, task_status_id=8)])
+    got = {rule: _by_job(counts.work_order_count(t, config.SURFACE, rule), "wo_count")
+           for rule in ("all", "largest_per_service", "with_active_task")}
+    assert got == {"all": {1: 3}, "largest_per_service": {1: 2}, "with_active_task": {1: 1}}
+
+
+@pytest.fixture(scope="module")
+def two_specs(spark):
+    """One surface work order with an old and a new specification (100 and 200 units), 100 units
+    placed, one hour by a crew member and two by a test account; and a repair work order with
+    material placed on a live and a deleted row.  All values are made up for the tests."""
+    def areas(rate):
+        return '{"areaDetails": [{"area_sq_ft_total": "1000", "area_app_rate": "%s"}]}' % rate
+    crack = '{"areaDetails": [{"area_type": "crack", "area_length": "%s", "area_est_box_count": "10"}]}'
+    day = ts("2023-05-01")
+    return tables(
+        spark, jobs=[job(1, name='Lot "A", north\nside')],
+        users=[dict(id=1, first_name="Ann", last_name="Lee"), dict(id=8, first_name="Test", last_name="One")],
+        work_orders=[dict(id=11, job_id=1, service_id=10, work_order_status_id=2),
+                     dict(id=12, job_id=1, service_id=7, work_order_status_id=2)],
+        tasks=[dict(id=101, work_order_id=11, task_status_id=1, date=day, material_complete=day),
+               dict(id=102, work_order_id=12, task_status_id=1, date=day, material_complete=day)],
+        task_material=[dict(id=1, task_id=101, material_id=501, actual=100.0),
+                       dict(id=2, task_id=102, material_id=502, actual=4.0),
+                       dict(id=3, task_id=102, material_id=502, actual=3.0, deleted_at=day)],
+        timeclock=[{"id": 1, "task_id": 101, "user_id": 1, "in": ts("2023-05-01 08:00"), "out": ts("2023-05-01 09:00")},
+                   {"id": 2, "task_id": 101, "user_id": 8, "in": ts("2023-05-01 08:00"), "out": ts("2023-05-01 10:00")}],
+        work_order_services_json=[
+            dict(id=1, work_order_id=11, service_id=10, fields=areas(10), updated_at=ts("2023-01-01")),
+            dict(id=2, work_order_id=11, service_id=10, fields=areas(5), updated_at=ts("2023-02-01")),
+            dict(id=3, work_order_id=12, service_id=7, fields=crack % 30, updated_at=ts("2023-01-01")),
+            dict(id=4, work_order_id=12, service_id=17, fields=crack % 12, updated_at=ts("2022-02-01"))])
+
+
+def test_corrected_reports_agree(two_specs):
+    cfg = ReportConfig(corrected=True)
+    detail = {r["work_order_id"]: r for r in reports.work_order_report(two_specs, cfg, estimator_id=1).collect()}
+    line = reports.surface_report(two_specs, cfg).first()
+    assert detail[11]["est_material"] == 200.0 and detail[11]["pct_complete"] == "50%" == line["st_pct_complete"]
+    # The test account's two hours count in the printed report only.
+    assert detail[11]["labor_hours"] == line["st_labor_hours"] == 1.0
+    assert reports.surface_report(two_specs).first()["st_labor_hours"] == 6.0  # three hours, two specifications
+
+
+def test_repair_values_as_written(two_specs):
+    """The repair report takes placed material from deleted rows (3 of 10) and crack feet from the
+    newest specification.  The combined one takes live rows (4 of 10), counts the work order once per
+    specification, and adds the crack feet of every repair specification, also of other services."""
+    repair = rollups.repair_rollup(two_specs, ReportConfig(), style="repair").first()
+    combined = rollups.repair_rollup(two_specs, ReportConfig(), style="combined").first()
+    columns = ["wo_count", "pct_complete", "rep_area", "ccj", "act_qty", "task_count"]
+    assert [repair[c] for c in columns] == [1, "30%", 30.0, 0.0, 4.0, 1]
+    assert [combined[c] for c in columns] == [1, "40%", 42.0, 0.0, 8.0, 2]
+
+
+def test_report_filters(two_specs):
+    only = ReportConfig(services=frozenset({7}))
+    detail = reports.work_order_report(two_specs, only, estimator_id=1).collect()
+    assert {r["work_order_id"] for r in detail} == {12}
+    assert reports.surface_report(two_specs, only).first()["st_wo_count"] is None
+    assert reports.repair_report(two_specs, ReportConfig(categories=frozenset({1}))).count() == 0
+    assert reports.combined_report(two_specs, only).first()["r_wo_count"] is not None
+
+
+def test_export_reads_back_in_a_csv_reader(two_specs, tmp_path):
+    path = str(tmp_path / "out")
+    reports.export_csv(reports.surface_report(two_specs), layouts.LAYOUTS["surface_report"], path)
+    rows = [r for f in glob.glob(f"{path}/*.csv") for r in csv.reader(open(f, newline=""))]
+    assert len(rows) == 2 and 'Lot "A", north\nside' in rows[1] and len(rows[1]) == len(rows[0])
 
 
 EXPECTED_WIDTHS = {"work_order_report": 28, "surface_report": 51, "repair_report": 44,

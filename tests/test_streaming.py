@@ -38,23 +38,39 @@ def test_stream_restarts_without_loss_or_double_count(spark, tmp_path):
     t = tables(spark, jobs=[job(1)], work_orders=WOS, tasks=TASKS, timeclock=first + late)
     incoming, out, ckpt = (str(tmp_path / n) for n in ("incoming", "out", "ckpt"))
     write_punches(spark, first, os.path.join(incoming, "a"))
-    run_labor_hours_stream(spark, os.path.join(incoming, "*"), t, out, ckpt).awaitTermination()
+    run_labor_hours_stream(spark, os.path.join(incoming, "*"), out, ckpt).awaitTermination()
     assert {r["work_order_id"]: r["labor_hours"]
-            for r in current_labor_hours(spark, out).collect()} == {11: 4.0, 12: 1.0}
+            for r in current_labor_hours(t, out).collect()} == {11: 4.0, 12: 1.0}
     # Compaction between runs changes nothing that readers see.
     assert compact_labor_hours(spark, out) is not None
     assert {r["work_order_id"]: r["labor_hours"]
-            for r in current_labor_hours(spark, out).collect()} == {11: 4.0, 12: 1.0}
+            for r in current_labor_hours(t, out).collect()} == {11: 4.0, 12: 1.0}
     # Restart: the late file arrives; the first file must not be counted again.
     write_punches(spark, late, os.path.join(incoming, "b"))
-    run_labor_hours_stream(spark, os.path.join(incoming, "*"), t, out, ckpt).awaitTermination()
+    run_labor_hours_stream(spark, os.path.join(incoming, "*"), out, ckpt).awaitTermination()
     # A restart with nothing new changes nothing.
-    run_labor_hours_stream(spark, os.path.join(incoming, "*"), t, out, ckpt).awaitTermination()
-    got = {r["work_order_id"]: r["labor_hours"] for r in current_labor_hours(spark, out).collect()}
+    run_labor_hours_stream(spark, os.path.join(incoming, "*"), out, ckpt).awaitTermination()
+    got = {r["work_order_id"]: r["labor_hours"] for r in current_labor_hours(t, out).collect()}
     batch = {r["work_order_id"]: r["labor_hours"] for r in labor.labor_hours(t).collect()}
     assert got == batch == {11: 9.0, 12: 1.0}
 
 
+def test_stream_follows_new_tasks_and_moved_work_orders(spark, tmp_path):
+    # Punches made up for the test; the one for task 103 arrives before its task is known.
+    rows = [punch(1, 101, "2023-05-01 08:00", "2023-05-01 10:00", "2023-05-01 12:00"),
+            punch(2, 103, "2023-05-03 08:00", "2023-05-03 13:00", "2023-05-03 13:00")]
+    incoming, out, ckpt = (str(tmp_path / n) for n in ("incoming", "out", "ckpt"))
+    write_punches(spark, rows, os.path.join(incoming, "a"))
+    run_labor_hours_stream(spark, os.path.join(incoming, "*"), out, ckpt).awaitTermination()
+    before = tables(spark, jobs=[job(1), job(2)], work_orders=WOS, tasks=TASKS, timeclock=rows)
+    after = tables(spark, jobs=[job(1), job(2)], work_orders=[dict(WOS[0], job_id=2), WOS[1]],
+                   tasks=[*TASKS, dict(id=103, work_order_id=11, task_status_id=1)], timeclock=rows)
+    for t, want in ((before, [(1, 11, 2.0)]), (after, [(2, 11, 7.0)])):
+        assert [tuple(r) for r in current_labor_hours(t, out).collect()] == want
+        assert sorted(tuple(r) for r in labor.labor_hours(t).select(
+            "job_id", "work_order_id", "labor_hours").collect()) == want
+
+
 def test_measures_table_merges_in_place(spark, tmp_path):
     path = str(tmp_path / "measures")
     t1 = tables(spark, jobs=[job(1)], work_orders=WOS, tasks=TASKS,
