@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from fieldops.llm.texts import sliced
+from fieldops.llm.texts import map_batches, sliced
 
 CAPACITY = 2048
 END_ID = 1  # closes every document
@@ -21,7 +21,7 @@ END_ID = 1  # closes every document
 CLASSES = 32
 # A piece is cut when its class would pad more than this share of it.
 MAX_PADDING = 1 / 32
-CACHED_WORDS = 800_000
+CACHED_WORDS = 200_000
 
 
 def _byte_letters() -> dict[int, int]:
@@ -38,8 +38,9 @@ _known_words: dict[str, dict[bytes, bytes]] = {}  # by tokenizer file; outlives
 class WordTokenizer:
     """Ids of whole texts from a lower-casing tokenizer that never joins text across white space.
 
-    Each distinct word is tokenized once and kept, up to a bound on the number of words.  Plain
-    lower-case words go to the tokenizer's model at once; all others through its whole chain.
+    The first CACHED_WORDS distinct words, among them the frequent ones, are tokenized once and
+    kept; others are forgotten after each call.  Plain lower-case words go to the tokenizer's
+    model at once; all others through its whole chain.
     """
 
     def __init__(self, path: str):
@@ -72,13 +73,14 @@ class WordTokenizer:
                 known[word] = known[core] + known[mark] if mark else known[core]
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
         split = [(t or "").encode().split() for t in texts]
         self._learn(set().union(*split) - self._known.keys())
         known = self._known.__getitem__
         end = np.array([END_ID], "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(known, words)) + end, "<u4") for words in split]
+        ids = [np.frombuffer(b"".join(map(known, words)) + end, "<u4") for words in split]
+        for _ in range(len(self._known) - CACHED_WORDS):
+            self._known.popitem()  # the latest
+        return ids
 
 
 def cut(length: int) -> list[int]:
@@ -182,4 +184,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield rows(placed)
         yield rows(packer.finish())
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return map_batches(docs.select("doc_id", "text"), run, schema)

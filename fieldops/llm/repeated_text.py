@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fieldops.llm.anchors import WINDOW, segments
 from fieldops.llm.induced_sorting import common_prefixes, sort_suffixes
-from fieldops.llm.texts import map_texts, sliced
+from fieldops.llm.texts import map_batches, map_texts, sliced
 from fieldops.session import materialize
 
 SHARD_BYTES = 4 << 20  # text of an average shard; sorting takes some 50 times that
@@ -77,8 +77,8 @@ def _candidates(docs: DataFrame) -> DataFrame:
                             out[name].append(value)
                 kinds = [pa.int64()] * 4 + [pa.binary()] * 2
                 yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), kinds)], names=[*out])
-    return materialize(rows.mapInArrow(
-        run, "k1 long, k2 long, start long, anchor long, segment binary, body binary"), "segments")
+    return materialize(map_batches(
+        rows, run, "k1 long, k2 long, start long, anchor long, segment binary, body binary"), "segments")
 
 
 def repeated_windows(bodies: list[bytes], again: np.ndarray) -> list[list[int]]:
@@ -118,8 +118,8 @@ def _sorted_shards(found: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in some], pa.binary()),
                                               pa.array([r for _, r in some], pa.list_(pa.int64()))],
                                              names=["segment", "runs"])
-    return materialize(bodies.repartition(total // SHARD_BYTES + 1, "anchor").mapInArrow(
-        run, "segment binary, runs array<long>"), "repeats")
+    return materialize(map_batches(
+        bodies.repartition(total // SHARD_BYTES + 1, "anchor"), run, "segment binary, runs array<long>"), "repeats")
 
 
 def _removed(data: bytes, runs: list[int] | None) -> tuple[int, int, bytes]:

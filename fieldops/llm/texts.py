@@ -18,7 +18,20 @@ ARROW_TYPES = {
 }
 
 # A batch is cut so that one slice holds at most about this many bytes of text, or one text.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
+
+
+# Most bytes and rows that Spark hands to a Python worker at a time.  Texts are long, so its default
+# of ten thousand rows would hold a large part of an executor's memory on both sides.
+BATCH_CONF = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+              "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+
+
+def map_batches(rows: DataFrame, run: Callable, schema) -> DataFrame:
+    """``rows.mapInArrow`` in batches that suit whole texts."""
+    for name, value in BATCH_CONF.items():
+        rows.sparkSession.conf.set(name, value)
+    return rows.mapInArrow(run, schema)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,7 +80,7 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[list], dict]], field
                     + [pa.array(new[n], type=ARROW_TYPES[t]) for n, t in fields.items()],
                     names=[*keep, *fields])
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def boxed(docs: DataFrame, text: str = "text") -> DataFrame:
