@@ -21,7 +21,7 @@ END_ID = 1  # closes every document
 CLASSES = 32
 # A piece is cut when its class would pad more than this share of it.
 MAX_PADDING = 1 / 32
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
 
 
 def _byte_letters() -> dict[int, int]:
