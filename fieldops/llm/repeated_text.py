@@ -22,7 +22,7 @@ from fieldops.llm.induced_sorting import common_prefixes, sort_suffixes
 from fieldops.llm.texts import map_batches, map_texts, sliced
 from fieldops.session import materialize
 
-SHARD_BYTES = 4 << 20  # text of an average shard; sorting takes some 50 times that
+SHARD_BYTES = 2 << 20  # text of an average shard; sorting takes some 50 times that
 
 # A segment's place is its first byte times this, plus its number of windows.
 _PLACE = 256
