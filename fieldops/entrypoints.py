@@ -20,7 +20,7 @@ from fieldops import config
 from fieldops.config import ReportConfig
 from fieldops.operators import (completion, counts, dates, equipment, header, labor, material,
                                 ranking, scope, specs, subcontractors)
-from fieldops.plans import base, job_groups, layouts, reports, rollups
+from fieldops.plans import base, job_groups, layouts, performance, reports, rollups
 from fieldops.session import shared_dir
 from fieldops.sources.tables import Tables, load_tables, source_load as _source_load
 from fieldops.streaming import measures_table
@@ -46,6 +46,7 @@ def source_load(spark, path): return _source_load(_t(spark, path))
 # Work-order measures ---------------------------------------------------------
 
 def in_scope_work_orders(spark, path): return scope.in_scope_work_orders(_t(spark, path))
+def excluded_work_orders(spark, path): return scope.excluded_work_orders(_t(spark, path))
 def jobs_with_field_work(spark, path): return scope.jobs_with_field_work(_t(spark, path))
 def next_work_date(spark, path): return dates.next_work_date(_t(spark, path), AS_OF)
 def last_work_date(spark, path): return dates.last_work_date(_t(spark, path), AS_OF)
@@ -150,6 +151,12 @@ def surface_progress_as_written(spark, path):
                                                 "act_sum", "pct_complete")
 
 
+# Margins and production --------------------------------------------------------------
+
+def job_margin(spark, path): return performance.job_margin(_t(spark, path))
+def monthly_production(spark, path): return performance.monthly_production(_t(spark, path))
+
+
 # Roll-ups --------------------------------------------------------------------------
 
 def surface_rollup(spark, path): return rollups.surface_rollup(_t(spark, path), CFG)

@@ -24,7 +24,7 @@ def project_header(t: Tables, jobs: DataFrame | None = None) -> DataFrame:
     """One labelled header row per eligible job (or per row of ``jobs``, which must
     carry the job columns with id as job_id)."""
     j = eligible_jobs(t) if jobs is None else jobs
-    stages = t.small("project_stages").select(F.col("id").alias("project_stage_id"),
+    stages = t.project_stages.select(F.col("id").alias("project_stage_id"),
                                               F.col("display_name").alias("stage_name"))
     users = t.users.select("id", "first_name", "last_name")
     est = users.select(F.col("id").alias("estimator_id"),

@@ -63,6 +63,15 @@ def completed_material(t: Tables, rows: str = "live", active_only: bool = False)
             .select("work_order_id", F.col(f"act_{v}").alias("act_material")))
 
 
+def material_per_task(t: Tables) -> DataFrame:
+    """Live material rows summed per task: task_id, total (null actual as 0), total_set
+    (rows with actual set; null if none)."""
+    return (t.task_material.where(F.col("deleted_at").isNull())
+            .groupBy("task_id")
+            .agg(F.sum(F.coalesce(F.col("actual"), F.lit(0.0))).alias("total"),
+                 F.sum("actual").alias("total_set")))
+
+
 def material_per_work_order(t: Tables) -> DataFrame:
     """Live material rows summed per work order in the variants the reports use.
 
@@ -71,12 +80,8 @@ def material_per_work_order(t: Tables) -> DataFrame:
     total_active_set (active tasks, rows with actual set; null if none),
     has_active.
     """
-    per_task = (t.task_material.where(F.col("deleted_at").isNull())
-                .groupBy("task_id")
-                .agg(F.sum(F.coalesce(F.col("actual"), F.lit(0.0))).alias("total"),
-                     F.sum("actual").alias("total_set")))
     act = is_active_task("task_status_id")
-    return (per_task.join(_task_work_orders(t), "task_id", "inner")
+    return (material_per_task(t).join(_task_work_orders(t), "task_id", "inner")
             .groupBy("work_order_id")
             .agg(F.sum("total").alias("total_all"),
                  F.sum(F.when(act, F.col("total"))).alias("total_active"),
@@ -97,16 +102,20 @@ def total_material(t: Tables, active_only: bool = False) -> DataFrame:
             .select("job_id", "work_order_id", F.col("v").alias("total_material")))
 
 
+def locations_per_task(t: Tables) -> DataFrame:
+    """Measured square feet and gallons per task, the manager's override first, else the
+    measured value, else 0 (chosen per row): task_id, sq, gal."""
+    return (t.task_locations.where(F.col("deleted_at").isNull())
+            .groupBy("task_id")
+            .agg(F.sum(F.coalesce("pm_sq_ft", "sq_ft", F.lit(0.0))).alias("sq"),
+                 F.sum(F.coalesce("pm_gallons", "gallons", F.lit(0.0))).alias("gal")))
+
+
 def adjusted_location_totals(t: Tables) -> DataFrame:
-    """Measured square feet and gallons per in-scope work order, the manager's
-    override first, else the measured value, else 0 (chosen per row):
-    job_id, work_order_id, adj_sq_ft, adj_gallons."""
-    per_task = (t.task_locations.where(F.col("deleted_at").isNull())
-                .groupBy("task_id")
-                .agg(F.sum(F.coalesce("pm_sq_ft", "sq_ft", F.lit(0.0))).alias("sq"),
-                     F.sum(F.coalesce("pm_gallons", "gallons", F.lit(0.0))).alias("gal")))
+    """Measured square feet and gallons per in-scope work order (see
+    ``locations_per_task``): job_id, work_order_id, adj_sq_ft, adj_gallons."""
     scope = scoped_work_orders(t).select("work_order_id", "job_id")
-    return (per_task.join(_task_work_orders(t), "task_id", "inner")
+    return (locations_per_task(t).join(_task_work_orders(t), "task_id", "inner")
             .groupBy("work_order_id")
             .agg(F.sum("sq").alias("adj_sq_ft"), F.sum("gal").alias("adj_gallons"))
             .join(scope, "work_order_id", "inner")

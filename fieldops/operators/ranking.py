@@ -162,7 +162,7 @@ def lead_work_order(t: Tables, categories: Iterable[int] = config.SURFACE,
     wo = catalogued_work_orders(t, categories)
     lead = of_staged_jobs(t, lead_per_job(wo))
     attrs = wo.select(F.col("work_order_id").alias("lead_work_order_id"), "work_order_status_id")
-    statuses = t.small("work_order_statuses").select(
+    statuses = t.work_order_statuses.select(
         F.col("id").alias("work_order_status_id"), F.col("name").alias("status_name"))
     dates = work_dates(t, as_of).select(F.col("work_order_id").alias("lead_work_order_id"),
                                         "last_date_text", "next_date_text")

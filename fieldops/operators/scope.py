@@ -27,14 +27,27 @@ def staged_jobs(t: Tables, require_known_stage: bool = False) -> DataFrame:
                      & (F.col("project_stage_id") != config.EXCLUDED_STAGE))
     j = j.select(F.col("id").alias("job_id"), "project_stage_id")
     if require_known_stage:
-        stages = t.small("project_stages").select(F.col("id").alias("project_stage_id"))
+        stages = t.project_stages.select(F.col("id").alias("project_stage_id"))
         j = j.join(stages, "project_stage_id", "left_semi")
     return j.select("job_id")
 
 
+def jobs_with_stage(t: Tables) -> DataFrame:
+    """The jobs of ``staged_jobs`` with their region and whether their stage is catalogued
+    (labor counts only then): job_id, region_id, stage_known."""
+    stages = t.project_stages.select(F.col("id").alias("project_stage_id"),
+                                     F.lit(True).alias("listed"))
+    return (t.jobs.where(F.col("deleted_at").isNull()
+                         & (F.col("project_stage_id") != config.EXCLUDED_STAGE))
+            .select(F.col("id").alias("job_id"), "region_id", "project_stage_id")
+            .join(stages, "project_stage_id", "left")
+            .select("job_id", "region_id",
+                    F.coalesce("listed", F.lit(False)).alias("stage_known")))
+
+
 def services(t: Tables) -> DataFrame:
     """The fixed service catalogue, renamed for joining on ``service_id``."""
-    return t.small("services").select(
+    return t.services.select(
         F.col("id").alias("service_id"),
         F.col("service_categories_id").alias("category"),
         "abbreviation", "material_id", "order_by_category", "order_by_service")
@@ -90,6 +103,35 @@ def in_scope_work_orders(t: Tables) -> DataFrame:
     return scoped_work_orders(t).select("work_order_id", "job_id", "service_id", "category")
 
 
+def excluded_work_orders(t: Tables) -> DataFrame:
+    """Why the reports leave work orders out, one row per work order and reason:
+    work_order_id, job_id, reason.
+
+    Of the work order: 'deleted', 'no_service' and 'no_job' (unset or unknown).  Of its job:
+    'job_deleted', 'job_stage' and 'job_status' (unset or excluded), 'job_name' (missing or
+    with an excluded word).  Work orders that a report can show have no row.
+    """
+    def reasons(**when):
+        return F.array_compact(F.array(*[F.when(cond, name) for name, cond in when.items()]))
+
+    def unset_or(code, excluded):
+        return F.col(code).isNull() | (F.col(code) == excluded)
+
+    jobs = t.jobs.select(F.col("id").alias("job_id"), reasons(
+        job_deleted=F.col("deleted_at").isNotNull(),
+        job_stage=unset_or("project_stage_id", config.EXCLUDED_STAGE),
+        job_status=unset_or("project_status_id", config.EXCLUDED_STATUS),
+        job_name=excluded_name("name")).alias("job_reasons"))
+    known = services(t).select("service_id", F.lit(True).alias("service_known"))
+    rows = t.work_orders.join(known, "service_id", "left").join(jobs, "job_id", "left")
+    own = reasons(deleted=F.col("deleted_at").isNotNull(),
+                  no_service=F.col("service_known").isNull(),
+                  no_job=F.col("job_reasons").isNull())
+    no_reasons = F.array().cast("array<string>")
+    return rows.select(F.col("id").alias("work_order_id"), "job_id", F.explode(
+        F.concat(own, F.coalesce("job_reasons", no_reasons))).alias("reason"))
+
+
 def eligible_jobs(t: Tables, words: Iterable[str] = config.EXCLUDED_NAME_WORDS) -> DataFrame:
     """Jobs that may head a report row (all job columns, id renamed job_id)."""
     j = t.jobs.where(F.col("deleted_at").isNull()

@@ -190,11 +190,11 @@ def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
         # Restrict to the report's jobs first, so that tasks, punches, material rows and
         # documents of other jobs are dropped before they are aggregated or parsed.
         wo = wo.join(jobs.select("job_id"), "job_id", "left_semi")
-    stages = t.small("project_stages").select(F.col("id").alias("project_stage_id"))
+    stages = t.project_stages.select(F.col("id").alias("project_stage_id"))
     known_stage_jobs = (t.jobs.select(F.col("id").alias("job_id"), "project_stage_id")
                         .join(stages, "project_stage_id", "left_semi")
                         .select("job_id", F.lit(True).alias("stage_known")))
-    statuses = t.small("work_order_statuses").select(
+    statuses = t.work_order_statuses.select(
         F.col("id").alias("work_order_status_id"), F.col("name").alias("status_name"))
     measured = work_order_task_measures(task_facts(
         t, wo, exclude_test_users, few=jobs is not None), as_of)

@@ -135,9 +135,9 @@ def margin_worksheet(t: Tables, cfg: ReportConfig = ReportConfig(),
 def service_list(t: Tables) -> DataFrame:
     """Every work order, deleted ones included, with its status name and service
     abbreviation: id, status_name, service_abbrev, created_at, updated_at, deleted_at."""
-    statuses = t.small("work_order_statuses").select(
+    statuses = t.work_order_statuses.select(
         F.col("id").alias("work_order_status_id"), F.col("name").alias("status_name"))
-    svc = t.small("services").select(F.col("id").alias("service_id"),
+    svc = t.services.select(F.col("id").alias("service_id"),
                                      F.col("abbreviation").alias("service_abbrev"))
     return (t.work_orders.join(statuses, "work_order_status_id", "left")
             .join(svc, "service_id", "left")

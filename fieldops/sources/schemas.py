@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve source tables.
+"""Declared schemas of the source tables.
 
 Ids and codes are 64-bit integers, measures are doubles, amounts kept as the
 source's text, and every timestamp is zone-less local time (TimestampNTZ).
@@ -59,9 +59,21 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", _L), ("work_order_id", _L), ("bid", _S), ("revenue", _S),
         ("tcd_qtr", _S), ("tcd_year", _S), ("created_at", _TS), ("deleted_at", _TS),
     ),
+    "invoices": _schema(
+        ("id", _L), ("work_order_id", _L), ("invoice_date", _TS), ("amount", _D),
+        ("deleted_at", _TS),
+    ),
+    "labor_rates": _schema(
+        ("id", _L), ("user_id", _L), ("valid_from", _TS), ("hourly_rate", _D),
+    ),
+    "material_prices": _schema(
+        ("id", _L), ("material_id", _L), ("valid_from", _TS), ("unit_cost", _D),
+    ),
+    "trucks": _schema(("id", _L), ("day_rate", _D)),
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
 
-# Code tables with a fixed, small number of rows: safe to broadcast.
-FIXED_SIZE_TABLES = frozenset({"services", "work_order_statuses", "project_stages"})
+# Billing and rates come from the accounting system; the other tables are field operations.
+ACCOUNTING_TABLES = ("invoices", "labor_rates", "material_prices", "trucks")
+FIELD_TABLES = tuple(n for n in TABLE_NAMES if n not in ACCOUNTING_TABLES)

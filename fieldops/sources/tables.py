@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldops.sources.schemas import FIXED_SIZE_TABLES, SCHEMAS, TABLE_NAMES
+from fieldops.sources.schemas import FIELD_TABLES, SCHEMAS, TABLE_NAMES
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType)
@@ -98,12 +98,6 @@ class Tables(Mapping):
     def __len__(self) -> int:
         return len(TABLE_NAMES)
 
-    def small(self, name: str) -> DataFrame:
-        """A fixed-size code table, marked for broadcast."""
-        if name not in FIXED_SIZE_TABLES:
-            raise ValueError(f"{name} is not a fixed-size code table")
-        return F.broadcast(self[name])
-
 
 def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:
     """Tables stored as ``<path>/<table>.parquet`` (files or folders)."""
@@ -115,10 +109,10 @@ def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:
 
 
 def source_load(t: Tables) -> DataFrame:
-    """Row count of every source table, read whole under its declared schema."""
+    """Row count of every field-operations table, read whole under its declared schema."""
     parts = [t[name].groupBy().agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count")
-             for name in TABLE_NAMES]
+             for name in FIELD_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

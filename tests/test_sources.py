@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fieldops.sources.schemas import SCHEMAS, TABLE_NAMES
+from fieldops.sources.schemas import FIELD_TABLES, SCHEMAS, TABLE_NAMES
 from fieldops.sources.tables import SchemaMismatch, conform, load_tables, source_load
 
 
@@ -46,5 +46,5 @@ def test_source_load_counts_every_row(spark, data_root):
     path = os.path.join(data_root, "odd")
     t = load_tables(spark, path)
     got = {r["table_name"]: r["row_count"] for r in source_load(t).collect()}
-    assert set(got) == set(TABLE_NAMES)
+    assert set(got) == set(FIELD_TABLES)
     assert got["timeclock"] == spark.read.parquet(os.path.join(path, "timeclock.parquet")).count()
