@@ -130,8 +130,8 @@ def job_support_summary(spark, path):
     return rollups.support_rollup(_t(spark, path), CFG).drop("labor_cost")
 
 
-def _surface_printed(spark, path):
-    return job_groups.surface_as_written(_t(spark, path), AS_OF)
+def _surface_printed(spark, path, with_material=False):
+    return job_groups.surface_as_written(_t(spark, path), AS_OF, with_material)
 
 
 def surface_labor_as_written(spark, path):
@@ -147,8 +147,8 @@ def surface_id_slots_as_written(spark, path):
 
 
 def surface_progress_as_written(spark, path):
-    return _surface_printed(spark, path).select("job_id", "rep_area", "act_qty", "est_sum",
-                                                "act_sum", "pct_complete")
+    return _surface_printed(spark, path, with_material=True).select(
+        "job_id", "rep_area", "act_qty", "est_sum", "act_sum", "pct_complete")
 
 
 # Margins and production --------------------------------------------------------------

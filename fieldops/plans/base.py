@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from fieldops import config
 from fieldops.config import ReportConfig
-from fieldops.functions.columns import date_text, in_set, is_active_task, round_half_away
+from fieldops.functions.columns import (category_group, date_text, in_set, is_active_task,
+                                        round_half_away)
 from fieldops.operators.labor import tenths_per_task
 from fieldops.operators.scope import scoped_work_orders, services
 from fieldops.operators.specs import spec_row_measures
@@ -35,17 +36,19 @@ def _newest(value: Column, cond: Column) -> Column:
     return F.max_by(value, F.when(cond, key))
 
 
-def spec_stats(t: Tables, work_orders: DataFrame | None = None) -> DataFrame:
+def spec_stats(t: Tables, work_orders: DataFrame | None = None,
+               rows: DataFrame | None = None) -> DataFrame:
     """Per work order, from its spec rows (one JSON parse per row).
 
     n_specs_all, n_specs_live; sq_all / sq_live (summed specified area);
     est_all, crack_all, ccj_all, has_area_all (live rows of the work order's own
-    service with areas); newest live row: sq_newest, tcd_newest_live, est_newest,
+    service with areas); newest live row: spec_newest (its id), sq_newest, tcd_newest_live, est_newest,
     crack_newest, ccj_newest, has_area_newest; tcd_newest_any (deleted included);
     crack_repair_specs (crack feet of live specs whose own service is a repair service,
-    whatever the work order's service).
+    whatever the work order's service).  ``rows`` are the measures per spec row, if the
+    caller has them already.
     """
-    rows = spec_row_measures(t, work_orders)
+    rows = spec_row_measures(t, work_orders) if rows is None else rows
     if work_orders is None:
         wo = t.work_orders.select(F.col("id").alias("work_order_id"),
                                   F.col("service_id").alias("wo_service_id"))
@@ -60,7 +63,7 @@ def spec_stats(t: Tables, work_orders: DataFrame | None = None) -> DataFrame:
     own_area = live & own & has_area
     est_val = F.when(F.col("est_n") > 0, F.col("est_sum"))
     newest = _newest(F.struct(
-        F.col("sq_ft"), F.col("tcd"),
+        F.col("spec_id"), F.col("sq_ft"), F.col("tcd"),
         F.when(own & has_area, est_val).alias("est"),
         F.when(own & has_area, F.col("crack")).alias("crack"),
         F.when(own & has_area, F.col("ccj")).alias("ccj"),
@@ -79,6 +82,7 @@ def spec_stats(t: Tables, work_orders: DataFrame | None = None) -> DataFrame:
                  _newest(F.col("tcd"), F.lit(True)).alias("tcd_newest_any"))
             .select("work_order_id", "n_specs_all", "n_specs_live", "sq_all", "sq_live",
                     "est_all", "crack_all", "ccj_all", "has_area_all", "crack_repair_specs",
+                    F.col("nw.spec_id").alias("spec_newest"),
                     F.col("nw.sq_ft").alias("sq_newest"),
                     F.col("nw.tcd").alias("tcd_newest_live"),
                     round_half_away(F.col("nw.est"), 0).alias("est_newest"),
@@ -89,7 +93,7 @@ def spec_stats(t: Tables, work_orders: DataFrame | None = None) -> DataFrame:
 
 
 def task_facts(t: Tables, work_orders: DataFrame, exclude_test_users: bool = False,
-               few: bool = False) -> DataFrame:
+               few: bool = False, with_material: bool = True) -> DataFrame:
     """One row per task of ``work_orders`` with everything measured below the task.
 
     Tasks are left-joined to their raw material rows once (one scan of each, one
@@ -101,12 +105,21 @@ def task_facts(t: Tables, work_orders: DataFrame, exclude_test_users: bool = Fal
 
     ``work_orders`` needs work_order_id and material_id (the service's material).  With ``few``
     (they are a small part of all), other work orders' punches are dropped before they are summed.
+    Without ``with_material`` material rows are not read and their measures are null.
     """
     tasks = (t.tasks.select(F.col("id").alias("task_id"), "work_order_id", "task_status_id",
                             "material_complete", "date")
              .join(work_orders.select("work_order_id",
                                       F.col("material_id").alias("service_material_id")),
                    "work_order_id", "inner"))
+    if not with_material:
+        nothing = F.lit(None)
+        per_task = tasks.select(
+            "task_id", "work_order_id", "task_status_id", "date",
+            *[nothing.cast("double").alias(c) for c in ("total", "total_set", "own_live", "own_deleted")],
+            *[nothing.cast("long").alias(c) for c in ("own_live_n", "own_deleted_n")],
+            nothing.cast("array<bigint>").alias("trucks"), F.lit(False).alias("has_truck_row"))
+        return _with_labor(t, per_task, exclude_test_users, tasks if few else None)
     rows = tasks.join(t.task_material.select("task_id", "material_id", "fleet_id", "actual",
                                              "deleted_at", F.lit(True).alias("_row")),
                       "task_id", "left")
@@ -124,7 +137,12 @@ def task_facts(t: Tables, work_orders: DataFrame, exclude_test_users: bool = Fal
                      F.count(F.when(gone & own, 1)).alias("own_deleted_n"),
                      F.collect_set(F.when(qualifies, F.col("fleet_id"))).alias("trucks"),
                      F.coalesce(F.max(qualifies), F.lit(False)).alias("has_truck_row")))
-    return (per_task.join(tenths_per_task(t, exclude_test_users, tasks if few else None), "task_id", "left")
+    return _with_labor(t, per_task, exclude_test_users, tasks if few else None)
+
+
+def _with_labor(t: Tables, per_task: DataFrame, exclude_test_users: bool,
+                tasks: DataFrame | None) -> DataFrame:
+    return (per_task.join(tenths_per_task(t, exclude_test_users, tasks), "task_id", "left")
             .withColumn("active", is_active_task("task_status_id")))
 
 
@@ -178,14 +196,18 @@ def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
                         with_subcontractors: bool = False,
                         any_service: bool = False,
                         jobs: DataFrame | None = None,
-                        exclude_test_users: bool = False) -> DataFrame:
+                        exclude_test_users: bool = False,
+                        with_material: bool = True, any_stage: bool = False,
+                        spec_rows: DataFrame | None = None) -> DataFrame:
     """Every in-scope work order with all its measures (nulls where none apply).
 
     With ``any_service`` live work orders of in-scope jobs whose service is not in
     the catalogue are kept too, with a null category, so that job-level sums over
     any live work order (the repair crack feet) can be read from the same table.
+    With ``any_stage`` work orders of live jobs in any stage are kept.  ``with_material``
+    and ``spec_rows`` are passed on to ``task_facts`` and ``spec_stats``.
     """
-    wo = scoped_work_orders(t, check_service=not any_service)
+    wo = scoped_work_orders(t, check_service=not any_service, stage_check=not any_stage)
     if jobs is not None:
         # Restrict to the report's jobs first, so that tasks, punches, material rows and
         # documents of other jobs are dropped before they are aggregated or parsed.
@@ -197,11 +219,11 @@ def work_order_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
     statuses = t.work_order_statuses.select(
         F.col("id").alias("work_order_status_id"), F.col("name").alias("status_name"))
     measured = work_order_task_measures(task_facts(
-        t, wo, exclude_test_users, few=jobs is not None), as_of)
+        t, wo, exclude_test_users, few=jobs is not None, with_material=with_material), as_of)
     out = (wo.join(known_stage_jobs, "job_id", "left")
            .join(statuses, "work_order_status_id", "left")
            .join(measured, "work_order_id", "left")
-           .join(spec_stats(t, wo), "work_order_id", "left"))
+           .join(spec_stats(t, wo, spec_rows), "work_order_id", "left"))
     known = F.coalesce(F.col("stage_known"), F.lit(False))
     # Labor is carried in exact integer tenths of an hour (tenths_all, tenths_active) so
     # that roll-up sums do not depend on row order; labor_all/labor_active are hours.
@@ -240,22 +262,31 @@ def shared_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
                        "work_order_measures")
 
 
-def work_order_base(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
-                    group: str = "surface", corrected: bool = False) -> DataFrame:
-    """The base rows a one-line report rolls up for one category group.
+def work_order_base(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """The rows that the one-line reports roll up, with every measure of the work order.
 
-    As printed, surface work orders (and repair ones in the combined report)
-    appear once per spec row, deleted rows included, and once if they have
-    none; corrected, every work order appears once with its newest live spec.
-    Each row carries the work order's measures and its priority rank within the
-    job (1 is the lead).
+    ``variant`` says which report reads a row.  'every_spec': surface work orders of the
+    printed reports, and repair ones of the combined report, appear once per spec row,
+    deleted rows included, and once if they have none.  'newest_spec': each work order once
+    with its newest live spec, as the repair report, the corrected reports and all support
+    columns read it.  spec_id, spec_area and spec_tcd are that spec's own id, area and
+    completion label; rank is the work order's place in its job and category group (1 leads).
     """
     from fieldops.operators.ranking import positions_within, priority_order
 
-    cats = config.CATEGORY_GROUPS[group]
-    m = work_order_measures(t, as_of).where(F.col("category").isin(sorted(cats)))
-    m = positions_within(m, "job_id", priority_order())
-    if corrected or group == "support":
-        return m.withColumn("spec_id", F.lit(None).cast("long"))
-    specs = t.work_order_services_json.select(F.col("id").alias("spec_id"), "work_order_id")
-    return m.join(specs, "work_order_id", "left")
+    # Written once, so that documents are parsed a single time for both variants.
+    spec_rows = materialize(spec_row_measures(t), "spec_rows")
+    m = (work_order_measures(t, as_of, spec_rows=spec_rows)
+         .withColumn("category_group", category_group("category"))
+         .where(in_set("category_group", ("surface", "repair", "support")))
+         .withColumn("job_group", F.struct("job_id", "category_group")))
+    ranked = positions_within(m, "job_group", priority_order()).drop("job_group")
+    own = spec_rows.select("work_order_id", "spec_id", F.col("sq_ft").alias("spec_area"),
+                           F.col("tcd").alias("spec_tcd"))
+    every = (ranked.where(F.col("category_group") != "support")
+             .join(own, "work_order_id", "left").withColumn("variant", F.lit("every_spec")))
+    newest = ranked.select("*", F.col("spec_newest").alias("spec_id"),
+                           F.col("sq_newest").alias("spec_area"),
+                           F.col("tcd_newest_live").alias("spec_tcd"),
+                           F.lit("newest_spec").alias("variant"))
+    return every.unionByName(newest)

@@ -153,21 +153,16 @@ def work_order_report_row_counts(t: Tables, estimator_id) -> DataFrame:
                     .cast("long").alias("rows")))
 
 
-def surface_as_written(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
+def surface_as_written(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF,
+                       with_material: bool = True) -> DataFrame:
     """Surface measures per job as the one-line reports print them, where a work
     order repeats once per spec row (deleted included, at least once):
     job_id, labor_hours, task_count, rep_area, act_qty, est_sum, act_sum,
-    pct_complete."""
-    from fieldops.config import ReportConfig
+    pct_complete, id_1, id_2, id_3.  Without ``with_material`` material rows are not read,
+    and act_qty, act_sum and pct_complete mean nothing."""
     from fieldops.plans.rollups import surface_rollup
     from fieldops.plans.base import work_order_measures
-    m = work_order_measures(t, as_of).where(in_set("category", config.SURFACE))
-    mult = F.greatest(F.col("n_specs_all"), F.lit(1))
-    sums = m.groupBy("job_id").agg(
-        F.sum(F.col("est_all") * mult).alias("est_sum"),
-        F.sum(F.col("act_live_all") * mult).alias("act_sum"))
-    r = surface_rollup(t, ReportConfig(as_of=as_of), measures=m)
-    return (r.join(sums, "job_id", "left")
-            .select("job_id", "labor_hours", "task_count", "rep_area", "act_qty",
-                    "est_sum", "act_sum", "pct_complete", "id_1", "id_2", "id_3"))
-
+    m = work_order_measures(t, as_of, with_material=with_material)
+    r = surface_rollup(t, config.ReportConfig(as_of=as_of), measures=m, with_sums=True)
+    return r.select("job_id", "labor_hours", "task_count", "rep_area", "act_qty",
+                    "est_sum", "act_sum", "pct_complete", "id_1", "id_2", "id_3")

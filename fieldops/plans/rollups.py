@@ -29,7 +29,7 @@ from fieldops.functions.columns import date_text, in_set, percent_text
 from fieldops.operators.completion import completion_aggs, completion_year_expr
 from fieldops.operators.dates import work_dates
 from fieldops.operators.ranking import id_lists, names_in_priority_order, priority_key, smallest_ids
-from fieldops.operators.scope import scoped_work_orders
+from fieldops.operators.scope import scoped_work_orders, staged_jobs
 from fieldops.operators.specs import crack_joint_length
 from fieldops.plans.base import work_order_measures
 from fieldops.sources.tables import Tables
@@ -114,13 +114,14 @@ def _lead_columns(lead: Column) -> list[Column]:
 
 
 def surface_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), id_style: str = "slots",
-                   measures: DataFrame | None = None) -> DataFrame:
+                   measures: DataFrame | None = None, with_sums: bool = False) -> DataFrame:
     """Per job, surface-treatment work (category 1).
 
     Columns: job_id, wo_count, services, status, tcd, completion_year, id_1..id_3
     (or id_list with ``id_style='list'``), ns_revenue, rep_area, act_qty,
     pct_complete, total_mat_cost, task_count, labor_hours, labor_cost,
-    equipment, equip_cost, last_wo, next_wo.
+    equipment, equip_cost, last_wo, next_wo; and with ``with_sums`` est_sum and act_sum,
+    the two sides of pct_complete.
     """
     m = _measures(t, cfg, config.SURFACE, measures)
     fixed = cfg.corrected
@@ -161,7 +162,7 @@ def surface_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), id_style: str
         F.lit("").alias("total_mat_cost"), "task_count",
         "labor_hours", F.lit("").alias("labor_cost"), "equipment",
         F.lit("").alias("equip_cost"), F.col("lead_last").alias("last_wo"),
-        F.col("lead_next").alias("next_wo"))
+        F.col("lead_next").alias("next_wo"), *(["est_sum", "act_sum"] if with_sums else []))
 
 
 def support_rollup(t: Tables, cfg: ReportConfig = ReportConfig(),
@@ -172,9 +173,17 @@ def support_rollup(t: Tables, cfg: ReportConfig = ReportConfig(),
 
     As printed, last and next dates are the text maxima of MM-dd-yyyy over all
     support work orders; corrected, the latest past and the soonest future date.
+
+    As printed, live jobs in any stage are listed, but those in the lost stage or none have
+    null counts and hours.  ``measures`` of a report leave such jobs out: no report has a row
+    for them.
     """
-    m = _measures(t, cfg, config.SUPPORT, measures)
     fixed = cfg.corrected
+    any_stage = measures is None and not fixed
+    if measures is None:
+        measures = work_order_measures(t, cfg.as_of, with_material=False, any_stage=any_stage,
+                                       exclude_test_users=fixed or cfg.exclude_test_users)
+    m = _measures(t, cfg, config.SUPPORT, measures)
     has_active = F.coalesce(F.col("active_tasks"), F.lit(0)) > 0
     parts = _service_partials(m, F.lit(1), None,
                               {"n_active_wo": F.count(F.when(has_active, 1)),
@@ -188,13 +197,19 @@ def support_rollup(t: Tables, cfg: ReportConfig = ReportConfig(),
         nxt = F.coalesce(F.max("max_next_text"), F.lit(config.NO_NEXT_DATE))
         tc = F.sum(F.when(F.col("tc") > 0, F.col("tc")) * F.col("rows"))
     n_active = F.sum("n_active_wo")
-    return parts.groupBy("job_id").agg(
+    out = parts.groupBy("job_id").agg(
         F.when(n_active > 0, n_active).alias("wo_count"),
         _names_from_partials().alias("services"),
         _year_from_partials(not fixed).alias("completion_year"),
         tc.cast("long").alias("task_count"),
         (F.sum("tenths") / 10.0).alias("labor_hours"),
         F.lit("").alias("labor_cost"), last.alias("last_wo"), nxt.alias("next_wo"))
+    if not any_stage:
+        return out
+    counted = staged_jobs(t).withColumn("counted", F.lit(True))
+    return out.join(counted, "job_id", "left").select(*[
+        F.when(F.col("counted"), F.col(c)).alias(c)
+        if c in ("wo_count", "task_count", "labor_hours") else c for c in out.columns])
 
 
 def job_repair_area(t: Tables) -> DataFrame:

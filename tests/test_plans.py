@@ -48,3 +48,10 @@ def test_measures_scan_each_child_table_once(spark, data_root):
     scans = Counter(re.findall(r"FileScan parquet .*?/(\w+)\.parquet\]", plan))
     for table in ("tasks", "task_material", "timeclock", "work_order_services_json"):
         assert scans[table] == 1, (table, scans)
+
+
+@pytest.mark.parametrize("name", ["support_rollup", "surface_labor_as_written",
+                                  "surface_task_count_as_written"])
+def test_labor_summaries_do_not_read_material(spark, data_root, name):
+    df = getattr(entrypoints, name)(spark, os.path.join(data_root, "sf0.001"))
+    assert "task_material.parquet" not in plan_text(df)

@@ -288,7 +288,8 @@ def test_deployments_paths_agree(sf):
 
 
 def test_fanned_base_rows_and_ranks(sf):
-    rows = base.work_order_base(sf, AS_OF, group="surface")
+    every = base.work_order_base(sf, AS_OF)
+    rows = every.where((F.col("variant") == "every_spec") & (F.col("category_group") == "surface"))
     per_wo = base.work_order_measures(sf, AS_OF).where(F.col("category") == 1)
     expected = per_wo.select(F.sum(F.greatest("n_specs_all", F.lit(1)))).first()[0]
     assert rows.count() == expected
@@ -298,3 +299,30 @@ def test_fanned_base_rows_and_ranks(sf):
                                         F.count_distinct("rank").alias("d"))
     assert check.where((F.col("lo") != 1) | (F.col("hi") != F.col("n"))
                        | (F.col("d") != F.col("n"))).count() == 0
+
+
+def test_base_rows_add_up_to_the_roll_ups(sf):
+    rows = base.work_order_base(sf, AS_OF)
+
+    def per_job(variant, group, **sums):
+        return (rows.where((F.col("variant") == variant) & (F.col("category_group") == group))
+                .groupBy("job_id").agg(*[e.alias(k) for k, e in sums.items()]))
+
+    surface = per_job("every_spec", "surface", rep_area=F.sum("spec_area"),
+                      labor_hours=F.sum("tenths_all") / 10.0)
+    repair = per_job("newest_spec", "repair", rep_area=F.sum("crack_newest"),
+                     labor_hours=F.sum("tenths_active") / 10.0)
+    for got, rollup in ((surface, rollups.surface_rollup(sf)), (repair, rollups.repair_rollup(sf))):
+        want = rollup.select("job_id", "rep_area", "labor_hours")
+        assert not compare_frames(got.toPandas(), want.toPandas())
+
+
+def test_support_of_lost_jobs_is_listed_without_counts(spark):
+    t = tables(spark, jobs=[job(1), job(2, project_stage_id=10)],
+               work_orders=[dict(id=11, job_id=1, service_id=5), dict(id=21, job_id=2, service_id=5)],
+               tasks=[dict(id=i, work_order_id=i, task_status_id=1, date=ts("2023-05-01")) for i in (11, 21)])
+    printed = {r["job_id"]: (r["wo_count"], r["task_count"], r["services"], r["last_wo"])
+               for r in rollups.support_rollup(t).collect()}
+    assert printed == {1: (1, 1, "SUP", "05-01-2023"), 2: (None, None, "SUP", "05-01-2023")}
+    fixed = rollups.support_rollup(t, ReportConfig(corrected=True)).collect()
+    assert [r["job_id"] for r in fixed] == [1]
