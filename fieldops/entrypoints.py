@@ -9,6 +9,7 @@ maintain or export tables write under the session's shared checkpoint folder
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from functools import reduce
@@ -235,8 +236,10 @@ def report_export(spark, path):
 
 
 def work_order_measures_table(spark, path):
-    """Merge fresh per-work-order measures into the keyed table and return it."""
-    target = shared_dir(spark, "fieldops", "tables", "work_order_measures")
+    """Merge fresh per-work-order measures into the keyed table and return it.  Each
+    source folder has its own table."""
+    source = hashlib.sha256(os.path.normpath(path).encode()).hexdigest()[:16]
+    target = shared_dir(spark, "fieldops", "tables", "work_order_measures", source)
     measures_table.merge_measures(_t(spark, path), target, AS_OF)
     return measures_table.read_measures_table(spark, target)
 

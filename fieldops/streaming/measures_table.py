@@ -1,21 +1,22 @@
 """A table of per-work-order measures, merged on every run.
 
-The table lives in a folder with two parts: ``data/version=<n>`` holds
-complete snapshots and ``commits`` lists the versions whose write finished.
-A run computes the measures, compares them with the last committed snapshot
-(rows to update, insert and delete), writes the merged result as the next
-version, and only then appends its commit row.  A run stopped half-way
-leaves an uncommitted folder that readers ignore, so running it again yields
-the same table.
+The table lives in a folder with two parts: ``data`` holds one complete snapshot
+per run and ``commits`` lists the versions whose write finished.  A run computes
+the measures, compares them with the last committed snapshot (rows to update,
+insert and delete), writes the merged result as the next version, each row with
+the action taken, and only then appends its commit row.  A run stopped half-way
+leaves an uncommitted folder that readers ignore, so running it again yields the
+same table.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops import config
@@ -37,26 +38,26 @@ def current_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> D
         F.col("active_tasks").cast("long").alias("task_count"), "last_date", "next_date")
 
 
-def _last_version(spark: SparkSession, path: str) -> int | None:
-    """The last committed version, or None when the table has no commit yet.  Only a
-    missing commit folder means "new table"; any other read error is raised, so a
+def _last_commit(spark: SparkSession, path: str) -> Row | None:
+    """The last committed version and its folder, or None when the table has no commit yet.
+    Only a missing commit folder means "new table"; any other read error is raised, so a
     transient failure never starts the table over."""
-    commits = os.path.join(path, "commits")
     try:
-        row = spark.read.parquet(commits).agg(F.max("version")).first()
+        return (spark.read.parquet(os.path.join(path, "commits"))
+                .orderBy(F.desc("version")).first())
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return None if row is None else row[0]
 
 
 def read_measures_table(spark: SparkSession, path: str) -> DataFrame:
     """The last committed snapshot of the table at ``path``."""
-    v = _last_version(spark, path)
-    if v is None:
+    last = _last_commit(spark, path)
+    if last is None:
         raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(os.path.join(path, "data", f"version={v}"))
+    return (spark.read.parquet(os.path.join(path, "data", last["folder"]))
+            .where(F.col("action") != "delete").select(*MEASURE_COLUMNS))
 
 
 def merge_measures(t: Tables, path: str,
@@ -65,31 +66,20 @@ def merge_measures(t: Tables, path: str,
     the merge summary: action ('insert', 'update', 'delete', 'unchanged'), rows."""
     spark = t.spark
     fresh = current_measures(t, as_of)
-    v = _last_version(spark, path)
+    last = _last_commit(spark, path)
     data_cols = [c for c in MEASURE_COLUMNS if c != "work_order_id"]
-    if v is None:
-        old = fresh.limit(0)
-        new_version = 0
-    else:
-        old = read_measures_table(spark, path)
-        new_version = v + 1
+    old = fresh.limit(0) if last is None else read_measures_table(spark, path)
     o = old.select("work_order_id", F.struct(*data_cols).alias("o"))
     n = fresh.select("work_order_id", F.struct(*data_cols).alias("n"))
     joined = o.join(n, "work_order_id", "full_outer")
     action = (F.when(F.col("o").isNull(), "insert").when(F.col("n").isNull(), "delete")
               .when(F.col("o").eqNullSafe(F.col("n")), "unchanged").otherwise("update"))
-    changes = joined.select("work_order_id", action.alias("action"), "o", "n")
-    # The change set is written once; the snapshot and the summary read it back,
-    # so the measures are computed a single time per run.
-    changes_path = os.path.join(path, "changes", f"version={new_version}")
-    changes.write.mode("overwrite").parquet(changes_path)
-    changes = spark.read.parquet(changes_path)
-    # Updated and inserted rows take the new values; unchanged keep the old; deleted go.
-    merged = (changes.where(F.col("action") != "delete")
-              .select("work_order_id", F.when(F.col("action") == "unchanged", F.col("o"))
-                      .otherwise(F.col("n")).alias("r"))
-              .select("work_order_id", *[F.col(f"r.{c}").alias(c) for c in data_cols]))
-    merged.write.mode("overwrite").parquet(os.path.join(path, "data", f"version={new_version}"))
-    (spark.createDataFrame([(new_version,)], "version long")
+    # Each row is written once, with what happened to it; readers leave out deleted ones.
+    version = 0 if last is None else last["version"] + 1
+    folder = f"{version}-{uuid.uuid4().hex}"
+    snapshot = os.path.join(path, "data", folder)
+    (joined.select("work_order_id", action.alias("action"), "n.*")
+     .write.parquet(snapshot))
+    (spark.createDataFrame([(version, folder)], "version long, folder string")
      .write.mode("append").parquet(os.path.join(path, "commits")))
-    return changes.groupBy("action").agg(F.count(F.lit(1)).alias("rows"))
+    return spark.read.parquet(snapshot).groupBy("action").agg(F.count(F.lit(1)).alias("rows"))
