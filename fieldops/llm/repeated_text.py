@@ -4,7 +4,9 @@ A passage is any 200 bytes that also start elsewhere.  Documents are cut into se
 anchors (see ``anchors``): equal windows of 200 bytes have equal anchors, so they meet in one shard
 if segments are dealt by anchor.  Segments whose anchor occurs once hold nothing repeated and
 stay behind.  Each shard sorts all suffixes of its segments; a window is repeated if it shares
-200 bytes with a neighbour in that order.
+200 bytes with a neighbour in that order.  The segments of a very frequent anchor, such as one in a
+common phrase with differing text around it, are too many for one shard: their windows are
+compared by digest, which any number of tasks can share.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from fieldops.session import materialize
 
 SHARD_BYTES = 2 << 20  # text of an average shard; sorting takes some 50 times that
 
+# Segments of one anchor that hold more text than this are not sorted together.
+GROUP_BYTES = SHARD_BYTES // 16
+
 # A segment's place is its first byte times this, plus its number of windows.
 _PLACE = 256
 
@@ -100,9 +105,15 @@ def repeated_windows(bodies: list[bytes], again: np.ndarray) -> list[list[int]]:
     return [r.tolist() for r in np.split(runs, 2 * np.searchsorted(owner, np.arange(1, len(bodies))))]
 
 
-def _sorted_shards(found: DataFrame) -> DataFrame:
-    """(segment, runs) of the segments with repeated windows."""
-    bodies = found.filter("body is not null").select("anchor", "segment", "body")
+def _dealt(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``bodies`` whose anchor has few enough to be sorted in one shard, and the others."""
+    large = materialize(bodies.groupBy("anchor").agg(F.sum(F.length("body")).alias("size")).filter(
+        F.col("size") > GROUP_BYTES).select("anchor"), "large")
+    return bodies.join(large, "anchor", "left_anti"), bodies.join(large, "anchor", "left_semi")
+
+
+def _sorted_shards(bodies: DataFrame) -> DataFrame:
+    """(segment, runs) of the segments with repeated windows, from sorted suffixes."""
     total = bodies.agg(F.sum(F.length("body"))).first()[0] or 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +129,43 @@ def _sorted_shards(found: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in some], pa.binary()),
                                               pa.array([r for _, r in some], pa.list_(pa.int64()))],
                                              names=["segment", "runs"])
-    return materialize(map_batches(
-        bodies.repartition(total // SHARD_BYTES + 1, "anchor"), run, "segment binary, runs array<long>"), "repeats")
+    return map_batches(
+        bodies.select("anchor", "segment", "body").repartition(total // SHARD_BYTES + 1, "anchor"), run,
+        "segment binary, runs array<long>")
+
+
+def _compared_windows(bodies: DataFrame) -> DataFrame:
+    """(segment, runs) of the segments with repeated windows, from a digest of every window."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in sliced(batch, "body", 1 << 16):
+                sizes = [len(b) - WINDOW + 1 for b in part.column("body").to_pylist()]
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                digests = [xxhash.xxh3_128_digest(b[i:i + WINDOW])
+                           for b, n in zip(part.column("body").to_pylist(), sizes) for i in range(n)]
+                at = np.concatenate([np.arange(n) for n in sizes])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("segment").take(pa.array(owner)), part.column("times").take(pa.array(owner)),
+                     pa.array(at, pa.int64()), pa.array(digests, pa.binary())],
+                    names=["segment", "times", "at", "window"])
+
+    # An empty body stands for a further copy of its segment.
+    once = bodies.groupBy("segment").agg(F.count("*").alias("times"), F.max("body").alias("body"))
+    windows = map_batches(once.select("segment", "times", "body"), run,
+                          "segment binary, times long, at long, window binary")
+    repeated = materialize(windows.groupBy("window").agg(F.sum("times").alias("n")).filter("n > 1").select("window"),
+                           "windows")
+    at = F.col("at")
+    first = F.filter(at, lambda x, i: F.coalesce(F.get(at, i - 1) != x - 1, F.lit(True)))
+    last = F.filter(at, lambda x, i: F.coalesce(F.get(at, i + 1) != x + 1, F.lit(True)))
+    return windows.join(repeated, "window", "left_semi").groupBy("segment").agg(F.sort_array(F.collect_list("at")).alias("at")).select(
+        "segment", F.flatten(F.zip_with(first, last, lambda a, b: F.array(a, b + 1))).alias("runs"))
+
+
+def _repeats(found: DataFrame) -> DataFrame:
+    """(segment, runs) of all segments with repeated windows."""
+    few, many = _dealt(found.filter("body is not null").select("anchor", "segment", "body"))
+    return materialize(_sorted_shards(few).union(_compared_windows(many)), "repeats")
 
 
 def _removed(data: bytes, runs: list[int] | None) -> tuple[int, int, bytes]:
@@ -144,7 +190,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     like any other; an empty table gives no rows.
     """
     found = _candidates(docs)
-    runs = found.select("k1", "k2", "start", "segment").join(_sorted_shards(found), "segment").select(
+    runs = found.select("k1", "k2", "start", "segment").join(_repeats(found), "segment").select(
         "k1", "k2", F.transform("runs", lambda r: r + F.col("start")).alias("runs")).groupBy("k1", "k2").agg(
         F.flatten(F.collect_list("runs")).alias("runs"))
 
