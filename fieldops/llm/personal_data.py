@@ -1,9 +1,10 @@
 """Find and mask personal data: fixed patterns, then identifiers that their context gives away.
 
 Valid matches of the fixed patterns are seeds.  The words beside them become lexical patterns,
-scored by the share of their numbers that are known identifiers of one kind.  Numbers that no
-fixed pattern accepts take over the score of the best pattern they stand in, which in turn
-strengthens further patterns.  All steps are Spark expressions, joins and aggregations.
+scored by how many of the known cases beside them are of one kind; numbers of which nothing is known
+count neither way.  Numbers that no fixed pattern accepts take over the score of the best pattern
+they stand in, which in turn strengthens further patterns.  Addresses such as ``name (at) host`` are
+found in the same way, beside words that stand by emails.  All steps are Spark expressions, joins and aggregations.
 """
 
 from __future__ import annotations
@@ -30,8 +31,16 @@ _IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 # A number in any format: digits with at most two separators between them.
 NUMBER = r"\+?[0-9](?:[ ().-]{0,2}+[0-9])++"
 MIN_DIGITS = 7
+# A number that is no identifier: a date, or a part of a longer code.
+_DATE = r"^(?:(?:19|20)[0-9]{2}([.-])[01]?[0-9]\1[0-3]?[0-9]|[0-3]?[0-9]([.-])[0-3]?[0-9]\2(?:19|20)[0-9]{2})$"
+OTHER = -1
 
-# A lexical pattern counts from this many different seeds on, and if the share of its numbers
+# An email in any spelling: the parts may be joined by "(at)" and "(dot)", and the host may have no dot.
+ADDRESS = (rf"(?i)(?<![{_NAME}])[{_NAME}]++(?:@| ?[(\[]at[)\]] ?)[a-z0-9-]++"
+           r"(?:(?:\.| ?[(\[]dot[)\]] ?)[a-z0-9-]++)*+")
+_EMAIL = rf"^[{_NAME}]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+$"
+
+# A lexical pattern counts from this many different seeds on, and if the share of its known cases
 # that are of one kind, less two standard errors, reaches this.
 MIN_SEEDS = 10
 MIN_CONFIDENCE = 0.65
@@ -89,29 +98,41 @@ def _count(spans: Column, kind: int) -> Column:
 
 
 def _spans(rows: DataFrame) -> DataFrame:
-    """Adds ``base`` (kind number, start, end) and ``numbers`` (with kind and words beside)."""
+    """Adds ``base`` (kind number, start, end) and ``numbers`` (with kind and words beside).
+
+    ``numbers`` holds addresses too; their ``digits`` are the address after an "@".
+    """
     text = F.coalesce("text", F.lit(""))
     values = {k: F.regexp_extract_all(text, F.lit(p), F.lit(0)) for k, p in PATTERNS.items()}
     none = F.array().cast("array<string>")
     values["email"] = F.when(text.contains("@"), values["email"]).otherwise(none)
     values["phone"] = F.when(text.contains("+"), values["phone"]).otherwise(none)
     rows = rows.withColumns({f"_{k}": v for k, v in values.items()} | {
-        "_number": F.regexp_extract_all(text, F.lit(NUMBER), F.lit(0))})
+        "_number": F.regexp_extract_all(text, F.lit(NUMBER), F.lit(0)),
+        "_address": F.when(text.rlike(r"(?i)@|[(\[]at[)\]]"), F.regexp_extract_all(text, F.lit(ADDRESS), F.lit(0)))
+        .otherwise(none)})
     base = [_placed(text, PATTERNS[k], F.col(f"_{k}"), lambda v, k=k: _valid(k, v), lambda *_: ())
             for k in KINDS]
     base = [_of_kind(spans, i) for i, spans in enumerate(base)]
 
-    def beside(value, before, after):
-        kind = F.coalesce(*[F.when(_valid(k, value), F.lit(i)) for i, k in enumerate(KINDS) if i])
+    def beside(key, known, before, after):
         left = F.regexp_extract(F.right(before, F.lit(CONTEXT_CHARS)), r"(\S+)\s*$", 1)
         right = F.regexp_extract(F.left(after, F.lit(CONTEXT_CHARS)), r"^\s*(\S+)", 1)
-        return (_digits(value).alias("digits"), kind.alias("known"),
-                F.lower(left).alias("left"), F.lower(right).alias("right"))
+        return key.alias("digits"), known.alias("known"), F.lower(left).alias("left"), F.lower(right).alias("right")
+
+    def number(value, before, after):
+        other = value.rlike(_DATE) | after.rlike("^[A-Za-z_]")
+        known = F.coalesce(*[F.when(_valid(k, value), F.lit(i)) for i, k in enumerate(KINDS) if i],
+                           F.when(other, F.lit(OTHER)))
+        return beside(_digits(value), known, before, after)
+
+    def address(value, before, after):
+        return beside(F.concat(F.lit("@"), F.lower(value)), F.when(value.rlike(_EMAIL), F.lit(0)), before, after)
 
-    numbers = _placed(text, NUMBER, F.col("_number"),
-                      lambda v: F.length(_digits(v)) >= MIN_DIGITS, beside)
-    return rows.withColumns({"base": F.concat(*base), "numbers": numbers}).drop(
-        *[f"_{k}" for k in KINDS], "_number")
+    numbers = _placed(text, NUMBER, F.col("_number"), lambda v: F.length(_digits(v)) >= MIN_DIGITS, number)
+    addresses = _placed(text, ADDRESS, F.col("_address"), lambda v: F.lit(True), address)
+    return rows.withColumns({"base": F.concat(*base), "numbers": F.concat(numbers, addresses)}).drop(
+        *[f"_{k}" for k in KINDS], "_number", "_address")
 
 
 def _lower_bound(part: Column, whole: Column) -> Column:
@@ -123,14 +144,18 @@ def _lower_bound(part: Column, whole: Column) -> Column:
 def identifiers_by_context(numbers: DataFrame) -> DataFrame:
     """(digits, kind) of the numbers that their contexts give away as personal data.
 
-    ``numbers`` has columns digits, known (kind number or null), left and right.  Each different
-    number counts once per lexical pattern, however many copies of a document repeat it.
+    ``numbers`` has columns digits, known (kind number, OTHER or null), left and right.  Each different
+    number counts once per lexical pattern, however many copies of a document repeat it.  Addresses
+    have patterns of their own, so that they say nothing about numbers beside the same words.
     """
+    form = F.when(F.col("digits").startswith("@"), "@").otherwise("")
     links = materialize(numbers.select("digits", "known", F.explode(F.array(
-        F.concat(F.lit("< "), "left"), F.concat(F.lit("> "), "right"))).alias("pattern"))
-        .filter("length(pattern) > 2").groupBy("pattern", "digits").agg(F.max("known").alias("known")),
+        F.when(F.col("left") != "", F.concat(form, F.lit("< "), "left")),
+        F.when(F.col("right") != "", F.concat(form, F.lit("> "), "right")))).alias("pattern"))
+        .filter("pattern is not null").groupBy("pattern", "digits").agg(F.max("known").alias("known")),
         "contexts")
-    kinds = range(1, len(KINDS))
+    kinds = range(len(KINDS))
+    unknown = F.coalesce("known", F.lit(OTHER)) == OTHER
     found = None
     for _ in range(PASSES):
         scored = links if found is None else links.join(
@@ -140,11 +165,12 @@ def identifiers_by_context(numbers: DataFrame) -> DataFrame:
         sums = [F.sum(F.when(F.col("known") == k, 1.0).when(F.col("known").isNull() & (guess == k), weight)
                       .otherwise(0.0)).alias(f"k{k}") for k in kinds]
         patterns = scored.groupBy("pattern").agg(
-            F.count("*").alias("n"), F.count("known").alias("seeds"), *sums).filter(
+            F.sum(F.when(F.col("known").isNull(), weight).otherwise(1.0)).alias("n"),
+            F.count_if(~unknown).alias("seeds"), *sums).filter(
             F.col("seeds") >= MIN_SEEDS).select("pattern", F.greatest(*[
                 F.struct(_lower_bound(F.col(f"k{k}"), F.col("n")).alias("confidence"), F.lit(k).alias("kind"))
                 for k in kinds]).alias("best")).filter(F.col("best.confidence") >= MIN_CONFIDENCE)
-        found = materialize(links.filter("known is null").join(patterns, "pattern").groupBy("digits").agg(
+        found = materialize(links.filter(unknown).join(patterns, "pattern").groupBy("digits").agg(
             F.max("best").alias("best")).select("digits", "best.kind", "best.confidence"), "identifiers")
     return found.select("digits", "kind")
 
@@ -155,7 +181,7 @@ def _found(rows: DataFrame, drop: str = "") -> DataFrame:
         "row_number", F.monotonically_increasing_id()), "spans")
     numbers = rows.select("row_number", "base", F.explode("numbers").alias("n")).select(
         "row_number", "base", "n.*")
-    more = numbers.filter("known is null").join(identifiers_by_context(numbers), "digits").filter(
+    more = numbers.filter(F.coalesce("known", F.lit(OTHER)) == OTHER).join(identifiers_by_context(numbers), "digits").filter(
         ~F.exists("base", lambda b: (b["start"] < F.col("end")) & (F.col("start") < b["end"]))).groupBy(
         "row_number").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
     return rows.join(more, "row_number", "left").withColumn("spans", F.array_sort(
