@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.llm import (decontaminate, language, packing, perplexity, personal_data, quality, repeated_text, simhash,
-                          warc, wordpiece)
+from fieldops.llm import (decontaminate, language, packing, perplexity, personal_data, pieces, quality, repeated_text,
+                          simhash, warc, wordpiece)
 from fieldops.llm.texts import held_out, read_table
 
 # A document of at least this score counts as good text.
@@ -82,3 +82,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Greedy word-piece counts of every document."""
     return wordpiece.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the pieces of every document, and digests of them and of the text they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode_pieces(read_table(spark, folder, "documents"), model)
+    return pieces.decode_pieces(encoded, model, keep=("doc_id", "ids")).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
