@@ -22,7 +22,7 @@ from fieldops.config import ReportConfig
 from fieldops.operators import (completion, counts, dates, equipment, header, labor, material,
                                 ranking, scope, specs, subcontractors)
 from fieldops.plans import base, job_groups, layouts, performance, reports, rollups
-from fieldops.session import shared_dir
+from fieldops.session import shared_dir, temporary_copies
 from fieldops.sources.tables import Tables, load_tables, source_load as _source_load
 from fieldops.streaming import measures_table
 
@@ -186,8 +186,9 @@ def work_order_report_all_estimators(spark, path):
     """The detail report for every estimator at once, written partitioned by
     estimator and read back."""
     out = os.path.join(_run_dir(spark, "work_order_report"), "by_estimator")
-    df = reports.work_order_report(_t(spark, path), CFG, estimator_id="all")
-    df.write.mode("overwrite").partitionBy("estimator_id").parquet(out)
+    with temporary_copies(spark):
+        df = reports.work_order_report(_t(spark, path), CFG, estimator_id="all")
+        df.write.mode("overwrite").partitionBy("estimator_id").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -208,19 +209,21 @@ def report_export(spark, path):
     the header line read back from the file and the number of data rows."""
     t = _t(spark, path)
     out = _run_dir(spark, "export")
-    m = base.shared_measures(t, CFG.as_of)
-    made = {
-        "work_order_report": reports.work_order_report(t, CFG),
-        "surface_report": reports.surface_report(t, CFG, measures=m),
-        "repair_report": reports.repair_report(t, CFG, measures=m),
-        "combined_report": reports.combined_report(t, CFG, measures=m),
-        "margin_worksheet": reports.margin_worksheet(t, CFG, leading_blank=True),
-        "service_list": reports.service_list(t),
-    }
+    with temporary_copies(spark):
+        m = base.shared_measures(t, CFG.as_of)
+        made = {
+            "work_order_report": reports.work_order_report(t, CFG),
+            "surface_report": reports.surface_report(t, CFG, measures=m),
+            "repair_report": reports.repair_report(t, CFG, measures=m),
+            "combined_report": reports.combined_report(t, CFG, measures=m),
+            "margin_worksheet": reports.margin_worksheet(t, CFG, leading_blank=True),
+            "service_list": reports.service_list(t),
+        }
+        for name, df in made.items():
+            reports.export_csv(df, layouts.LAYOUTS[name], os.path.join(out, name))
     headers, counts = [], []
-    for name, df in made.items():
+    for name in made:
         target = os.path.join(out, name)
-        reports.export_csv(df, layouts.LAYOUTS[name], target)
         header_line = ",".join(h if "," not in h else f'"{h}"' for _, h in layouts.LAYOUTS[name])
         headers.append(spark.read.text(target).groupBy().agg(
             F.count(F.when(F.col("value") == header_line, 1)).alias("header_lines"))

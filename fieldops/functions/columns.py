@@ -41,6 +41,16 @@ def parse_number_or_zero(c) -> Column:
     return F.coalesce(parse_number(c), F.lit(0.0))
 
 
+def exact_sum(c) -> Column:
+    """Sum of a double column that does not depend on the order of rows.
+
+    Whole ten-thousandths are added as integers.  What is left of a value is zero unless it has more
+    places or is 10^9 or more; it is added as a double."""
+    value = col(c)
+    units = F.when(F.abs(value) < 1e9, F.rint(value * 10_000)).when(value.isNotNull(), 0.0).cast("long")
+    return F.sum(units) / 10_000 + F.sum(value - units / 10_000)
+
+
 def is_active_task(status) -> Column:
     """A task counts as active when its status is known and not cancelled."""
     s = col(status)

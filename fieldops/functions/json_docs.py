@@ -22,6 +22,19 @@ AREA_SCHEMA = T.StructType([T.StructField(k, T.StringType(), True) for k in AREA
 _TOP_SCHEMA = T.StructType([T.StructField("areaDetails", T.StringType(), True)])
 
 
+# Everything up to a number outside strings, and the number, which must not be an object's key.
+_BARE_NUMBER = (r'(?s)\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+")*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)')
+
+
+def spelled_numbers(fields) -> Column:
+    """The document text with each number in quotes.
+
+    Spark's JSON readers rewrite numbers (2.50 as 2.5, 1e3 as 1000.0).  As strings they come
+    back the way they were written."""
+    return F.regexp_replace(col(fields), _BARE_NUMBER, '$1"$2"')
+
+
 def valid_document(fields) -> Column:
     """The document text if it is one well-formed JSON value, else null."""
     f = col(fields)
@@ -52,16 +65,17 @@ def variant_text(doc, path: str, fields=None) -> Column:
     """Scalar at ``path`` of a parsed document as text: a string unquoted, a number or
     boolean as its JSON text; null when missing, JSON null, an object or an array.
 
-    A VARIANT drops a number's trailing zeros (2024.0).  With ``fields``, the document's
-    text, a number with a fraction is read from there instead."""
+    A VARIANT keeps a number's value, not its spelling.  With ``fields``, the document's
+    text, a number that can be spelled in several ways is read from there instead."""
     d = col(doc)
     nested = (F.try_variant_get(d, path, "map<string,variant>").isNotNull()
               | F.try_variant_get(d, path, "array<variant>").isNotNull())
     text = F.try_variant_get(d, path, "string")
     if fields is not None:
         kind = F.schema_of_variant(F.try_variant_get(d, path, "variant"))
-        text = F.when(kind.startswith("DECIMAL") | kind.startswith("DOUBLE"),
-                      F.get_json_object(col(fields), path)).otherwise(text)
+        spelled = F.try_variant_get(F.try_parse_json(spelled_numbers(fields)), path, "string")
+        text = F.when(kind.startswith("DECIMAL") | kind.startswith("DOUBLE") | (text == "0"),
+                      spelled).otherwise(text)
     return F.when(~nested, text)
 
 
@@ -79,9 +93,9 @@ def _kind(variant: Column, path: str) -> Column:
 
 
 def area_texts(fields) -> Column:
-    """The raw JSON text of each area: array elements, or object member values in
-    document order; null when the document is invalid or has neither shape."""
-    doc = valid_document(fields)
+    """The JSON text of each area, its numbers in quotes: array elements, or object member
+    values in document order; null when the document is invalid or has neither shape."""
+    doc = F.when(parse_document(fields).isNotNull(), spelled_numbers(fields))
     kind = _kind(parse_document(fields), "$.areaDetails")
     details = F.from_json(doc, _TOP_SCHEMA)["areaDetails"]
     as_array = F.from_json(details, T.ArrayType(T.StringType()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldops.functions.columns import is_active_task, round_half_away
+from fieldops.functions.columns import exact_sum, is_active_task, round_half_away
 from fieldops.operators.scope import scoped_work_orders, services
 from fieldops.sources.tables import Tables
 
@@ -26,9 +26,9 @@ def completed_material_variants(t: Tables) -> DataFrame:
     live = F.col("deleted_at").isNull()
     per_task = (t.task_material
                 .groupBy("task_id", "material_id")
-                .agg(F.sum(F.when(live, F.col("actual"))).alias("live_sum"),
+                .agg(exact_sum(F.when(live, F.col("actual"))).alias("live_sum"),
                      F.count(F.when(live, 1)).alias("live_n"),
-                     F.sum(F.when(~live, F.col("actual"))).alias("del_sum"),
+                     exact_sum(F.when(~live, F.col("actual"))).alias("del_sum"),
                      F.count(F.when(~live, 1)).alias("del_n")))
     tasks = (_task_work_orders(t).where(F.col("material_complete").isNotNull())
              .withColumn("active", is_active_task("task_status_id")))
@@ -44,7 +44,7 @@ def completed_material_variants(t: Tables) -> DataFrame:
                                   ("live_active", "live_sum", "live_n", act),
                                   ("deleted_all", "del_sum", "del_n", F.lit(True)),
                                   ("deleted_active", "del_sum", "del_n", act)):
-        aggs += [round_half_away(F.sum(F.when(cond, F.col(s_col))), 0).alias(f"act_{v}"),
+        aggs += [round_half_away(exact_sum(F.when(cond, F.col(s_col))), 0).alias(f"act_{v}"),
                  F.sum(F.when(cond, F.col(n_col))).alias(f"n_{v}")]
     return rows.groupBy("work_order_id").agg(*aggs)
 
@@ -68,8 +68,8 @@ def material_per_task(t: Tables) -> DataFrame:
     (rows with actual set; null if none)."""
     return (t.task_material.where(F.col("deleted_at").isNull())
             .groupBy("task_id")
-            .agg(F.sum(F.coalesce(F.col("actual"), F.lit(0.0))).alias("total"),
-                 F.sum("actual").alias("total_set")))
+            .agg(exact_sum(F.coalesce(F.col("actual"), F.lit(0.0))).alias("total"),
+                 exact_sum("actual").alias("total_set")))
 
 
 def material_per_work_order(t: Tables) -> DataFrame:
@@ -83,9 +83,9 @@ def material_per_work_order(t: Tables) -> DataFrame:
     act = is_active_task("task_status_id")
     return (material_per_task(t).join(_task_work_orders(t), "task_id", "inner")
             .groupBy("work_order_id")
-            .agg(F.sum("total").alias("total_all"),
-                 F.sum(F.when(act, F.col("total"))).alias("total_active"),
-                 F.sum(F.when(act, F.col("total_set"))).alias("total_active_set"),
+            .agg(exact_sum("total").alias("total_all"),
+                 exact_sum(F.when(act, F.col("total"))).alias("total_active"),
+                 exact_sum(F.when(act, F.col("total_set"))).alias("total_active_set"),
                  F.max(act).alias("has_active")))
 
 
@@ -107,8 +107,8 @@ def locations_per_task(t: Tables) -> DataFrame:
     measured value, else 0 (chosen per row): task_id, sq, gal."""
     return (t.task_locations.where(F.col("deleted_at").isNull())
             .groupBy("task_id")
-            .agg(F.sum(F.coalesce("pm_sq_ft", "sq_ft", F.lit(0.0))).alias("sq"),
-                 F.sum(F.coalesce("pm_gallons", "gallons", F.lit(0.0))).alias("gal")))
+            .agg(exact_sum(F.coalesce("pm_sq_ft", "sq_ft", F.lit(0.0))).alias("sq"),
+                 exact_sum(F.coalesce("pm_gallons", "gallons", F.lit(0.0))).alias("gal")))
 
 
 def adjusted_location_totals(t: Tables) -> DataFrame:
@@ -117,6 +117,6 @@ def adjusted_location_totals(t: Tables) -> DataFrame:
     scope = scoped_work_orders(t).select("work_order_id", "job_id")
     return (locations_per_task(t).join(_task_work_orders(t), "task_id", "inner")
             .groupBy("work_order_id")
-            .agg(F.sum("sq").alias("adj_sq_ft"), F.sum("gal").alias("adj_gallons"))
+            .agg(exact_sum("sq").alias("adj_sq_ft"), exact_sum("gal").alias("adj_gallons"))
             .join(scope, "work_order_id", "inner")
             .select("job_id", "work_order_id", "adj_sq_ft", "adj_gallons"))

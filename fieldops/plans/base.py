@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from fieldops import config
 from fieldops.config import ReportConfig
-from fieldops.functions.columns import (category_group, date_text, in_set, is_active_task,
-                                        round_half_away)
+from fieldops.functions.columns import (category_group, date_text, exact_sum, in_set,
+                                        is_active_task, round_half_away)
 from fieldops.operators.labor import tenths_per_task
 from fieldops.operators.scope import scoped_work_orders, services
 from fieldops.operators.specs import spec_row_measures
@@ -129,7 +129,7 @@ def task_facts(t: Tables, work_orders: DataFrame, exclude_test_users: bool = Fal
         F.col("material_complete").isNotNull()
     qualifies = live & F.col("actual").isNotNull()
     per_task = (rows.groupBy("task_id", "work_order_id", "task_status_id", "date")
-                .agg(F.sum(F.when(live, F.coalesce(F.col("actual"), F.lit(0.0)))).alias("total"),
+                .agg(exact_sum(F.when(live, F.coalesce(F.col("actual"), F.lit(0.0)))).alias("total"),
                      F.sum(F.when(live, F.col("actual"))).alias("total_set"),
                      F.sum(F.when(live & own, F.col("actual"))).alias("own_live"),
                      F.count(F.when(live & own, 1)).alias("own_live_n"),
@@ -175,7 +175,7 @@ def work_order_task_measures(facts: DataFrame, as_of: _dt.datetime) -> DataFrame
     return (rows.groupBy("work_order_id").agg(
         total("tenths").alias("tenths_all"),
         total("tenths", a).alias("tenths_active"),
-        total("total").alias("total_all"),
+        exact_sum(F.when(first, F.col("total"))).alias("total_all"),
         total("total", a).alias("total_active"),
         total("total_set", a).alias("total_active_set"),
         placed("own_live", "own_live_n", first).alias("act_live_all"),

@@ -24,7 +24,7 @@ from fieldops.operators.specs import spec_row_measures
 from fieldops.plans.base import chosen_work_orders, shared_measures, work_order_measures
 from fieldops.plans.rollups import (TBD_LABEL, category_summary, repair_rollup,
                                     support_rollup, surface_rollup)
-from fieldops.session import materialize
+from fieldops.session import materialize, temporary_copies
 from fieldops.sources.tables import Tables
 
 
@@ -180,9 +180,14 @@ def work_order_report(t: Tables, cfg: ReportConfig = ReportConfig(),
     header = project_header(t, jobs)
     if est == "all":
         header = header.join(jobs.select("job_id", "estimator_id"), "job_id")
+    spec_rows = None
+    if not cfg.corrected:
+        # Written once: the measures and the printed rows read the same parsed documents.
+        shown = scoped_work_orders(t).join(jobs.select("job_id"), "job_id", "left_semi")
+        spec_rows = materialize(spec_row_measures(t, shown), "report_specs")
     m = work_order_measures(t, cfg.as_of, with_subcontractors=True,
                             jobs=None if est == "all" else jobs,
-                            exclude_test_users=_without_test_users(cfg))
+                            exclude_test_users=_without_test_users(cfg), spec_rows=spec_rows)
     if cfg.corrected:
         rows = m.select("*", F.col("sq_newest").alias("rep_area"),
                         F.when(F.col("category") == 4,
@@ -190,13 +195,11 @@ def work_order_report(t: Tables, cfg: ReportConfig = ReportConfig(),
                         .otherwise(F.coalesce("tcd_newest_live", F.lit(TBD_LABEL)))
                         .alias("tcd"))
     else:
-        shown = scoped_work_orders(t).join(jobs.select("job_id"), "job_id", "left_semi")
-        spec_rows = (spec_row_measures(t, shown).where(~F.col("deleted"))
-                     .select("spec_id", "work_order_id", F.col("sq_ft").alias("rep_area"),
-                             F.col("tcd").alias("spec_tcd")))
+        printed = spec_rows.where(~F.col("deleted")).select(
+            "spec_id", "work_order_id", F.col("sq_ft").alias("rep_area"), F.col("tcd").alias("spec_tcd"))
         subs = t.work_order_subcontractors.select(
             "work_order_id", F.col("tcd_qtr"), F.col("tcd_year"))
-        rows = (m.join(spec_rows, "work_order_id", "left").join(subs, "work_order_id", "left")
+        rows = (m.join(printed, "work_order_id", "left").join(subs, "work_order_id", "left")
                 .withColumn("tcd", F.when(
                     F.col("category") == 4,
                     F.concat(F.coalesce("tcd_qtr", F.lit(config.TBD)), F.lit(" - "),
@@ -247,20 +250,18 @@ def report_bundle(t: Tables, cfg: ReportConfig, out_dir: str) -> dict[str, DataF
     leading blank column) and service list from one report time, each to its own
     folder under ``out_dir``; returns the four results read back."""
     t = chosen_work_orders(t, cfg)
-    m = _shared(t, cfg)
-    results = {
-        "surface_report": surface_report(t, cfg, measures=m),
-        "repair_report": repair_report(t, cfg, measures=m),
-        "margin_worksheet": margin_worksheet(t, cfg, measures=m),
-        "service_list": service_list(t),
-    }
     spark = t.spark
-    written = {}
-    for name, df in results.items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
-    return written
+    with temporary_copies(spark):
+        m = _shared(t, cfg)
+        results = {
+            "surface_report": surface_report(t, cfg, measures=m),
+            "repair_report": repair_report(t, cfg, measures=m),
+            "margin_worksheet": margin_worksheet(t, cfg, measures=m),
+            "service_list": service_list(t),
+        }
+        for name, df in results.items():
+            df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    return {name: spark.read.parquet(os.path.join(out_dir, name)) for name in results}
 
 
 def bundle_row_counts(results: dict[str, DataFrame]) -> DataFrame:

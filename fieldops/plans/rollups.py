@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fieldops import config
 from fieldops.config import ReportConfig
-from fieldops.functions.columns import date_text, in_set, percent_text
+from fieldops.functions.columns import date_text, exact_sum, in_set, percent_text
 from fieldops.operators.completion import completion_aggs, completion_year_expr
 from fieldops.operators.dates import work_dates
 from fieldops.operators.ranking import id_lists, names_in_priority_order, priority_key, smallest_ids
@@ -131,7 +131,7 @@ def surface_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), id_style: str
     parts = _service_partials(
         m, mult, F.col("tcd_newest_live") if fixed else F.col("tcd_newest_any"),
         {"rep_area": F.sum(rep),
-         "act_qty": F.sum(F.col("total_all") * mult),
+         "act_qty": exact_sum(F.col("total_all") * mult),
          "act_sum": F.sum(F.col("act_live_all") * mult),
          "est_sum": F.sum(est * mult),
          "tenths": F.sum(F.col("tenths_all") * mult)})
@@ -141,7 +141,7 @@ def surface_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), id_style: str
     main = parts.groupBy("job_id").agg(
         F.sum("n").alias("wo_count"), _names_from_partials().alias("services"),
         lead.alias("lead"), _year_from_partials(not fixed).alias("completion_year"),
-        F.sum("rep_area").alias("rep_area"), F.sum("act_qty").alias("act_qty"),
+        F.sum("rep_area").alias("rep_area"), exact_sum("act_qty").alias("act_qty"),
         F.sum("act_sum").alias("act_sum"), F.sum("est_sum").alias("est_sum"),
         task_count.cast("long").alias("task_count"),
         (F.sum("tenths") / 10.0).alias("labor_hours"),
@@ -270,7 +270,7 @@ def repair_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), style: str = "r
         m, mult, tcd,
         {"crack_sum": F.sum(crack * mult),
          "ccj": F.sum(F.when(is_ccj_service, F.coalesce(ccj, F.lit(0.0)) * mult)),
-         "act_qty": F.sum(total * mult),
+         "act_qty": exact_sum(total * mult),
          "act_sum": F.sum(act * mult),
          "est_sum": F.sum(est * mult),
          "tenths": F.sum(F.col("tenths_active") * mult)})
@@ -282,7 +282,7 @@ def repair_rollup(t: Tables, cfg: ReportConfig = ReportConfig(), style: str = "r
         F.min_by(F.col("lead"), F.col("first_key")).alias("lead"),
         _year_from_partials(not fixed).alias("completion_year"),
         F.sum("crack_sum").alias("crack_sum"), F.sum("ccj").alias("ccj"),
-        F.sum("act_qty").alias("act_qty"), F.sum("act_sum").alias("act_sum"),
+        exact_sum("act_qty").alias("act_qty"), F.sum("act_sum").alias("act_sum"),
         F.sum("est_sum").alias("est_sum"), task_count.cast("long").alias("task_count"),
         (F.sum("tenths") / 10.0).alias("labor_hours"),
         F.sum("equipment").alias("equipment"))

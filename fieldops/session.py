@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +56,29 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
+# Folders that ``materialize`` wrote for the innermost block of ``temporary_copies``.
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside this block when it ends.
+
+    Whatever is computed from them must be written (or collected) before the end.  Each block
+    removes its own copies only, so reports that run at the same time in other threads, and an
+    enclosing block whose copies this one reads, lose nothing.
+    """
+    mine: list[str] = []
+    token = _copies.set(mine)
+    try:
+        yield
+    finally:
+        _copies.reset(token)
+        for path in mine:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df, name: str = "table"):
     """Write ``df`` as Parquet under the shared checkpoint folder and return a DataFrame
     reading it.
@@ -60,9 +86,12 @@ def materialize(df, name: str = "table"):
     This cuts the lineage: consumers read the written rows, so a lost executor does not
     force a recomputation from the source tables, a result used by several branches of
     one plan is computed once, and each consumer reads only the columns it needs.
-    Every call writes a new folder; nothing is overwritten.
+    Every call writes a new folder; nothing is overwritten.  Inside ``temporary_copies`` the
+    folder goes when that block ends.
     """
     spark = df.sparkSession
     path = shared_dir(spark, "fieldops", "materialized", f"{name}-{uuid.uuid4().hex}")
+    if (mine := _copies.get()) is not None:
+        mine.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)

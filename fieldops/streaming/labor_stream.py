@@ -10,14 +10,17 @@ of tasks, not by time.
 Each micro-batch writes the new totals of the tasks it touched into
 ``<out>/updates/batch_id=<n>``, overwriting that partition if the batch is
 replayed after a failure, so a restart neither loses nor double-counts rows.
-``current_labor_hours`` takes each task's total from its latest batch and adds
-them up by work order.  ``compact_labor_hours`` writes a snapshot of the task
-totals, so later reads skip every batch before it.
+Then it brings the table of hours by work order up to date for the work orders
+of those tasks; only their buckets are rewritten.  ``refresh_labor_hours`` does
+so for all work orders, which takes in tasks that became known after their
+punches and work orders that moved to another job.  ``compact_labor_hours``
+writes a snapshot of the task totals, so later runs skip every batch before it.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,7 @@ from fieldops.functions.columns import minutes_to_tenths, punch_minutes
 from fieldops.operators.scope import scoped_work_orders
 from fieldops.sources.schemas import SCHEMAS
 from fieldops.sources.tables import Tables
+from fieldops.streaming.keyed_table import KeyedTable
 
 
 def labor_scope(t: Tables) -> DataFrame:
@@ -46,20 +50,27 @@ def streaming_labor_totals(spark: SparkSession, punches_dir: str) -> DataFrame:
     return punches.groupBy("task_id").agg(F.sum("tenths").alias("tenths"))
 
 
-def run_labor_hours_stream(spark: SparkSession, punches_dir: str, out_dir: str,
+def run_labor_hours_stream(tables: Callable[[], Tables], punches_dir: str, out_dir: str,
                            checkpoint_dir: str, available_now: bool = True,
                            processing_time: str | None = None):
     """Start (or resume from ``checkpoint_dir``) the labor-hours stream.
 
+    ``tables`` is called in every batch and gives tasks, work orders and jobs as they are then.
     With ``available_now`` the query processes everything present and stops;
     otherwise it runs on ``processing_time`` triggers.  Returns the query.
     """
+    spark = tables().spark
     updates = os.path.join(out_dir, "updates")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.select("task_id", "tenths", F.lit(batch_id).alias("batch_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(updates))
+        t = tables()
+        touched = spark.read.parquet(updates).where(F.col("batch_id") == batch_id).select("task_id")
+        orders = (t.tasks.select(F.col("id").alias("task_id"), "work_order_id")
+                  .join(touched, "task_id", "left_semi").select("work_order_id").distinct())
+        _hours_table(spark, out_dir).merge(_summed_hours(t, out_dir, orders), keys=orders)
 
     writer = (streaming_labor_totals(spark, punches_dir).writeStream
               .outputMode("update")
@@ -101,13 +112,32 @@ def _latest_tenths(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.select("task_id", "v.tenths", "v.batch_id")
 
 
-def current_labor_hours(t: Tables, out_dir: str) -> DataFrame:
-    """Hours per work order, as its tasks and job stand now: job_id, work_order_id, labor_hours."""
-    return (_latest_tenths(t.spark, out_dir).join(labor_scope(t), "task_id")
+def _summed_hours(t: Tables, out_dir: str, work_orders: DataFrame | None = None) -> DataFrame:
+    """Hours per work order (of ``work_orders`` only, if given), as its tasks and job stand now."""
+    scope = labor_scope(t)
+    if work_orders is not None:
+        scope = scope.join(work_orders, "work_order_id", "left_semi")
+    return (_latest_tenths(t.spark, out_dir).join(scope, "task_id")
             .groupBy("job_id", "work_order_id")
             .agg((F.sum("tenths") / 10.0).alias("labor_hours")))
 
 
+def _hours_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, os.path.join(out_dir, "by_work_order"), "work_order_id",
+                      "job_id long, work_order_id long, labor_hours double")
+
+
+def current_labor_hours(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The written table of hours: job_id, work_order_id, labor_hours."""
+    return _hours_table(spark, out_dir).read()
+
+
+def refresh_labor_hours(t: Tables, out_dir: str) -> DataFrame:
+    """Bring the table of hours in line with tasks, work orders and jobs as they stand now;
+    returns how many rows were changed: action, rows."""
+    return _hours_table(t.spark, out_dir).merge(_summed_hours(t, out_dir))
+
+
 def compact_labor_hours(spark: SparkSession, out_dir: str) -> int | None:
     """Write the current table as a snapshot up to the newest batch and commit it;
     returns that batch id (None before the first batch).  Safe to rerun: a snapshot

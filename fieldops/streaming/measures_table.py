@@ -1,35 +1,29 @@
 """A table of per-work-order measures, merged on every run.
 
-The table lives in a folder with two parts: ``data`` holds one complete snapshot
-per run and ``commits`` lists the versions whose write finished.  A run computes
-the measures, compares them with the last committed snapshot (rows to update,
-insert and delete), writes the merged result as the next version, each row with
-the action taken, and only then appends its commit row.  A run stopped half-way
-leaves an uncommitted folder that readers ignore, so running it again yields the
-same table.
+A run computes the measures and merges them into a ``KeyedTable``: rows are updated, inserted and
+deleted by work order, and only the buckets in which something changed are written.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import os
-import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops import config
 from fieldops.plans.base import work_order_measures
+from fieldops.session import temporary_copies
 from fieldops.sources.tables import Tables
+from fieldops.streaming.keyed_table import KeyedTable
 
-MEASURE_COLUMNS = ["work_order_id", "job_id", "category", "labor_hours", "total_material",
-                   "act_material", "est_material", "equipment", "task_count", "last_date",
-                   "next_date"]
+MEASURES = ("work_order_id long, job_id long, category long, labor_hours double, total_material double, "
+            "act_material double, est_material double, equipment long, task_count long, "
+            "last_date timestamp_ntz, next_date timestamp_ntz")
 
 
 def current_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
-    """Fresh measures of every in-scope work order (see MEASURE_COLUMNS)."""
+    """Fresh measures of every in-scope work order (see MEASURES)."""
     m = work_order_measures(t, as_of)
     return m.select(
         "work_order_id", "job_id", "category", F.col("labor_all").alias("labor_hours"),
@@ -38,48 +32,18 @@ def current_measures(t: Tables, as_of: _dt.datetime = config.DEFAULT_AS_OF) -> D
         F.col("active_tasks").cast("long").alias("task_count"), "last_date", "next_date")
 
 
-def _last_commit(spark: SparkSession, path: str) -> Row | None:
-    """The last committed version and its folder, or None when the table has no commit yet.
-    Only a missing commit folder means "new table"; any other read error is raised, so a
-    transient failure never starts the table over."""
-    try:
-        return (spark.read.parquet(os.path.join(path, "commits"))
-                .orderBy(F.desc("version")).first())
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+def _table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, "work_order_id", MEASURES)
 
 
 def read_measures_table(spark: SparkSession, path: str) -> DataFrame:
-    """The last committed snapshot of the table at ``path``."""
-    last = _last_commit(spark, path)
-    if last is None:
-        raise FileNotFoundError(f"no committed version under {path}")
-    return (spark.read.parquet(os.path.join(path, "data", last["folder"]))
-            .where(F.col("action") != "delete").select(*MEASURE_COLUMNS))
+    """The last whole version of the table at ``path``."""
+    return _table(spark, path).read()
 
 
 def merge_measures(t: Tables, path: str,
                    as_of: _dt.datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Merge fresh measures into the table at ``path`` by work_order_id and return
     the merge summary: action ('insert', 'update', 'delete', 'unchanged'), rows."""
-    spark = t.spark
-    fresh = current_measures(t, as_of)
-    last = _last_commit(spark, path)
-    data_cols = [c for c in MEASURE_COLUMNS if c != "work_order_id"]
-    old = fresh.limit(0) if last is None else read_measures_table(spark, path)
-    o = old.select("work_order_id", F.struct(*data_cols).alias("o"))
-    n = fresh.select("work_order_id", F.struct(*data_cols).alias("n"))
-    joined = o.join(n, "work_order_id", "full_outer")
-    action = (F.when(F.col("o").isNull(), "insert").when(F.col("n").isNull(), "delete")
-              .when(F.col("o").eqNullSafe(F.col("n")), "unchanged").otherwise("update"))
-    # Each row is written once, with what happened to it; readers leave out deleted ones.
-    version = 0 if last is None else last["version"] + 1
-    folder = f"{version}-{uuid.uuid4().hex}"
-    snapshot = os.path.join(path, "data", folder)
-    (joined.select("work_order_id", action.alias("action"), "n.*")
-     .write.parquet(snapshot))
-    (spark.createDataFrame([(version, folder)], "version long, folder string")
-     .write.mode("append").parquet(os.path.join(path, "commits")))
-    return spark.read.parquet(snapshot).groupBy("action").agg(F.count(F.lit(1)).alias("rows"))
+    with temporary_copies(t.spark):
+        return _table(t.spark, path).merge(current_measures(t, as_of))

@@ -1,6 +1,7 @@
 """Hand-computed cases for the scalar helpers and the JSON document readers."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from builders import ts
 from fieldops.functions import columns as C
 from fieldops.functions import json_docs as J
+from fieldops.operators.specs import tcd_text
 
 
 def one(spark, expr, value, type_="string"):
@@ -140,3 +142,32 @@ def test_completion_year_keeps_its_digits(spark):
     df = spark.createDataFrame(list(enumerate(docs)), "i int, f string")
     got = [r[0] for r in df.orderBy("i").select(tcd_text("f")).collect()]
     assert got == ["Fall - 2024", "Fall - 2024.0", "Fall - 2024", "Fall - TBD"]
+
+
+def test_numbers_keep_their_spelling(spark):
+    # Documents made up for the test.
+    years = {"2.50": "2.50", "1e3": "1e3", "-0": "-0", "0": "0", "2024": "2024", '"2024 "': "2024 ", "null": "TBD",
+             "2.5e-1": "2.5e-1", "[1]": "TBD", "12345678901234567890123": "12345678901234567890123"}
+    doc = '{"note":"x \\" 5, [6:7]","serviceConditions":{"completion_year":%s},"areaDetails":[{"area_length":%s}]}'
+    df = spark.createDataFrame([(doc % (y, y), y) for y in years], "fields string, y string")
+    got = df.select("y", tcd_text("fields").alias("tcd"),
+                    J.area_value_text(J.area_texts("fields")[0], "area_length").alias("v")).collect()
+    assert {r["y"]: r["tcd"] for r in got} == {y: f"TBD - {v}" for y, v in years.items()}
+    assert {r["y"]: r["v"] for r in got} == {y: None if v == "TBD" else v for y, v in years.items()}
+    bad = ["{1:2}", '{"a":01}', '{"a":--5}', '{"a":1.2.3}', '{"a":-}', '{"a":1 2}']
+    df = spark.createDataFrame([(b,) for b in bad], "fields string")
+    assert df.where(J.is_invalid_document("fields")).count() == len(bad)
+    assert df.where(F.try_parse_json(J.spelled_numbers("fields")).isNotNull()).count() == 0
+
+
+def test_exact_sum_ignores_row_order(spark):
+    values = [0.1, 0.2, 0.3, 1e8 + 0.7, -3.3, 1234.5678, 0.0001] * 50
+    sums = set()
+    for seed in range(4):
+        random.Random(seed).shuffle(values)
+        df = spark.createDataFrame([(v,) for v in values], "v double").repartition(seed + 1)
+        sums.add(df.agg(C.exact_sum("v")).first()[0])
+    assert len(sums) == 1 and sums.pop() == pytest.approx(sum(values), rel=1e-12)
+    rest = spark.createDataFrame([(1, None), (2, float("inf")), (2, 1.0), (3, 1e300), (3, None)], "k int, v double")
+    got = {r[0]: r[1] for r in rest.groupBy("k").agg(C.exact_sum("v")).collect()}
+    assert got == {1: None, 2: float("inf"), 3: 1e300}

@@ -55,3 +55,33 @@ def test_measures_scan_each_child_table_once(spark, data_root):
 def test_labor_summaries_do_not_read_material(spark, data_root, name):
     df = getattr(entrypoints, name)(spark, os.path.join(data_root, "sf0.001"))
     assert "task_material.parquet" not in plan_text(df)
+
+
+def test_detail_report_parses_each_document_once(spark, data_root, monkeypatch):
+    from fieldops.plans import reports
+    plans = []
+
+    def kept(df, name="table", write=reports.materialize):
+        plans.append(plan_text(df))
+        return write(df, name)
+    monkeypatch.setattr(reports, "materialize", kept)
+    plans.append(plan_text(entrypoints.work_order_report(spark, os.path.join(data_root, "sf0.001"))))
+    scans = [p for p in plans if "work_order_services_json.parquet" in p]
+    assert len(scans) == 1 and scans[0].count("work_order_services_json.parquet]") == 1
+
+
+def test_copies_go_with_their_report(spark, data_root):
+    from fieldops.session import materialize, shared_dir, temporary_copies
+
+    def copies():
+        root = shared_dir(spark, "fieldops", "materialized")
+        return set(os.listdir(root)) if os.path.isdir(root) else set()
+
+    folder = os.path.join(data_root, "sf0.001")
+    before = copies()
+    with temporary_copies(spark):
+        running = materialize(spark.range(5), "running")
+        entrypoints.report_bundle(spark, folder).collect()
+        # The finished bundle took its own copies along, not those of the report around it.
+        assert len(copies() - before) == 1 and running.count() == 5
+    assert copies() == before
