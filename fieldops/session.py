@@ -56,8 +56,8 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
-# Folders that ``materialize`` wrote for the innermost block of ``temporary_copies``.
-_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+# Folders that ``materialize`` wrote for each open block of ``temporary_copies``, the innermost last.
+_copies: ContextVar[tuple[list[str], ...]] = ContextVar("copies", default=())
 
 
 @contextmanager
@@ -69,7 +69,7 @@ def temporary_copies(spark: SparkSession) -> Iterator[None]:
     enclosing block whose copies this one reads, lose nothing.
     """
     mine: list[str] = []
-    token = _copies.set(mine)
+    token = _copies.set((*_copies.get(), mine))
     try:
         yield
     finally:
@@ -79,7 +79,7 @@ def temporary_copies(spark: SparkSession) -> Iterator[None]:
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def materialize(df, name: str = "table"):
+def materialize(df, name: str = "table", outlive: bool = False):
     """Write ``df`` as Parquet under the shared checkpoint folder and return a DataFrame
     reading it.
 
@@ -87,11 +87,12 @@ def materialize(df, name: str = "table"):
     force a recomputation from the source tables, a result used by several branches of
     one plan is computed once, and each consumer reads only the columns it needs.
     Every call writes a new folder; nothing is overwritten.  Inside ``temporary_copies`` the
-    folder goes when that block ends.
+    folder goes when that block ends; with ``outlive``, when the block around it ends.
     """
     spark = df.sparkSession
     path = shared_dir(spark, "fieldops", "materialized", f"{name}-{uuid.uuid4().hex}")
-    if (mine := _copies.get()) is not None:
-        mine.append(path)
+    blocks = _copies.get()[:-1] if outlive else _copies.get()
+    if blocks:
+        blocks[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
