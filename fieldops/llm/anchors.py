@@ -55,3 +55,14 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     total = np.concatenate([[0], np.cumsum(inside)])
     windows = np.diff(total[first], append=total[-1])
     return text[first], first - (ends - sizes)[text[first]], windows, hashes[low[first].astype(np.int64)]
+
+
+def anchor_places(bodies: list[bytes], anchors: list[int]) -> list[int]:
+    """Where in each segment its anchor (a signed hash) starts."""
+    sizes = np.array([len(b) for b in bodies], np.int64)
+    if not len(sizes):
+        return []
+    starts = np.cumsum(sizes) - sizes
+    hashes = _hashes(np.frombuffer(b"".join(bodies), np.uint8)).view(np.int64)
+    same = np.flatnonzero(hashes == np.repeat(np.array(anchors, np.int64), sizes)[:len(hashes)])
+    return (same[np.searchsorted(same, starts)] - starts).tolist()

@@ -4,9 +4,12 @@ A passage is any 200 bytes that also start elsewhere.  Documents are cut into se
 anchors (see ``anchors``): equal windows of 200 bytes have equal anchors, so they meet in one shard
 if segments are dealt by anchor.  Segments whose anchor occurs once hold nothing repeated and
 stay behind.  Each shard sorts all suffixes of its segments; a window is repeated if it shares
-200 bytes with a neighbour in that order.  The segments of a very frequent anchor, such as one in a
-common phrase with differing text around it, are too many for one shard: their windows are
-compared by digest, which any number of tasks can share.
+200 bytes with a neighbour in that order.
+
+A very frequent anchor, such as one in a common passage with differing text around it, has too many
+segments for one shard.  They are cut into short runs of windows at fixed distances from the anchor,
+and each run gets a new anchor: all bytes that its windows have in common.  The shorter the run, the
+longer that anchor, so runs in differing text part company, while equal windows stay together.
 """
 
 from __future__ import annotations
@@ -19,15 +22,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldops.llm.anchors import WINDOW, segments
+from fieldops.llm.anchors import WINDOW, anchor_places, segments
 from fieldops.llm.induced_sorting import common_prefixes, sort_suffixes
 from fieldops.llm.texts import map_batches, map_texts, sliced
-from fieldops.session import materialize
+from fieldops.session import materialize, temporary_copies
 
-SHARD_BYTES = 2 << 20  # text of an average shard; sorting takes some 50 times that
+SHARD_BYTES = 2 << 20  # text that is sorted at a time; sorting takes some 50 times that
 
-# Segments of one anchor that hold more text than this are not sorted together.
+# Segments of one anchor that hold more text than this are cut into runs of fewer windows, first of
+# the first number in RUNS.  Runs of one window with equal anchors are copies.
 GROUP_BYTES = SHARD_BYTES // 16
+RUNS = (24, 4, 1)
 
 # A segment's place is its first byte times this, plus its number of windows.
 _PLACE = 256
@@ -61,7 +66,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
     each = _anchors(docs)
     # Written, so that Spark can split the join below at an anchor that very many documents have.
     shared = materialize(each.groupBy("anchor").count().filter("count > 1").select("anchor"), "shared")
-    lists = each.join(shared, "anchor").groupBy("k1").agg(F.collect_list(F.struct("place", "anchor")).alias("own"))
+    lists = each.join(shared, "anchor").groupBy("k1").agg(F.collect_set(F.struct("place", "anchor")).alias("own"))
     rows = _keyed(docs).drop("doc_id").join(lists, "k1").select(
         "k1", "k2", "text", F.col("own.place").alias("places"), F.col("own.anchor").alias("anchors"))
 
@@ -83,7 +88,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
                 kinds = [pa.int64()] * 4 + [pa.binary()] * 2
                 yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), kinds)], names=[*out])
     return materialize(map_batches(
-        rows, run, "k1 long, k2 long, start long, anchor long, segment binary, body binary"), "segments")
+        rows, run, "k1 long, k2 long, start long, anchor long, segment binary, body binary"), "segments", outlive=True)
 
 
 def repeated_windows(bodies: list[bytes], again: np.ndarray) -> list[list[int]]:
@@ -105,67 +110,93 @@ def repeated_windows(bodies: list[bytes], again: np.ndarray) -> list[list[int]]:
     return [r.tolist() for r in np.split(runs, 2 * np.searchsorted(owner, np.arange(1, len(bodies))))]
 
 
-def _dealt(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``bodies`` whose anchor has few enough to be sorted in one shard, and the others."""
-    large = materialize(bodies.groupBy("anchor").agg(F.sum(F.length("body")).alias("size")).filter(
-        F.col("size") > GROUP_BYTES).select("anchor"), "large")
-    return bodies.join(large, "anchor", "left_anti"), bodies.join(large, "anchor", "left_semi")
-
-
 def _sorted_shards(bodies: DataFrame) -> DataFrame:
-    """(segment, runs) of the segments with repeated windows, from sorted suffixes."""
-    total = bodies.agg(F.sum(F.length("body"))).first()[0] or 0
+    """(segment, runs) of the segments with repeated windows, from sorted suffixes.
 
+    Spark sorts each task's segments by anchor, on disk if need be.  The task then sorts the suffixes
+    of SHARD_BYTES of text at a time, always of whole anchors.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts: dict[bytes, bytes] = {}
         times: dict[bytes, int] = {}
+        size, last = 0, None
+
+        def found():
+            runs = repeated_windows([*texts.values()], np.array([times[d] > 1 for d in texts])) if texts else []
+            some = [(d, r) for d, r in zip(texts, runs) if r]
+            return pa.RecordBatch.from_arrays([pa.array([d for d, _ in some], pa.binary()),
+                                               pa.array([r for _, r in some], pa.list_(pa.int64()))],
+                                              names=["segment", "runs"])
+
         for batch in batches:
-            for digest, body in zip(batch.column("segment").to_pylist(), batch.column("body").to_pylist()):
+            for anchor, digest, body in zip(*(batch.column(c).to_pylist() for c in ("anchor", "segment", "body"))):
+                if anchor != last and size > SHARD_BYTES:
+                    yield found()
+                    texts, times, size = {}, {}, 0
+                last = anchor
+                size += len(body)
                 texts[digest] = body or texts.get(digest, b"")
                 times[digest] = times.get(digest, 0) + 1
-        if texts:
-            runs = repeated_windows([*texts.values()], np.array([times[d] > 1 for d in texts]))
-            some = [(d, r) for d, r in zip(texts, runs) if r]
-            yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in some], pa.binary()),
-                                              pa.array([r for _, r in some], pa.list_(pa.int64()))],
-                                             names=["segment", "runs"])
-    return map_batches(
-        bodies.select("anchor", "segment", "body").repartition(total // SHARD_BYTES + 1, "anchor"), run,
-        "segment binary, runs array<long>")
+        yield found()
+    rows = bodies.select("anchor", "segment", "body").repartition("anchor").sortWithinPartitions("anchor")
+    return map_batches(rows, run, "segment binary, runs array<long>")
 
 
-def _compared_windows(bodies: DataFrame) -> DataFrame:
-    """(segment, runs) of the segments with repeated windows, from a digest of every window."""
+def _cut(bodies: DataFrame, width: int) -> DataFrame:
+    """``bodies`` cut into runs of at most ``width`` windows: whole (the segment), first (the run's
+    first window in it), place (of the anchor, for the next cut), anchor, segment and body."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times: dict[bytes, int] = {}
         for batch in batches:
-            for part in sliced(batch, "body", 1 << 16):
-                sizes = [len(b) - WINDOW + 1 for b in part.column("body").to_pylist()]
-                owner = np.repeat(np.arange(len(sizes)), sizes)
-                digests = [xxhash.xxh3_128_digest(b[i:i + WINDOW])
-                           for b, n in zip(part.column("body").to_pylist(), sizes) for i in range(n)]
-                at = np.concatenate([np.arange(n) for n in sizes])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("segment").take(pa.array(owner)), part.column("times").take(pa.array(owner)),
-                     pa.array(at, pa.int64()), pa.array(digests, pa.binary())],
-                    names=["segment", "times", "at", "window"])
+            out = {n: [] for n in ("whole", "first", "place", "anchor", "segment", "body")}
+            rows = [batch.column(c).to_pylist() for c in ("segment", "times", "body")]
+            places = batch.column("place").to_pylist()
+            if places and places[0] is None:
+                places = anchor_places(rows[2], batch.column("anchor").to_pylist())
+            for whole, copies, body, place in zip(*rows, places):
+                windows, first = len(body) - WINDOW + 1, 0
+                while first < windows:
+                    # Runs end where the distance from a window's start to the anchor is a multiple.
+                    end = min(windows, first + (place - first) % width + 1)
+                    piece = body[first:end + WINDOW - 1]
+                    # What all windows of a full run have in common, so that a shorter one gets the same anchor.
+                    part = (place - first) // width
+                    core = place - part * width
+                    shared = body[core:core - width + 1 + WINDOW]
+                    digest = xxhash.xxh3_128_digest(piece)
+                    key = xxhash.xxh3_64_intdigest(shared, seed=part) - (1 << 63)
+                    for _ in range(min(copies, 2)):
+                        n = times[digest] = times.get(digest, 0) + 1
+                        mark = piece if n == 1 else b"" if n == 2 else None
+                        for name, value in zip(out, (whole, first, place - first, key, digest, mark)):
+                            out[name].append(value)
+                    first = end
+            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), kinds)], names=[*out])
 
     # An empty body stands for a further copy of its segment.
-    once = bodies.groupBy("segment").agg(F.count("*").alias("times"), F.max("body").alias("body"))
-    windows = map_batches(once.select("segment", "times", "body"), run,
-                          "segment binary, times long, at long, window binary")
-    repeated = materialize(windows.groupBy("window").agg(F.sum("times").alias("n")).filter("n > 1").select("window"),
-                           "windows")
-    at = F.col("at")
-    first = F.filter(at, lambda x, i: F.coalesce(F.get(at, i - 1) != x - 1, F.lit(True)))
-    last = F.filter(at, lambda x, i: F.coalesce(F.get(at, i + 1) != x + 1, F.lit(True)))
-    return windows.join(repeated, "window", "left_semi").groupBy("segment").agg(F.sort_array(F.collect_list("at")).alias("at")).select(
-        "segment", F.flatten(F.zip_with(first, last, lambda a, b: F.array(a, b + 1))).alias("runs"))
+    once = bodies.groupBy("anchor", "segment").agg(
+        F.count("*").alias("times"), F.max("body").alias("body"), F.max("place").alias("place"))
+    return map_batches(once, run, "whole binary, first long, place long, anchor long, segment binary, body binary")
 
 
-def _repeats(found: DataFrame) -> DataFrame:
-    """(segment, runs) of all segments with repeated windows."""
-    few, many = _dealt(found.filter("body is not null").select("anchor", "segment", "body"))
-    return materialize(_sorted_shards(few).union(_compared_windows(many)), "repeats")
+def _repeats(bodies: DataFrame, widths: tuple[int, ...] = RUNS) -> DataFrame:
+    """(segment, runs) of all segments with repeated windows; a segment can have several rows."""
+    large = materialize(bodies.groupBy("anchor").agg(F.sum(F.length("body")).alias("size")).filter(
+        F.col("size") > GROUP_BYTES).select("anchor"), "large")
+    if large.isEmpty():
+        return _sorted_shards(bodies)
+    found = _sorted_shards(bodies.join(large, "anchor", "left_anti"))
+    many = bodies.join(large, "anchor", "left_semi")
+    cut = materialize(_cut(many, widths[0]), "runs")
+    marked = cut.filter("body is not null").select("anchor", "segment", "body", "place")
+    if widths[1:]:
+        again = materialize(_repeats(marked, widths[1:]), "repeats")
+    else:
+        again = marked.groupBy("segment").count().filter("count > 1").select(
+            "segment", F.array(F.lit(0), F.lit(1)).cast("array<long>").alias("runs"))
+    return found.union(cut.select("whole", "first", "segment").distinct().join(again, "segment").select(
+        F.col("whole").alias("segment"), F.transform("runs", lambda r: r + F.col("first")).alias("runs")))
 
 
 def _removed(data: bytes, runs: list[int] | None) -> tuple[int, int, bytes]:
@@ -189,8 +220,12 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     binary, as a cut may fall inside a character.  Null texts are empty; repeated rows are copies
     like any other; an empty table gives no rows.
     """
-    found = _candidates(docs)
-    runs = found.select("k1", "k2", "start", "segment").join(_repeats(found), "segment").select(
+    with temporary_copies(docs.sparkSession):
+        found = _candidates(docs)
+    with temporary_copies(docs.sparkSession):
+        marked = found.filter("body is not null").select("anchor", "segment", "body", F.lit(None).cast("long").alias("place"))
+        repeats = materialize(_repeats(marked), "repeats", outlive=True)
+    runs = found.select("k1", "k2", "start", "segment").join(repeats, "segment").select(
         "k1", "k2", F.transform("runs", lambda r: r + F.col("start")).alias("runs")).groupBy("k1", "k2").agg(
         F.flatten(F.collect_list("runs")).alias("runs"))
 
