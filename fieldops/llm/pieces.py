@@ -10,6 +10,7 @@ from __future__ import annotations
 import codecs
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -20,9 +21,9 @@ from pyspark.sql import DataFrame
 from fieldops.llm.texts import map_texts
 
 SPACE = "▁"  # stands for a space in pieces
-# Words kept with their ids for the next texts, and the longest word kept.
+# Words of at most SHORT_WORD letters that are kept with their ids for the next texts.
 CACHED_WORDS = 300_000
-CACHED_LETTERS = 40
+SHORT_WORD = 40
 
 _TAIL = re.compile(b"(?: |%b)*\\Z" % SPACE.encode())
 
@@ -102,7 +103,7 @@ class PieceModel:
         self._map = CharacterMap(rules.precompiled_charsmap) if rules.precompiled_charsmap else None
         self._prefix, self._trim = rules.add_dummy_prefix, rules.remove_extra_whitespaces
         self._ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == NORMAL}
-        self._scores = [p.score for p in proto.pieces]
+        self._costs = {p.piece: -p.score for p in proto.pieces if p.type == NORMAL and len(p.piece) > 1}
         self._bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
         self._control = [i for i, p in enumerate(proto.pieces) if p.type == CONTROL]
         #: Bytes of normalised text that each id covers.
@@ -153,16 +154,29 @@ class PieceModel:
             written, origin = SPACE + written, np.concatenate([np.repeat(origin[:1], len(SPACE.encode())), origin])
         return written, np.append(origin, after)
 
-    def _merged(self, word: str) -> bytes:
-        """Ids of one word: the best-scored neighbours are joined first, the leftmost of equals."""
-        ids, scores = self._ids, self._scores
-        parts: list[str] = [*word]
+    def _merged(self, word: str) -> list[str]:
+        """The pieces of one word: the best-scored neighbours are joined first, the leftmost of equals."""
+        cost, parts, none = self._costs.get, [*word], float("inf")
+        pairs = [cost(a + b, none) for a, b in zip(parts, parts[1:])]
+        while pairs and (least := min(pairs)) < none:
+            i = pairs.index(least)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i:
+                pairs[i - 1] = cost(parts[i - 1] + parts[i], none)
+            if i < len(pairs):
+                pairs[i] = cost(parts[i] + parts[i + 1], none)
+        return parts
+
+    def _merged_long(self, word: str) -> list[str]:
+        """``_merged`` with a queue, whose time grows hardly faster than the word."""
+        costs, parts = self._costs, [*word]
         after, before = [*range(1, len(parts) + 1)], [*range(-1, len(parts) - 1)]
         queue: list[tuple] = []
 
         def offer(left: int, right: int) -> None:
-            if left >= 0 and right < len(parts) and (i := ids.get(both := parts[left] + parts[right])) is not None:
-                heapq.heappush(queue, (-scores[i], left, right, both))
+            if left >= 0 and right < len(parts) and (both := parts[left] + parts[right]) in costs:
+                heapq.heappush(queue, (costs[both], left, right, both))
 
         for i in range(len(parts) - 1):
             offer(i, i + 1)
@@ -177,17 +191,18 @@ class PieceModel:
                 before[after[left]] = left
             offer(before[left], left)
             offer(left, after[left])
-        out: list[int] = []
-        for p in filter(None, parts):
-            i = ids.get(p)
-            out += [i] if i is not None else [self._bytes[b] for b in p.encode()]
-        return np.array(out, "<u4").tobytes()
+        return [*filter(None, parts)]
 
     def _word(self, word: str) -> bytes:
         found = self._known.get(word)
         if found is None:
-            found = self._merged(word)
-            if len(word) <= CACHED_LETTERS and len(self._known) < CACHED_WORDS:
+            short = len(word) <= SHORT_WORD
+            out: list[int] = []
+            for p in self._merged(word) if short else self._merged_long(word):
+                i = self._ids.get(p)
+                out += [i] if i is not None else [self._bytes[b] for b in p.encode()]
+            found = array("I", out).tobytes()
+            if short and len(self._known) < CACHED_WORDS:
                 self._known[word] = found
         return found
 
