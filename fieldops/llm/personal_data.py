@@ -9,7 +9,7 @@ found in the same way, beside words that stand by emails.  All steps are Spark e
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.llm.texts import boxed, unboxed
@@ -63,7 +63,39 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _placed(text: Column, pattern: str, values: Column, wanted, details) -> Column:
+# Spark copies what an aggregate carries from element to element.  Long arrays are therefore walked in
+# parts of this many, so that the time for a text grows with its matches, not with their square.
+PART = 256
+BLOCK = 4096  # characters
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)``, computing ``value`` once however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _before(items: Column, measure, combine) -> Column:
+    """For each element the ``measure`` of all earlier ones, combined from zero on."""
+    zero = F.lit(0).cast("long")
+
+    def fold(part, start=zero):
+        return F.aggregate(part, start, combine)
+
+    def walk(part, start):
+        return F.aggregate(
+            part, F.struct(start.alias("at"), F.array().cast("array<bigint>").alias("out")),
+            lambda acc, m: F.struct(combine(acc["at"], m).alias("at"), F.array_append(acc["out"], acc["at"]).alias("out")),
+            lambda acc: acc["out"])
+
+    def in_parts(sizes):
+        starts = F.sequence(F.lit(1), F.greatest(F.size(sizes), F.lit(1)), F.lit(PART))
+        return _with(F.transform(starts, lambda i: F.slice(sizes, i, PART)), lambda parts: _with(
+            F.transform(parts, lambda part: fold(part)), lambda whole: F.flatten(F.transform(
+                parts, lambda part, i: walk(part, fold(F.slice(whole, F.lit(1), i)))))))
+    return _with(F.transform(items, lambda s: measure(s).cast("long")), in_parts)
+
+
+def _placed(text: Column, pattern: str, values: Column, wanted, details=None) -> Column:
     """Those matches (``values``) that are ``wanted``, as structs of start, end and ``details``.
 
     ``details`` gets the match and the text before and after it, up to the matches beside it.
@@ -73,20 +105,20 @@ def _placed(text: Column, pattern: str, values: Column, wanted, details) -> Colu
     steps = F.arrays_zip(values.alias("value"), F.slice(gaps, 1, n).alias("before"),
                          F.slice(gaps, 2, n).alias("after"))
 
-    def struct(at, s):
-        start = (at + F.length(s["before"])).cast("long")
-        return F.struct(start.alias("start"), (start + F.length(s["value"])).cast("long").alias("end"),
-                        *details(s["value"], s["before"], s["after"]))
+    def placed(steps):
+        at = _before(steps, lambda s: F.length(s["before"]) + F.length(s["value"]), lambda a, b: a + b)
+        some = F.filter(F.zip_with(steps, at, lambda s, a: F.struct(s.alias("s"), a.alias("at"))),
+                        lambda x: wanted(x["s"]["value"]))
 
-    none = F.filter(F.transform(steps, lambda s: struct(F.lit(0), s)), lambda s: F.lit(False))
-    found = F.aggregate(
-        steps, F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")),
-        lambda acc, s: F.struct(
-            (acc["at"] + F.length(s["before"]) + F.length(s["value"])).cast("long").alias("at"),
-            F.when(wanted(s["value"]), F.array_append(acc["found"], struct(acc["at"], s)))
-            .otherwise(acc["found"]).alias("found")),
-        lambda acc: acc["found"])
-    return F.when(n > 0, found).otherwise(none)
+        def span(x):
+            start, s = x["at"] + F.length(x["s"]["before"]), x["s"]
+            return F.struct(start.alias("start"), (start + F.length(s["value"])).alias("end"),
+                            *(details(s["value"], s["before"], s["after"]) if details else ()))
+        return F.transform(some, span)
+
+    kind = "struct<start: bigint, end: bigint" + (
+        ", digits: string, known: int, left: string, right: string>" if details else ">")
+    return F.when(n > 0, _with(steps, placed)).otherwise(F.array().cast(f"array<{kind}>"))
 
 
 def _of_kind(spans: Column, kind: int) -> Column:
@@ -111,7 +143,7 @@ def _spans(rows: DataFrame) -> DataFrame:
         "_number": F.regexp_extract_all(text, F.lit(NUMBER), F.lit(0)),
         "_address": F.when(text.rlike(r"(?i)@|[(\[]at[)\]]"), F.regexp_extract_all(text, F.lit(ADDRESS), F.lit(0)))
         .otherwise(none)})
-    base = [_placed(text, PATTERNS[k], F.col(f"_{k}"), lambda v, k=k: _valid(k, v), lambda *_: ())
+    base = [_placed(text, PATTERNS[k], F.col(f"_{k}"), lambda v, k=k: _valid(k, v))
             for k in KINDS]
     base = [_of_kind(spans, i) for i, spans in enumerate(base)]
 
@@ -175,14 +207,27 @@ def identifiers_by_context(numbers: DataFrame) -> DataFrame:
     return found.select("digits", "kind")
 
 
+def _apart(spans: DataFrame, others: DataFrame) -> DataFrame:
+    """``spans`` that overlap none of ``others`` in the same row, from one pass over both in order."""
+    both = spans.withColumn("base", F.lit(False)).unionByName(
+        others.join(spans.select("row_number").distinct(), "row_number", "left_semi").withColumn("base", F.lit(True)))
+    order = Window.partitionBy("row_number").orderBy("start", F.desc("base"))
+    reach = F.max(F.when(F.col("base"), F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    next_start = F.min(F.when(F.col("base"), F.col("start"))).over(
+        Window.partitionBy("row_number").orderBy(F.desc("start"), "base").rowsBetween(Window.unboundedPreceding, 0))
+    return both.select("*", reach.alias("reach"), next_start.alias("next")).filter(
+        ~F.col("base") & (F.coalesce("reach", "start") <= F.col("start"))
+        & (F.coalesce("next", "end") >= F.col("end"))).select(*spans.columns)
+
+
 def _found(rows: DataFrame, drop: str = "") -> DataFrame:
     """``rows`` with ``base`` and ``spans``: all spans, sorted by kind and start."""
     rows = materialize(_spans(rows).drop(drop).withColumn(
         "row_number", F.monotonically_increasing_id()), "spans")
-    numbers = rows.select("row_number", "base", F.explode("numbers").alias("n")).select(
-        "row_number", "base", "n.*")
-    more = numbers.filter(F.coalesce("known", F.lit(OTHER)) == OTHER).join(identifiers_by_context(numbers), "digits").filter(
-        ~F.exists("base", lambda b: (b["start"] < F.col("end")) & (F.col("start") < b["end"]))).groupBy(
+    numbers = rows.select("row_number", F.explode("numbers").alias("n")).select("row_number", "n.*")
+    more = numbers.filter(F.coalesce("known", F.lit(OTHER)) == OTHER).join(
+        identifiers_by_context(numbers), "digits").select("row_number", "kind", "start", "end")
+    more = _apart(more, rows.select("row_number", F.explode("base").alias("b")).select("row_number", "b.*")).groupBy(
         "row_number").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
     return rows.join(more, "row_number", "left").withColumn("spans", F.array_sort(
         F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more"))))
@@ -216,13 +261,23 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     rows = _found(boxed(docs))
     marks = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     text = F.col("text")
-    masked = F.aggregate(
-        F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"]))),
-        F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= acc["at"], F.concat(
-                acc["out"], F.substring(text, (acc["at"] + 1).cast("int"), (s["start"] - acc["at"]).cast("int")),
-                F.get(marks, s["kind"]))).otherwise(acc["out"]).alias("out")),
-        lambda acc: F.concat(acc["out"], F.substring(text, (acc["at"] + 1).cast("int"), F.length(text))))
+    # Finding the n-th character means counting from the start, so texts are cut into blocks first.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def between(blocks, start, end):
+        first = F.floor(start / BLOCK).cast("int")
+        some = F.slice(blocks, first + 1, (F.floor((end - 1) / BLOCK) - first + 1).cast("int"))
+        return F.when(end > start, F.substring(F.array_join(some, ""), (start % BLOCK + 1).cast("int"),
+                                               (end - start).cast("int"))).otherwise("")
+
+    # A last span without a kind stands at the end, so that the text before it is added too.
+    end = F.length(text).cast("long")
+    ordered = F.array_append(F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"]))),
+                             F.struct(end.alias("start"), end.alias("end"), F.lit(None).cast("int").alias("kind")))
+
+    def pieces(spans, blocks):
+        reached = _before(spans, lambda s: s["end"], lambda a, b: F.greatest(a, b))
+        return F.zip_with(spans, reached, lambda s, at: F.when(s["start"] >= at, F.concat(
+            between(blocks, at, s["start"]), F.coalesce(F.get(marks, s["kind"]), F.lit("")))).otherwise(""))
+    masked = F.array_join(_with(blocks, lambda b: _with(ordered, lambda s: pieces(s, b))), "")
     return unboxed(rows.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(text)), docs)
