@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,11 +11,10 @@ from pyspark.sql import functions as F
 from fieldops.llm.texts import map_texts
 
 UNKNOWN = "und"
-# Bounds of the labelled sample that is brought to Spark's driver for fitting.  Predictions read
-# every text whole.
-SAMPLE_PER_LANGUAGE = 400
-MAX_LANGUAGES = 200
-LANDMARKS_PER_LANGUAGE = 32
+# Bounds of the labelled sample that is brought to Spark's driver for fitting: texts and landmarks of
+# a language, and of all together, which many languages share evenly.  Predictions read every text whole.
+SAMPLE_PER_LANGUAGE, SAMPLE = 400, 80_000
+LANDMARKS_PER_LANGUAGE, LANDMARKS = 32, 6_400
 
 # Texts are compared in segments of this many characters; a text's scores are their mean.
 SEGMENT_CHARS = 4096
@@ -25,8 +23,6 @@ HASH_BITS = 14
 BATCH_SEGMENTS = 256
 RIDGE = 0.1
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def _presence(segments: list[np.ndarray]) -> np.ndarray:
     """One row per segment: 1 where a hashed n-gram is present, divided by the row's length."""
@@ -67,7 +63,7 @@ class LanguageModel:
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         parts, owner = [], []
         for i, text in enumerate(texts):
-            if self.languages and text and _LETTER.search(text):
+            if self.languages and text and any(map(str.isalpha, text)):
                 own = _segments(text)
                 parts += own
                 owner += [i] * len(own)
@@ -85,26 +81,28 @@ def fit_language(docs: DataFrame) -> LanguageModel:
     """Fit on a bounded sample of the rows with a text and a ``lang``.
 
     Nyström's method replaces the kernel between all pairs of texts by the kernel with a few
-    landmarks; kernel ridge regression then separates each language from the rest.  Beyond
-    MAX_LANGUAGES the most frequent are learned.  Without rows, nothing can be predicted but
-    ``und``.
+    landmarks; kernel ridge regression then separates each language from the rest.  Every
+    language is learned, each from one segment, from anywhere in the text, of the sampled rows.
+    Repeated rows are sampled together.  Without rows, nothing can be predicted but ``und``.
     """
     known = docs.filter("lang is not null and text <> ''")
-    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().orderBy(
-        F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
+    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros((0, 1 << HASH_BITS), np.float32), np.zeros((0, 0)))
     parts = 1_000_000
+    each = max(2, min(SAMPLE_PER_LANGUAGE, SAMPLE // len(counts)))
+    marks = max(1, min(LANDMARKS_PER_LANGUAGE, LANDMARKS // len(counts)))
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - SEGMENT_CHARS, F.lit(0)) + 1) + 1
     share = F.create_map(*[F.lit(x) for lang, n in counts.items()
-                           for x in (lang, min(parts, SAMPLE_PER_LANGUAGE * parts // n + 1))])
+                           for x in (lang, min(parts, each * parts // n + 1))])
     rows = known.withColumn("h", F.xxhash64("text")).filter(
         F.pmod("h", F.lit(parts)) < F.get(F.array(F.try_element_at(share, F.col("lang"))), F.lit(0))).select(
-        "lang", F.substring("text", 1, SEGMENT_CHARS).alias("text"), "h").orderBy("h", "text").limit(
-        2 * SAMPLE_PER_LANGUAGE * len(counts)).collect()
+        "lang", F.substring("text", start, F.lit(SEGMENT_CHARS)).alias("text"), "h").orderBy("h", "text").limit(
+        2 * each * len(counts)).collect()
     languages = sorted({r.lang for r in rows})
     x = _presence([_segments(r.text)[0] for r in rows])
     y = np.array([languages.index(r.lang) for r in rows])
-    chosen = np.concatenate([np.flatnonzero(y == k)[:LANDMARKS_PER_LANGUAGE] for k in range(len(languages))])
+    chosen = np.concatenate([np.flatnonzero(y == k)[:marks] for k in range(len(languages))])
     landmarks = x[chosen]
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     good = values > 1e-6 * values.max()
@@ -121,7 +119,8 @@ def fit_language(docs: DataFrame) -> LanguageModel:
 def predict_language(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns, ``lang_pred`` and ``score`` (0 to 1) of every whole text.
 
-    Null texts and texts without a letter are ``und`` with score 0.
+    Null texts and texts without a letter are ``und`` with score 0.  Repeated rows are all
+    returned; an empty table gives no rows.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(docs, lambda: sent.value.predict, {"lang_pred": "string", "score": "double"}, keep=keep)
