@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fieldops import config
 from fieldops.config import ReportConfig
 from fieldops.operators import (completion, counts, dates, equipment, header, labor, material,
-                                ranking, scope, specs, subcontractors)
+                                ranking, scope, specs, subcontractors, timesheets)
 from fieldops.plans import base, job_groups, layouts, performance, reports, rollups
 from fieldops.session import shared_dir, temporary_copies
 from fieldops.sources.tables import Tables, load_tables, source_load as _source_load
@@ -52,6 +52,7 @@ def jobs_with_field_work(spark, path): return scope.jobs_with_field_work(_t(spar
 def next_work_date(spark, path): return dates.next_work_date(_t(spark, path), AS_OF)
 def last_work_date(spark, path): return dates.last_work_date(_t(spark, path), AS_OF)
 def punch_minutes(spark, path): return labor.punch_minutes(_t(spark, path))
+def crew_timesheets(spark, path): return timesheets.crew_timesheets(_t(spark, path))
 def labor_hours(spark, path): return labor.labor_hours(_t(spark, path))
 
 

@@ -59,3 +59,19 @@ def test_work_orders_without_a_reason_are_the_reported_ones(spark, data_root):
     every = {r[0] for r in t.work_orders.select("id").collect()}
     reported = scope.in_scope_work_orders(t).join(project_header(t), "job_id", "left_semi")
     assert every - left_out == {r[0] for r in reported.select("work_order_id").collect()}
+
+
+def test_timesheets_merge_overlaps_and_cut_at_midnight(spark):
+    from fieldops.operators.timesheets import crew_timesheets
+
+    # Punches made up for the test: two overlap, one is repeated and passes midnight, two are faulty.
+    times = [("2024-03-01 08:00:00", "2024-03-01 12:00:00"), ("2024-03-01 11:00:00", "2024-03-01 13:30:00"),
+             ("2024-03-01 23:00:00", "2024-03-02 01:00:00"), ("2024-03-01 23:00:00", "2024-03-02 01:00:00"),
+             ("2024-03-02 09:00:00", "2024-03-02 08:00:00"), (None, None)]
+    rows = [{"id": i, "user_id": 7, "in": a and ts(a), "out": b and ts(b)} for i, (a, b) in enumerate(times)]
+    rows.append({"id": 99, "user_id": None, "in": ts(times[0][0]), "out": ts(times[0][1])})
+    got = {str(r.day): (r.worked_hours, r.punched_hours, str(r.first_in), str(r.last_out), r.faulty)
+           for r in crew_timesheets(tables(spark, timeclock=rows)).collect()}
+    assert got == {"2024-03-01": (6.5, 8.5, "2024-03-01 08:00:00", "2024-03-02 00:00:00", 0),
+                   "2024-03-02": (1.0, 2.0, "2024-03-02 00:00:00", "2024-03-02 01:00:00", 1),
+                   "None": (0.0, 0.0, "None", "None", 1)}
