@@ -6,15 +6,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.llm.texts import map_texts
 
 # Bounds of the labelled sample that is brought to Spark's driver for fitting: labels of each
-# kind, and characters of each document.  Scoring reads every text whole.
+# kind, and characters of each document: a longer one gives as many pieces, from its beginning, its
+# end and two places between that differ from text to text.  Scoring reads every text whole.
 SAMPLE_DOCS = 3000
-SAMPLE_CHARS = 8192
+SAMPLE_PIECES, SAMPLE_PIECE_CHARS = 4, 2048
 
 DICTIONARY_BYTES = 65536
 # A text is compressed in pieces of this many bytes, so that the dictionaries, not the text's
@@ -86,6 +87,14 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[flo
     return float(w[0] / scale), float(w[1])
 
 
+def _sampled_text() -> Column:
+    """The text, or pieces from all parts of a long one."""
+    last = F.length("text") - SAMPLE_PIECE_CHARS
+    middle = [F.pmod(F.hash("text", F.lit(i)), last + 1) for i in range(SAMPLE_PIECES - 2)]
+    pieces = [F.substring("text", start + 1, F.lit(SAMPLE_PIECE_CHARS)) for start in (F.lit(0), *middle, last)]
+    return F.when(F.length("text") > SAMPLE_PIECES * SAMPLE_PIECE_CHARS, F.concat(*pieces)).otherwise(F.col("text"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[str, int]]:
     """At most SAMPLE_DOCS texts of each label, picked by a hash of their id, in a fixed order.
 
@@ -95,7 +104,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[str, int]]
     known = labels.filter("doc_id is not null").select("doc_id", "quality").distinct()
     picked = [known.filter(F.col("quality") == label).orderBy(order, "doc_id").limit(SAMPLE_DOCS)
               for label in (0, 1)]
-    rows = docs.filter("text <> ''").select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(
+    rows = docs.filter("text <> ''").select("doc_id", _sampled_text().alias("text")).join(
         F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "quality", order.alias("h")).collect()
     return [(r.text, r.quality) for r in sorted(rows, key=lambda r: (r.h, r.text))]
 
