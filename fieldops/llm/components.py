@@ -9,7 +9,11 @@ from fieldops.session import materialize
 
 
 def _smallest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("u").agg(F.min("v").alias("m"))
+    """The smallest neighbour of each node, as a written table.
+
+    Spark knows its size then, and can split the links of a node that has very many of them.
+    """
+    return materialize(edges.groupBy("u").agg(F.min("v").alias("m")), "minima")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,8 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns ``u`` and ``v``; loops, repeats and rows with a null are ignored.
     Alternates two steps until nothing changes: link each node's larger neighbours to its
-    smallest neighbour, then its smaller ones.  Every step is a partially aggregated minimum
-    and a join, which Spark can split, so a node with very many links needs no single task.
+    smallest neighbour, then its smaller ones.  Every step is a partially aggregated minimum,
+    written, and a join with it that Spark can split, so a node with very many links needs no
+    single task.
     Each pass is written to the shared folder; only its row count and a checksum reach the
     driver.
     """
