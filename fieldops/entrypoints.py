@@ -21,7 +21,8 @@ from fieldops import config
 from fieldops.config import ReportConfig
 from fieldops.operators import (completion, counts, dates, equipment, header, labor, material,
                                 ranking, scope, specs, subcontractors, timesheets)
-from fieldops.plans import base, job_groups, layouts, performance, reports, rollups
+from fieldops.plans import (base, books, job_groups, layouts, performance, planning, reports,
+                            rollups)
 from fieldops.session import shared_dir, temporary_copies
 from fieldops.sources.tables import Tables, load_tables, source_load as _source_load
 from fieldops.streaming import measures_table
@@ -84,6 +85,7 @@ def crack_joint_length_newest(spark, path): return specs.crack_joint_length_newe
 def specified_area(spark, path): return specs.specified_area(_t(spark, path))
 def target_completion(spark, path): return specs.target_completion(_t(spark, path))
 def spec_fan_out(spark, path): return specs.spec_fan_out(_t(spark, path))
+def scope_changes(spark, path): return specs.scope_changes(_t(spark, path))
 
 
 def spec_document_check(spark, path):
@@ -159,6 +161,15 @@ def job_margin(spark, path): return performance.job_margin(_t(spark, path))
 def monthly_production(spark, path): return performance.monthly_production(_t(spark, path))
 
 
+# Planning and accounting ---------------------------------------------------------------
+
+def crew_demand(spark, path): return planning.crew_demand(_t(spark, path), AS_OF)
+def material_demand(spark, path): return planning.material_demand(_t(spark, path), AS_OF)
+def unbilled_work(spark, path): return books.unbilled_work(_t(spark, path), AS_OF)
+def period_adjustments(spark, path): return books.period_adjustments(_t(spark, path))
+def report_reconciliation(spark, path): return books.report_reconciliation(_t(spark, path))
+
+
 # Roll-ups --------------------------------------------------------------------------
 
 def surface_rollup(spark, path): return rollups.surface_rollup(_t(spark, path), CFG)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldops.functions.columns import minutes_to_tenths, punch_minutes
 from fieldops.operators.equipment import task_trucks
+from fieldops.session import materialize
 from fieldops.sources.tables import Tables
 
 
@@ -43,8 +44,10 @@ def labor_cost(t: Tables) -> DataFrame:
     punches = (t.timeclock.where(F.col("deleted_at").isNull())
                .select("task_id", "user_id", F.col("in").alias("began"), tenths.alias("tenths"))
                .where(F.col("tenths") != 0))
-    priced = with_rate(punches, rate_periods(t.labor_rates, "user_id", "hourly_rate"),
-                       "user_id", "began")
+    # Written first: Spark then knows the size of the rates, and can split the punches of an account
+    # that a whole crew shares.
+    periods = materialize(rate_periods(t.labor_rates, "user_id", "hourly_rate"), "rate_periods")
+    priced = with_rate(punches, periods, "user_id", "began")
     per_task = priced.groupBy("task_id").agg(
         F.sum(F.col("tenths") / 10.0 * F.col("rate")).alias("cost"),
         F.count(F.when(F.col("rate").isNull(), 1)).alias("unpriced"))

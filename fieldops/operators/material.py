@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +14,16 @@ from fieldops.sources.tables import Tables
 
 def _task_work_orders(t: Tables) -> DataFrame:
     return t.tasks.select(F.col("id").alias("task_id"), "work_order_id", "task_status_id",
-                          "material_complete")
+                          "material_complete", "date")
 
 
-def completed_material_variants(t: Tables) -> DataFrame:
+def completed_material_variants(t: Tables, until: _dt.datetime | None = None) -> DataFrame:
     """Placed material of the service's own material on completed tasks, per work
     order (deleted or not), in every variant the reports use, from one pass.
 
     Columns: work_order_id, and for each variant v in live_all, live_active,
     deleted_all, deleted_active: act_<v> (rounded sum, null if every actual is
-    null) and n_<v> (number of counted rows).
+    null) and n_<v> (number of counted rows).  With ``until``, tasks dated later are left out.
     """
     live = F.col("deleted_at").isNull()
     per_task = (t.task_material
@@ -30,7 +32,10 @@ def completed_material_variants(t: Tables) -> DataFrame:
                      F.count(F.when(live, 1)).alias("live_n"),
                      exact_sum(F.when(~live, F.col("actual"))).alias("del_sum"),
                      F.count(F.when(~live, 1)).alias("del_n")))
-    tasks = (_task_work_orders(t).where(F.col("material_complete").isNotNull())
+    counted = F.col("material_complete").isNotNull()
+    if until is not None:
+        counted &= F.coalesce(F.col("date") <= F.lit(until).cast("timestamp_ntz"), F.lit(True))
+    tasks = (_task_work_orders(t).where(counted)
              .withColumn("active", is_active_task("task_status_id")))
     wo = t.work_orders.select(F.col("id").alias("work_order_id"), "service_id")
     svc = services(t).select("service_id", F.col("material_id").alias("service_material_id"))
@@ -49,17 +54,19 @@ def completed_material_variants(t: Tables) -> DataFrame:
     return rows.groupBy("work_order_id").agg(*aggs)
 
 
-def completed_material(t: Tables, rows: str = "live", active_only: bool = False) -> DataFrame:
+def completed_material(t: Tables, rows: str = "live", active_only: bool = False,
+                       until: _dt.datetime | None = None) -> DataFrame:
     """Material placed on completed tasks that is the service's own material:
     work_order_id, act_material (sum of actual, rounded half away from zero).
 
     ``rows`` is 'live' (deleted_at null) or 'deleted'.  Work orders are taken
     whether deleted or not, with no job condition.  Null when every actual is null.
+    With ``until``, tasks dated later are left out.
     """
     if rows not in ("live", "deleted"):
         raise ValueError("rows must be 'live' or 'deleted'")
     v = f"{rows}_{'active' if active_only else 'all'}"
-    return (completed_material_variants(t).where(F.col(f"n_{v}") > 0)
+    return (completed_material_variants(t, until).where(F.col(f"n_{v}") > 0)
             .select("work_order_id", F.col(f"act_{v}").alias("act_material")))
 
 

@@ -7,7 +7,7 @@ is read as a missing document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops import config
@@ -233,6 +233,25 @@ def target_completion(t: Tables) -> DataFrame:
         F.col("id").alias("spec_id"), "work_order_id", tcd_text("fields").alias("tcd"))
 
 
+def scope_changes(t: Tables) -> DataFrame:
+    """Each live specification version beside the one before it, to bill extra scope and see delays:
+    work_order_id, spec_id, previous_spec_id, version (from 2), updated_at, and before and after
+    of sq_ft, est_material (of that document alone) and tcd.
+
+    Versions are in the order of updated_at, null first, then id, so the last one is the newest
+    specification.  Versions that change nothing are listed too; rows without a work order are not.
+    """
+    m = spec_row_measures(t).where(~F.col("deleted") & F.col("work_order_id").isNotNull()).withColumn(
+        "est_material", F.when((F.col("n_areas") > 0) & (F.col("est_n") > 0),
+                               round_half_away("est_sum", 0)))
+    order = Window.partitionBy("work_order_id").orderBy(F.asc_nulls_first("updated_at"), "spec_id")
+    pairs = [c for name in ("sq_ft", "est_material", "tcd")
+             for c in (F.lag(name).over(order).alias(f"{name}_before"), F.col(name).alias(f"{name}_after"))]
+    return m.select("work_order_id", "spec_id", F.lag("spec_id").over(order).alias("previous_spec_id"),
+                    F.row_number().over(order).cast("long").alias("version"), "updated_at",
+                    *pairs).where("version > 1")
+
+
 def spec_document_check(t: Tables) -> DataFrame:
     """Spec rows whose text is not one well-formed JSON value: id, work_order_id, fields."""
     return (t.work_order_services_json.where(is_invalid_document("fields"))
