@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns ``u`` and ``v``; loops, repeats and rows with a null are ignored.
     Alternates two steps until nothing changes: link each node's larger neighbours to its
-    smallest neighbour, then its smaller ones.  Every step is a partially aggregated minimum
-    and a join, which Spark can split, so a node with very many links needs no single task.
+    smallest neighbour, then its smaller ones.  Minima are partially aggregated before they are
+    shuffled, but all links of one node are joined with its minimum in one task.
     Each pass is written to the shared folder; only its row count and a checksum reach the
     driver.
     """
