@@ -303,10 +303,53 @@ def test_quality_rules(docs, rows):
     assert perplexity.repetition("a b\n a b\n\n\na b\n#$") == (7, 8, 2, 1, 6)
 
 
-def test_kneser_ney_sums_to_one_and_knows_its_text(docs):
-    model = perplexity.fit_perplexity(docs)
-    for context in model.levels[-1][2][::50]:
-        assert abs(model.probability((context << 6) | np.arange(64)).sum() - 1) < 1e-6
+def _kneser_ney(texts):
+    """A plain version of the model: a function from n bytes to the probability of the last one."""
+    order = perplexity.ORDER
+    padded = [bytes(order - 1) + (t or "").encode() for t in texts]
+    levels = [Counter(t[i:i + order] for t in padded for i in range(len(t) - order + 1))]
+    while len(levels) < order:
+        levels.append(Counter(g[1:] for g in levels[-1]))
+    discounts, contexts = {}, {}
+    for level in levels:
+        c = [max(1, sum(n == i for n in level.values())) for i in range(1, 5)]
+        y = c[0] / (c[0] + 2 * c[1])
+        size = len(next(iter(level)))
+        discounts[size] = [0] + [min(max(i - (i + 1) * y * c[i] / c[i - 1], 0.1), 0.9 * i) for i in (1, 2, 3)]
+        for g, n in level.items():
+            contexts.setdefault((size, g[:-1]), []).append(n)
+
+    def probability(gram):
+        if not gram:
+            return 1 / 256
+        size, shorter = len(gram), probability(gram[1:])
+        if (size, gram[:-1]) not in contexts:
+            return shorter
+        seen, d, n = contexts[size, gram[:-1]], discounts[size], levels[order - size][gram]
+        return (n - d[min(n, 3)] + sum(d[min(m, 3)] for m in seen) * shorter) / sum(seen)
+    return probability
+
+
+def test_kneser_ney_sums_to_one_and_knows_its_text(docs, rows):
+    plain = _kneser_ney([t for _, t in rows])
+    grams = perplexity.split_blocks(docs.select("text")).filter("gram is not null")
+    model = {r.gram.to_bytes(perplexity.ORDER, "big"): r.p for r in perplexity.fit_perplexity(grams).collect()}
+    assert {g[-1:] for g in model} == {bytes([b]) for _, t in rows for b in (t or "").encode()}
+    for context in sorted({g[:-1] for g in model})[::50]:
+        chances = {context + bytes([b]): plain(context + bytes([b])) for b in range(256)}
+        assert abs(sum(chances.values()) - 1) < 1e-6
+        assert all(abs(model[g] - p) < 1e-9 for g, p in chances.items() if g in model)
+
+
+def test_every_letter_counts_in_perplexity(spark):
+    """Made-up texts; in the last one half of the letters are replaced by others at random."""
+    rng = random.Random(9)
+    usual = [_words(rng, 150, "абвгд") for _ in range(60)]
+    others = dict(zip("абвгд", "МНОПР"))
+    odd = "".join(rng.choice((c, others.get(c, c))) for c in _words(rng, 150, "абвгд"))
+    docs = spark.createDataFrame([*enumerate([*usual, odd])], "doc_id long, text string").selectExpr("*", "'x' as lang")
+    kept = {r.doc_id: r.kept for r in perplexity.apply_quality_rules(docs).collect()}
+    assert kept == {i: i < 60 for i in range(61)}
 
 
 def test_quality_is_learned_from_all_parts_of_long_texts(spark):
